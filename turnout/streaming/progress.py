@@ -5,9 +5,11 @@ each batch covered are kept in a table beside it.
 """
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQueryListener
 
@@ -76,3 +78,14 @@ class ProgressListener(StreamingQueryListener):
 
     def onQueryTerminated(self, event) -> None:
         logger.info("query %s ended %s", event.id, "in error" if event.exception else "normally")
+
+
+@contextmanager
+def logged_progress(spark: SparkSession) -> Iterator[None]:
+    """Attach a ``ProgressListener`` to the session for the length of a block."""
+    listener = ProgressListener()
+    spark.streams.addListener(listener)
+    try:
+        yield
+    finally:
+        spark.streams.removeListener(listener)
