@@ -114,11 +114,11 @@ def test_lines_are_written_in_one_folder_per_batch(unbroken):
 def test_large_batches_stay_distributed_and_give_the_same_weights(spark, tmp_path):
     small_batch = log_rows([reply(), reply(5.0, 5.0, "no")], [20, 21], partition=1)
     log = deliver(str(tmp_path / "log"), RECORDS[:100] + small_batch)
-    fetched = learner(spark, tmp_path / "fetched", log=log, max_steps=4)
-    distributed = learner(spark, tmp_path / "distributed", log=log, max_steps=4, max_fetched=5)
-    fetched.run()
+    in_task = learner(spark, tmp_path / "in_task", log=log, max_steps=4)
+    distributed = learner(spark, tmp_path / "distributed", log=log, max_steps=4, task_locations=5)
+    in_task.run()
     distributed.run()
-    assert_same_outcome(distributed, fetched)
+    assert_same_outcome(distributed, in_task)
 
 
 def test_micro_batches_that_end_within_a_batch(spark, tmp_path, unbroken):

@@ -34,6 +34,16 @@ _END = f"end_{secrets.token_hex(6)}"
 _TAG = "~"
 _STRING_BODY = r'([^"\\]*+(?:\\.[^"\\]*+)*+)'
 
+_PLAIN_VALUE = r"""(?x)
+    ": (?<=\w":) \x20?+                 # A quote that follows a letter can only end a key.
+    (?: (") [^"\\\x00-\x1f]*+           # Then a string, up to its end or to something invalid,
+        (?: \\ (?: ["\\/bfnrt] | u\p{XDigit}{4} ) [^"\\\x00-\x1f]*+ )*+
+      | -?+ (?: 0 | [1-9]\d{0,17}+ )    # or a number that is well within 64 bits.
+        (?: (\.) \d++ )?+ (?!\d)
+    )
+"""
+_FIXED_VALUE = r'":$1\1$2\1'  # The value becomes "11", 11 or 1.1.
+
 
 def utf8_text(value: Column) -> Column:
     """Decode bytes as UTF-8; null if they are anything else."""
@@ -70,6 +80,14 @@ def read_object(text: Column, schema: StructType) -> Column:
     return _let(F.from_json(wrapped, envelope, _STRICT), choose)
 
 
+def skeleton(text: Column) -> Column:
+    """Replace the plain strings and numbers of JSON text by fixed ones of the same kind.
+
+    Keys, nesting, kinds and syntax errors all stay, so texts that share a skeleton share a schema.
+    """
+    return F.regexp_replace(text, _PLAIN_VALUE, _FIXED_VALUE)
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate a costly value once, however often the body uses it."""
     return F.transform(F.array(value), body)[0]

@@ -13,10 +13,15 @@ def window_start_ms(timestamp: Column, width_ms: int) -> Column:
     return millis - F.pmod(millis, width_ms)
 
 
+def day_no(epoch_ms: Column) -> Column:
+    """The number of whole days between 1970 and a time in epoch milliseconds."""
+    return F.floor(epoch_ms / _DAY_MS)
+
+
 def utc_day(epoch_ms: Column) -> Column:
     """The date of a time in epoch milliseconds; null outside the years 1970 to 9999."""
     in_range = F.when(epoch_ms.between(0, _LAST_MS_OF_9999), epoch_ms)
-    return F.date_from_unix_date(F.floor(in_range / _DAY_MS).cast("int"))
+    return F.date_from_unix_date(day_no(in_range).cast("int"))
 
 
 def utc_week(epoch_ms: Column) -> Column:

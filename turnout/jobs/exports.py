@@ -12,9 +12,10 @@ from turnout.functions.times import utc_day
 from turnout.jobs.base import TypedArchiveJob
 from turnout.model import ResponseModel
 from turnout.operators.examples import archive_examples, archive_replies, labelled_replies
+from turnout.operators.lines import as_line, from_lines
 from turnout.operators.messages import labelled_points, with_message
 from turnout.operators.scoring import score
-from turnout.schemas import FEATURES, MODEL_REGISTRY, POSITION
+from turnout.schemas import FEATURES, MODEL_REGISTRY
 from turnout.session import literal_table
 from turnout.settings import Job, output, setting
 from turnout.sources.files import read_parquet
@@ -32,7 +33,8 @@ class DocumentsToTableJob(Job):
     table: str = output("folder of the table")
 
     def run(self) -> DataFrame:
-        parsed = with_message(open_store(self.spark, self.documents).read(), F.col("body"))
+        store = open_store(self.spark, self.documents)
+        parsed = with_message(store.for_parsing(store.read()), F.col("body"))
         reply_day = utc_day(F.col("message.m_time")).alias("reply_day")
         # Rebalancing gathers each day into few, large files, and still splits a busy day.
         typed = parsed.select("doc_id", "message.*", reply_day).hint("rebalance", "reply_day")
@@ -50,17 +52,15 @@ class ExportPointsJob(Job):
     def run(self) -> DataFrame:
         """Return the points as parsed back from the written lines."""
         point = format_point(F.col("label"), F.col("group_lat"), F.col("group_lon"))
-        prefix = POSITION if self.positions else ()
-        points = labelled_points(open_log(self.spark, self.log).read())
-        lines = points.select(F.concat_ws("\t", *prefix, point).alias("value"))
+        log = open_log(self.spark, self.log)
+        lines = labelled_points(log.for_parsing(log.read())).select(as_line(point, self.positions))
         written = ReplaceTable(self.spark, self.lines, "text").replace(lines)
-
-        parts = F.split("value", "\t")
-        return written.select(
-            *(parts[i].cast("bigint").alias(name) for i, name in enumerate(prefix)),
-            parts[len(prefix)].alias("point_text"),
-            parse_point(parts[len(prefix)]).alias("point"),
-        ).select(*prefix, "point_text", "point.*")
+        return (
+            from_lines(written, self.positions)
+            .withColumns({"point_text": F.col("value"), "point": parse_point(F.col("value"))})
+            .select("*", "point.*")
+            .drop("value", "point")
+        )
 
 
 @dataclass

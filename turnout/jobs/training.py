@@ -79,7 +79,8 @@ class TrainJob(_ModelSavingJob):
     def run(self) -> DataFrame:
         """Return every example with its side of the split, its score, the model and its area."""
         check_can_save(self.spark, self.model, self.overwrite)
-        documents = open_store(self.spark, self.documents).read()
+        store = open_store(self.spark, self.documents)
+        documents = store.for_parsing(store.read())
         schema = self._schema_of(documents)
         is_train = drawn_for_training(F.col("doc_id"), self.seed).alias("is_train")
         examples = materialize(
@@ -88,7 +89,7 @@ class TrainJob(_ModelSavingJob):
             )
         )
         if self.preview:
-            some = with_message(documents.limit(PREVIEW_ROWS), F.col("body"), schema)
+            some = with_message(store.read().limit(PREVIEW_ROWS), F.col("body"), schema)
             some.select("doc_id", F.to_json("message").alias("document")).show(truncate=False)
             examples.where("is_train").show()
 

@@ -1,26 +1,62 @@
 """Gradient descent on one batch of points after another: the arithmetic of online learning.
 
-Spark first reduces each batch to label counts per location. The steps on a batch depend on each
-other, so their cost is mostly latency. A batch with few enough locations is therefore fetched and
-stepped through in memory. A larger one stays on the cluster, with one aggregation per step.
+Spark first reduces each batch to label counts per location. Each step then takes one aggregation
+over those counts. The steps depend on each other, so for a small batch their cost would be all
+latency: a batch that is measured to have few locations is stepped through within one task.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from turnout.functions.numeric import sigmoid, total_log_loss
 from turnout.schemas import FEATURES
 from turnout.session import cached
 
-# 40 bytes each, so at most 80 MB are fetched at a time.
-MAX_FETCHED_LOCATIONS = 2_000_000
+# About 40 MB, on which a step in memory is still quicker than starting a Spark job.
+MAX_TASK_LOCATIONS = 1_000_000
+
+STEPS = """
+    batch_ms bigint, step int, w_lat double, w_lon double, n_steps int, n_points bigint,
+    n_yes bigint, true_pos bigint, false_pos bigint, n_wrong bigint, total_points bigint,
+    total_wrong bigint, adapted_loss double, frozen_loss double
+"""
+
+
+class Step(NamedTuple):
+    """A row of ``STEPS``: the weights after one step, and figures about the step's batch.
+
+    The counts describe the batch's written predictions, and the totals include them. The losses
+    are the batch's with the weights before it and with the weights that learning started from.
+    """
+
+    batch_ms: int
+    step: int
+    w_lat: float
+    w_lon: float
+    n_steps: int
+    n_points: int
+    n_yes: int
+    true_pos: int
+    false_pos: int
+    n_wrong: int
+    total_points: int
+    total_wrong: int
+    adapted_loss: float
+    frozen_loss: float
+
+
+class BatchSize(NamedTuple):
+    batch_ms: int
+    n_locations: int
 
 
 class Weights(NamedTuple):
@@ -45,7 +81,7 @@ class Assessment(NamedTuple):
         return self.false_pos + self.n_yes - self.true_pos
 
 
-class FetchedBatch:
+class InMemoryBatch:
     """A batch's location counts as arrays."""
 
     def __init__(self, counts: pa.Table):
@@ -105,7 +141,7 @@ class DistributedBatch:
         return Assessment(*figures.first())
 
 
-Batch = FetchedBatch | DistributedBatch
+Batch = InMemoryBatch | DistributedBatch
 
 
 @dataclass(frozen=True)
@@ -135,37 +171,96 @@ class StepRule:
         return path
 
 
-def batches_in_order(
-    counts: DataFrame, sizes: Sequence[tuple[int, int]], max_fetched: int = MAX_FETCHED_LOCATIONS
-) -> Iterator[tuple[int, Batch]]:
-    """Yield each ``batch_ms`` of ``sizes`` with its batch, which is valid until the next one.
+@dataclass(frozen=True)
+class Learner:
+    """How to learn, and what has been learned so far."""
+
+    rule: StepRule
+    predict_first: bool
+    start_weights: Weights
+    weights: Weights
+    total_points: int = 0
+    total_wrong: int = 0
+
+    def steps_on(self, batch_ms: int, batch: Batch) -> list[Step]:
+        before, frozen = batch.assess(self.weights), batch.assess(self.start_weights)
+        path = self.rule.descend(batch, self.weights)
+        written = before if self.predict_first else batch.assess(path[-1])
+        about_batch = {
+            "n_steps": len(path),
+            "n_points": written.n_points,
+            "n_yes": written.n_yes,
+            "true_pos": written.true_pos,
+            "false_pos": written.false_pos,
+            "n_wrong": written.n_wrong,
+            "total_points": self.total_points + written.n_points,
+            "total_wrong": self.total_wrong + written.n_wrong,
+            "adapted_loss": before.log_loss,
+            "frozen_loss": frozen.log_loss,
+        }
+        return [
+            Step(batch_ms, step, weights.w_lat, weights.w_lon, **about_batch)
+            for step, weights in enumerate(path, start=1)
+        ]
+
+    def after(self, step: Step) -> "Learner":
+        return replace(
+            self,
+            weights=self.weights._replace(w_lat=step.w_lat, w_lon=step.w_lon),
+            total_points=step.total_points,
+            total_wrong=step.total_wrong,
+        )
+
+
+def first_batch_sizes(counts: DataFrame, n_batches: int) -> list[BatchSize]:
+    """Measure the earliest batches of location counts by ``batch_ms``."""
+    sizes = counts.groupBy("batch_ms").count().orderBy("batch_ms")
+    return [BatchSize(*row) for row in sizes.take(n_batches)]
 
-    ``counts`` are location counts by ``batch_ms``, and ``sizes`` gives its first batches in
-    ascending order, each with its number of rows. Neighbouring small batches share one fetch.
-    """
-    for run in _runs_within(sizes, max_fetched):
-        (first_ms, first_size), (last_ms, _) = run[0], run[-1]
-        rows = counts.where(F.col("batch_ms").between(first_ms, last_ms))
-        if first_size > max_fetched:
+
+def train_in_order(
+    counts: DataFrame,
+    batches: Sequence[BatchSize],
+    learner: Learner,
+    max_task_locations: int = MAX_TASK_LOCATIONS,
+) -> list[Step]:
+    """Train on the given ``first_batch_sizes``. Neighbouring small batches share a task."""
+    steps = []
+    for run in _runs_within(batches, max_task_locations):
+        rows = counts.where(F.col("batch_ms").between(run[0].batch_ms, run[-1].batch_ms))
+        if run[0].n_locations > max_task_locations:
             with cached(rows):
-                yield first_ms, DistributedBatch(rows)
-            continue
+                steps += learner.steps_on(run[0].batch_ms, DistributedBatch(rows))
+        else:
+            steps += _train_in_task(rows, run, learner)
+        learner = learner.after(steps[-1])
+    return steps
+
+
+def _train_in_task(counts: DataFrame, batches: list[BatchSize], learner: Learner) -> list[Step]:
+    schema = StructType.fromDDL(STEPS)
+    arrow_schema = to_arrow_schema(schema)
+
+    def train(table: pa.Table) -> pa.Table:
         # A fixed order makes the sums, and so the weights, the same in every run.
-        table = rows.toArrow().sort_by([(name, "ascending") for name in ("batch_ms", *FEATURES)])
-        start = 0
-        for batch_ms, size in run:
-            yield batch_ms, FetchedBatch(table.slice(start, size))
-            start += size
+        rest = table.sort_by([(name, "ascending") for name in ("batch_ms", *FEATURES)])
+        steps, current = [], learner
+        for batch_ms, n_locations in batches:
+            steps += current.steps_on(batch_ms, InMemoryBatch(rest[:n_locations]))
+            rest, current = rest[n_locations:], current.after(steps[-1])
+        return pa.Table.from_pylist([step._asdict() for step in steps], arrow_schema)
+
+    return sorted(Step(*row) for row in counts.groupBy().applyInArrow(train, schema).collect())
 
 
-def _runs_within(sizes: Sequence[tuple[int, int]], limit: int) -> Iterator[list[tuple[int, int]]]:
-    """Cut the list into runs whose sizes add up to the limit at most; a larger item is alone."""
+def _runs_within(batches: Sequence[BatchSize], limit: int) -> Iterator[list[BatchSize]]:
+    """Cut the list into runs whose sizes add up to the limit at most; a larger batch is alone."""
     run, total = [], 0
-    for batch_ms, size in sizes:
-        if run and total + size > limit:
+    for batch in batches:
+        if run and total + batch.n_locations > limit:
             yield run
             run, total = [], 0
-        run.append((batch_ms, size))
-        total += size
+        run.append(batch)
+        total += batch.n_locations
     if run:
         yield run

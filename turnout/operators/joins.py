@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from turnout.session import materialize
 
 MAX_BROADCAST_ROWS = 500_000
-MAX_INLINE_ROWS = 500
+MAX_INLINE_ROWS = 100
 
 
 def lookup_side(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

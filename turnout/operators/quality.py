@@ -14,8 +14,7 @@ from turnout.functions.numeric import total_log_loss
 from turnout.functions.times import utc_day
 from turnout.operators import ranking
 from turnout.operators.examples import location_counts
-from turnout.operators.joins import pair_with_each
-from turnout.operators.scoring import margin, with_each_model, with_scores
+from turnout.operators.scoring import margin, with_each_model, with_model_in_service, with_scores
 from turnout.session import literal_table, materialize
 
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
@@ -168,11 +167,8 @@ def threshold_sweep(examples: DataFrame, models: DataFrame) -> DataFrame:
 def daily_quality_in_service(examples: DataFrame, models: DataFrame) -> DataFrame:
     """Quality per day, judging each reply by the model that was in service at its time."""
     dated = examples.withColumn("reply_day", utc_day(F.col("m_time"))).dropna(subset="reply_day")
-    in_service = pair_with_each(dated, _service_periods(models)).where(
-        "from_ms <= m_time AND (until_ms IS NULL OR m_time < until_ms)"
-    )
     return (
-        with_scores(in_service)
+        with_scores(with_model_in_service(dated, models))
         .groupBy("reply_day", "model_id")
         .agg(
             F.count("*").alias("n_examples"),
@@ -207,18 +203,6 @@ def compare_by_label_rule(scores: DataFrame) -> DataFrame:
     )
 
 
-def _service_periods(models: DataFrame) -> DataFrame:
-    """A model serves from the first whole millisecond it exists until the next one does."""
-    micros = F.unix_micros("saved_at")
-    from_ms = F.unix_millis("saved_at") + (F.pmod(micros, 1000) > 0).cast("int")
-    succession = Window.orderBy("saved_at", "model_id")
-    return (
-        models.withColumn("from_ms", from_ms)
-        .withColumn("until_ms", F.lead("from_ms").over(succession))
-        .drop("saved_at")
-    )
-
-
 def _scored(examples: DataFrame, models: DataFrame) -> DataFrame:
     return with_scores(with_each_model(examples, models))
 

@@ -18,9 +18,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from turnout.operators.joins import pair_with_each
 from turnout.schemas import DECLARED_MESSAGE, MESSAGE, field_paths
-from turnout.session import literal_table
+from turnout.session import literal_table, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -121,22 +120,24 @@ def audit_declared_types(shapes: DataFrame, schema: StructType = DECLARED_MESSAG
         ],
         "field_path string, keys array<string>, declared_type string, fitting array<string>",
     )
-    kind = F.expr("coalesce(get(filter(fields, f -> f.keys = keys), 0).kind, 'null')")
-    verdict = (
-        F.when(kind == "null", "n_missing")
-        .when(F.array_contains("fitting", kind), "n_fit")
-        .otherwise("n_misfit")
+    shapes = materialize(shapes)
+    values = (
+        shapes.select("n_documents", F.inline("fields"))
+        .where(F.col("kind") != "null")
+        .groupBy("keys", "kind")
+        .agg(F.sum("n_documents").alias("n_documents"))
     )
-    verdicts = ["n_fit", "n_misfit", "n_missing"]
-    counts = (
-        pair_with_each(shapes, declared)
-        .withColumn("verdict", verdict)
-        .groupBy("field_path")
-        .pivot("verdict", verdicts)
-        .sum("n_documents")
+    n_all = shapes.agg(F.coalesce(F.sum("n_documents"), F.lit(0))).scalar()
+    fits = F.array_contains("fitting", F.col("kind"))
+    return (
+        declared.join(values, "keys", "left")
+        .groupBy("field_path", "declared_type")
+        .agg(
+            F.sum(F.when(fits, F.col("n_documents")).otherwise(0)).alias("n_fit"),
+            F.sum(F.when(~fits, F.col("n_documents")).otherwise(0)).alias("n_misfit"),
+        )
+        .withColumn("n_missing", n_all - F.col("n_fit") - F.col("n_misfit"))
     )
-    fields = declared.select("field_path", "declared_type")
-    return fields.join(counts, "field_path", "left").fillna(0, verdicts)
 
 
 def compare_fields(

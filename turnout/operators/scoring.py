@@ -2,13 +2,14 @@
 
 from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from turnout.functions.numeric import sigmoid
+from turnout.functions.times import day_no
 from turnout.model import ResponseModel
-from turnout.operators.joins import pair_with_each
+from turnout.operators.joins import lookup_side, pair_with_each
 from turnout.operators.messages import (
     COORDINATE_FIELDS,
     TOP_LEVEL_FIELDS,
@@ -34,6 +35,30 @@ def with_each_model(rows: DataFrame, models: DataFrame) -> DataFrame:
     return pair_with_each(rows, models.drop("saved_at"))
 
 
+def with_model_in_service(replies: DataFrame, models: DataFrame) -> DataFrame:
+    """Add the registry's latest model as of each reply's ``m_time``; drop replies that have none.
+
+    A model is listed under each day that it served on, so a reply meets only the models of its own
+    day, however long the registry is. The days after the last save count as that day.
+    """
+    # A model serves from the first whole millisecond it exists until the next one does.
+    from_ms = F.unix_millis("saved_at") + (F.pmod(F.unix_micros("saved_at"), 1000) > 0).cast("int")
+    until_ms = F.lead(from_ms).over(Window.orderBy("saved_at", "model_id"))
+    days = F.sequence(day_no(F.col("from_ms")), day_no(F.coalesce("until_ms", "from_ms")))
+    periods = (
+        models.withColumns({"from_ms": from_ms, "until_ms": until_ms})
+        .withColumn("day_no", F.explode(days))
+        .drop("saved_at")
+    )
+    last_day_no = models.agg(F.max(day_no(from_ms))).scalar()
+    return (
+        replies.withColumn("day_no", F.least(day_no(F.col("m_time")), last_day_no))
+        .join(lookup_side(periods), "day_no")
+        .where("from_ms <= m_time AND (until_ms IS NULL OR m_time < until_ms)")
+        .drop("day_no", "from_ms", "until_ms")
+    )
+
+
 def margin() -> Column:
     """The margin of a row that has a location and a model's parameters."""
     return F.expr("intercept + coef_lat * group_lat + coef_lon * group_lon")

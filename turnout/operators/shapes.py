@@ -1,7 +1,8 @@
 """Reducing JSON documents to their shapes: which fields they have, and of what kind.
 
-Spark's functions cannot walk JSON to an unknown depth, so this step runs in Python workers.
-Documents have few distinct shapes, and each Arrow batch is reduced to those before it returns.
+Documents differ in their values far more than in their layout. So Spark blanks out the values and
+counts the skeletons that remain, summing before the shuffle. Its functions cannot walk JSON to an
+unknown depth, so each distinct skeleton is then walked once in a Python worker.
 """
 
 import json
@@ -13,14 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from turnout.functions.json_text import skeleton
+
 _SHAPES = "n_documents bigint, fields array<struct<path string, keys array<string>, kind string>>"
 
+_Field = tuple[str, tuple[str | None, ...], str]
+
 
 class _BigInteger:
     """Stands for an integer that does not fit into 64 bits."""
 
 
-_SCALAR_KINDS = {
+_KINDS = {
+    dict: "object",
+    list: "array",
     str: "string",
     bool: "boolean",
     int: "integer",
@@ -29,9 +36,6 @@ _SCALAR_KINDS = {
     type(None): "null",
 }
 
-# A scalar's kind, or "object" or "array" with the (key, shape) pairs within. Elements have no key.
-Shape = str | tuple[str, frozenset]
-
 
 def document_shapes(rows: DataFrame, text: Column) -> DataFrame:
     """Count the texts that are one JSON object by their ``fields``. Shapes can recur.
@@ -44,28 +48,26 @@ def document_shapes(rows: DataFrame, text: Column) -> DataFrame:
 
     def count_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = Counter(_shapes_of(batch.column(0).drop_null().to_numpy(False)))
-            records = [{"n_documents": n, "fields": _fields(shape)} for shape, n in counts.items()]
-            yield pa.RecordBatch.from_pylist(records, arrow_schema)
+            counts = Counter()
+            for row in batch.drop_null().to_pylist():
+                if isinstance(document := _decode(row["skeleton"]), dict):
+                    counts[frozenset(_fields(document))] += row["count"]
+            shapes = [{"n_documents": n, "fields": list(fields)} for fields, n in counts.items()]
+            yield pa.RecordBatch.from_pylist(shapes, arrow_schema)
 
-    return rows.select(text.alias("text")).mapInArrow(count_shapes, schema)
+    return rows.groupBy(skeleton(text).alias("skeleton")).count().mapInArrow(count_shapes, schema)
 
 
-def _shapes_of(texts: Iterator[str]) -> Iterator[Shape]:
-    decoder = json.JSONDecoder(
-        object_hook=_object_shape, parse_int=_some_integer, parse_constant=_refuse_constant
-    )
-    for text in texts:
-        try:
-            shape = decoder.decode(text)
-        except (ValueError, RecursionError):
-            continue
-        if isinstance(shape, tuple):
-            yield shape
+def _decode(text: str) -> object:
+    """The value of a JSON text, in which integers keep only their kind; None if it has none."""
+    try:
+        return json.loads(text, parse_int=_some_integer, parse_constant=_refuse_constant)
+    except (ValueError, RecursionError):
+        return None
 
 
 def _some_integer(digits: str) -> int | _BigInteger:
-    fits = len(digits) < 19 or (len(digits) < 21 and -(2**63) <= int(digits) < 2**63)
+    fits = len(digits) <= len(str(-(2**63))) and -(2**63) <= int(digits) < 2**63
     return 0 if fits else _BigInteger()
 
 
@@ -73,32 +75,16 @@ def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def _object_shape(members: dict) -> Shape:
-    return "object", frozenset(
-        [(key, _SCALAR_KINDS.get(type(value)) or _shape(value)) for key, value in members.items()]
-    )
-
-
-def _shape(value: object) -> Shape:
-    """The shape of a decoded value, in which objects have been replaced by their shapes."""
-    if isinstance(value, list):
-        return "array", frozenset([(None, _shape(element)) for element in value])
-    return _SCALAR_KINDS.get(type(value), value)
-
-
-def _fields(document: Shape) -> list[tuple]:
-    fields, containers = [], [(None, (), document)]
-    while containers:
-        parent_path, parent_keys, (_, members) = containers.pop()
-        for key, shape in members:
-            if key is None:
-                path = f"{parent_path}[]"
-            else:
+def _fields(document: dict) -> Iterator[_Field]:
+    unvisited = [("", (), document)]
+    while unvisited:
+        path, keys, value = unvisited.pop()
+        if keys:
+            yield path, keys, _KINDS[type(value)]
+        if isinstance(value, list):
+            unvisited += [(f"{path}[]", (*keys, None), element) for element in value]
+        elif isinstance(value, dict):
+            for escaped_key, member in value.items():
                 # An escape can name half a surrogate pair, which UTF-8 cannot hold.
-                key = key.encode(errors="replace").decode()
-                path = key if parent_path is None else f"{parent_path}.{key}"
-            keys = (*parent_keys, key)
-            if isinstance(shape, tuple):
-                containers.append((path, keys, shape))
-            fields.append((path, keys, shape[0] if isinstance(shape, tuple) else shape))
-    return fields
+                key = escaped_key.encode(errors="replace").decode()
+                unvisited.append((f"{path}.{key}" if keys else key, (*keys, key), member))

@@ -1,14 +1,13 @@
 """A reply keeps its ``rsvp_id`` when it changes, and each change is a version with its own time."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.operators.examples import archive_replies
 from turnout.operators.messages import parse_records
+from turnout.schemas import POSITION
 
 # ``precedence`` decides between versions with the same m_time: the log beats the archive, and
 # within either the later row wins.
@@ -18,6 +17,8 @@ REPLY_VERSIONS = """
 """
 _CONTENT = ("response", "guests", "member_id", "group_id")
 
+_N_SALTS = 4096
+
 
 def archived_versions(archive: DataFrame) -> DataFrame:
     """The typed archive's rows as ``REPLY_VERSIONS``."""
@@ -47,19 +48,12 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy("rsvp_id").agg(newest.alias("newest")).select("rsvp_id", "newest.*")
 
 
-def first_deliveries(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key of a stream, however far apart its repeats arrive.
+def first_deliveries(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one record per key of a stream, however far apart its repeats arrive.
 
     A stream's ``dropDuplicates`` sends every copy of a key to the task that holds the key's state.
-    Repeats within an Arrow batch are therefore dropped first, where they are read, so that a
-    message delivered millions of times does not flood one task.
+    A first, salted pass spreads the copies of a much repeated message over all tasks, and only one
+    copy per salt ever goes on to that one task.
     """
-    keys = list(keys)
-
-    def drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].to_numpy())
-
-    return rows.mapInArrow(drop_nearby_repeats, rows.schema).dropDuplicates(keys)
+    salted = records.withColumn("salt", F.pmod(F.hash(*POSITION), _N_SALTS))
+    return salted.dropDuplicates([*keys, "salt"]).drop("salt").dropDuplicates(list(keys))

@@ -6,22 +6,22 @@ from pyspark.sql import functions as F
 from turnout.operators import messages, profiling, schema_checks
 from turnout.operators.previews import first_documents
 from turnout.operators.shapes import document_shapes
-from turnout.sources.dataset import read_table
+from turnout.sources.dataset import documents_to_parse, read_table, records_to_parse
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the log, junk included, with its message as flat, typed columns."""
-    return messages.flatten_records(read_table(spark, data_dir, "rsvp_log"))
+    return messages.flatten_records(records_to_parse(spark, data_dir))
 
 
 def null_filter_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records by the null filters they pass, to show where jobs see different data."""
-    return messages.count_by_null_filters(read_table(spark, data_dir, "rsvp_log"))
+    return messages.count_by_null_filters(records_to_parse(spark, data_dir))
 
 
 def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the tail of the time from reply to log, per partition."""
-    return profiling.arrival_delays(read_table(spark, data_dir, "rsvp_log"))
+    return profiling.arrival_delays(records_to_parse(spark, data_dir))
 
 
 def declared_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +47,8 @@ def preview_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _logged_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return document_shapes(read_table(spark, data_dir, "rsvp_log"), messages.record_text())
+    return document_shapes(records_to_parse(spark, data_dir), messages.record_text())
 
 
 def _stored_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return document_shapes(read_table(spark, data_dir, "rsvp_documents"), F.col("body"))
+    return document_shapes(documents_to_parse(spark, data_dir), F.col("body"))

@@ -7,7 +7,7 @@ from turnout.operators import profiling
 from turnout.operators.examples import archive_examples, archive_replies, message_examples
 from turnout.operators.messages import record_text
 from turnout.plans.runs import Run
-from turnout.sources.dataset import read_table
+from turnout.sources.dataset import read_table, records_to_parse
 
 
 def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where replies come from and how often they are positive: the archive against the live log."""
     return profiling.location_drift(
         archive_examples(read_table(spark, data_dir, "rsvp_archive")),
-        message_examples(read_table(spark, data_dir, "rsvp_log"), record_text()),
+        message_examples(records_to_parse(spark, data_dir), record_text()),
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.session import new_work_folder
-from turnout.sources.dataset import read_table, table_path
+from turnout.sources.dataset import records_to_parse, table_path
 from turnout.sources.logs import FileLog
 
 # Jobs with several outputs cache each batch, so a batch is sized to the cluster.
@@ -41,7 +41,7 @@ class Run:
         }
 
     def replay(self, *cuts_in_seconds: int) -> "LogReplay":
-        records = read_table(self._spark, self._data_dir, "rsvp_log")
+        records = records_to_parse(self._spark, self._data_dir)
         return LogReplay(records, self.folder("log"), cuts_in_seconds)
 
 

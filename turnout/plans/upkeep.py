@@ -8,7 +8,7 @@ from turnout.jobs.repair import BackfillJob, CompactJob, RepublishJob
 from turnout.operators.reconcile import reconcile_store
 from turnout.plans.runs import Run
 from turnout.schemas import POSITION
-from turnout.sources.dataset import read_table
+from turnout.sources.dataset import read_table, records_to_parse
 from turnout.sources.logs import FileLog
 from turnout.sources.stores import FileStore
 
@@ -31,7 +31,7 @@ def republish_lost_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each distinct message of the log, whether the store has too few or too many copies."""
     return reconcile_store(
-        read_table(spark, data_dir, "rsvp_log"), read_table(spark, data_dir, "rsvp_documents")
+        records_to_parse(spark, data_dir), read_table(spark, data_dir, "rsvp_documents")
     )
 
 

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnout import schemas
 from turnout.sources.files import read_parquet
+from turnout.sources.logs import FileLog
+from turnout.sources.stores import FileStore
 
 TABLES = {
     "feed_frames": schemas.FEED_FRAMES,
@@ -21,3 +23,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), TABLES[name])
+
+
+def records_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    log = FileLog(spark, table_path(data_dir, "rsvp_log"))
+    return log.for_parsing(log.read())
+
+
+def documents_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = FileStore(spark, table_path(data_dir, "rsvp_documents"))
+    return store.for_parsing(store.read())

@@ -5,7 +5,9 @@ appears whole or not at all. Like Spark's streaming checkpoints, that needs a fi
 atomic rename.
 """
 
+import itertools
 import json
+import math
 import re
 import uuid
 from collections.abc import Iterator
@@ -14,6 +16,10 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark's default for the fewest bytes that a task scans, and the fewest worth a task's parsing.
+_MIN_SPLIT_BYTES = 4 * 2**20
+_MIN_PARSING_BYTES = 2**18
+
 
 class Location:
     """A path to a file or folder, which need not exist yet."""
@@ -58,6 +64,17 @@ class Location:
             return []
         return [status.getPath().getName() for status in file_system.listStatus(path)]
 
+    def file_sizes(self) -> Iterator[int]:
+        """The sizes of the data files at or beneath this path, listed as they are asked for."""
+        file_system, path = self._resolve()
+        if not file_system.exists(path):
+            return
+        files = file_system.listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            if not file.getPath().getName().startswith(("_", ".")):
+                yield file.getLen()
+
     def usage(self) -> tuple[int, int]:
         """The number of bytes and the number of sub-folders beneath this folder."""
         file_system, path = self._resolve()
@@ -142,3 +159,16 @@ def stream_parquet(
     if max_bytes_per_batch is not None:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     return reader.parquet(path)
+
+
+def spread_if_small(rows: DataFrame, path: str, unique_column: str) -> DataFrame:
+    """Spread the messages of a few small files over the cores that their scan would leave idle.
+
+    Messages compress so well that Spark's smallest split takes seconds to parse. Input that has a
+    split for every second core is left as it is, so large tables are never shuffled for this.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = list(itertools.islice(Location(rows.sparkSession, path).file_sizes(), n_cores))
+    n_splits = sum(math.ceil(size / _MIN_SPLIT_BYTES) for size in sizes)
+    n_tasks = min(n_cores, sum(sizes) // _MIN_PARSING_BYTES)
+    return rows.repartition(n_tasks, unique_column) if n_tasks > 2 * n_splits else rows

@@ -7,11 +7,12 @@ on the class path.
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from turnout import schemas
-from turnout.sources.files import Location, read_parquet, stream_parquet
+from turnout.sources.files import Location, read_parquet, spread_if_small, stream_parquet
 from turnout.sources.outputs import AppendTable
 
 StartPosition = Literal["newest", "earliest"]
@@ -39,6 +40,10 @@ class FileLog:
         # A filter on file metadata skips the old files without opening them.
         return records.where(F.unix_micros("_metadata.file_modification_time") > skip_until)
 
+    def for_parsing(self, records: DataFrame) -> DataFrame:
+        """Lay out records of the log as it is now, so that all cores can parse them."""
+        return spread_if_small(records, self.path, "log_offset")
+
     def _pinned_start(self, start_at: StartPosition, progress: Location) -> int | None:
         """The time of the last file to skip. It is fixed at the first start, as in Kafka."""
         pin = progress / "start.json"
@@ -85,8 +90,16 @@ class KafkaLog:
             reader = reader.option("maxOffsetsPerTrigger", batch_limit)
         return self._records(reader)
 
-    def _records(self, reader) -> DataFrame:
-        options = {"kafka.bootstrap.servers": self.brokers, "subscribe": self.topic}
+    def for_parsing(self, records: DataFrame) -> DataFrame:
+        """The reader has already cut few or uneven partitions into a task for each core."""
+        return records
+
+    def _records(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        options = {
+            "kafka.bootstrap.servers": self.brokers,
+            "subscribe": self.topic,
+            "minPartitions": self.spark.sparkContext.defaultParallelism,
+        }
         return reader.load(format="kafka", **options).select(
             F.col("partition").cast("bigint").alias("log_partition"),
             F.col("offset").alias("log_offset"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from turnout import schemas
 from turnout.session import literal_table
-from turnout.sources.files import Versions, read_parquet
+from turnout.sources.files import Versions, read_parquet, spread_if_small
 from turnout.sources.outputs import AppendTable
 
 _MONGO_SCHEMES = ("mongodb://", "mongodb+srv://")
@@ -32,6 +32,10 @@ class FileStore:
     def read(self) -> DataFrame:
         return read_parquet(self.spark, self._current_path(), schemas.DOCUMENTS)
 
+    def for_parsing(self, documents: DataFrame) -> DataFrame:
+        """Lay out the store's documents so that all cores can parse them."""
+        return spread_if_small(documents, self._current_path(), "doc_id")
+
     @property
     def archived(self) -> AppendTable:
         """The store together with the log position that each document came from."""
@@ -59,6 +63,10 @@ class MongoStore:
         body = F.to_json(F.struct("*").dropFields("_id"))
         return stored.select(F.xxhash64("_id").alias("doc_id"), body.alias("body"))
 
+    def for_parsing(self, documents: DataFrame) -> DataFrame:
+        """The connector's partitioner has already cut the collection into tasks."""
+        return documents
+
     def append(self, documents: DataFrame, commit: str) -> None:
         """Save documents under their ids, so that a replayed batch adds no copies."""
         writer = documents.withColumn("_id", F.col("doc_id")).write.format("mongodb")

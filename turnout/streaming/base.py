@@ -73,9 +73,15 @@ class LogSettings:
 class LogJob(LogSettings, StreamJob):
     """A streaming job that consumes the message log."""
 
-    def records(self) -> DataFrame:
+    def stream_log(self) -> DataFrame:
         return open_log(self.spark, self.log).stream(self.start_at, self.progress, self.batch_limit)
 
+    def records(self) -> DataFrame:
+        """The stream of records for a job that parses them."""
+        # Only a draining job knows at its start how large its batches can get.
+        records = self.stream_log()
+        return open_log(self.spark, self.log).for_parsing(records) if self.drain else records
+
 
 def for_each_commit(rows: DataFrame, write: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """Call ``write(batch, commit)`` for each micro-batch.

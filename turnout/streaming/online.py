@@ -10,16 +10,16 @@ Each micro-batch stores its weights first, derives its predictions from what was
 the learner's state last. A replay finds the stored weights and does not train again.
 """
 
-from collections.abc import Iterator
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from turnout.functions.labels import format_prediction, parse_prediction
 from turnout.functions.times import window_start_ms
-from turnout.operators.descent import MAX_FETCHED_LOCATIONS, StepRule, Weights, batches_in_order
+from turnout.operators import descent, lines
+from turnout.operators.descent import STEPS, Learner, Step, StepRule, Weights
 from turnout.operators.examples import has_finite_location, location_counts
 from turnout.operators.messages import with_point
 from turnout.operators.previews import BATCH_POINT_COLUMNS, BATCH_POINTS
@@ -34,15 +34,6 @@ from turnout.streaming.base import for_each_commit
 from turnout.streaming.preview import print_previews
 from turnout.streaming.progress import OffsetLog
 
-# One row per step, with the weights after it. The other columns describe the step's batch: its
-# written predictions, the totals up to and including it, and its loss with the weights before it
-# and with the weights that learning started from.
-STEPS = """
-    batch_ms bigint, step int, w_lat double, w_lon double, n_steps int, n_points bigint,
-    n_yes bigint, true_pos bigint, false_pos bigint, n_wrong bigint, total_points bigint,
-    total_wrong bigint, adapted_loss double, frozen_loss double
-"""
-
 # A longer backlog is worked off in several commits, which bounds the steps held in memory.
 _MAX_BATCHES_PER_COMMIT = 2000
 
@@ -53,7 +44,7 @@ class OnlineLearningJob(CheckingJob):
 
     predictions: str = output("folder for the (label,prediction) lines, one sub-folder per batch")
     weights: str = output("folder for the table of weights after each step")
-    by_partition: bool = setting("split each batch's folder of lines by log partition", False)
+    positions: bool = setting("put partition and offset before each line, with tabs", False)
     predict_first: bool = setting("predict each batch before training on it, not after", False)
     scaled: bool = setting("scale coordinates to -1..1, where the steps do not overshoot", False)
     start_model: str | None = setting("saved model to start from instead of zero weights", None)
@@ -61,18 +52,18 @@ class OnlineLearningJob(CheckingJob):
     max_steps: int = setting("most steps per batch", StepRule.max_steps)
     tolerance: float = setting("relative move that ends a batch early", StepRule.tolerance)
     leave_open: bool = setting("after draining, wait for the rest of the newest batch", False)
-    max_fetched: int = setting("most locations to step through in memory", MAX_FETCHED_LOCATIONS)
+    task_locations: int = setting("most locations for one task", descent.MAX_TASK_LOCATIONS)
 
     def writer(self) -> DataStreamWriter:
         # The first drain without a limit is a single micro-batch, so nothing needs to stay open.
         is_first_run = not Location(self.spark, self.progress).exists()
         sees_whole_log = self._closes_at_end and is_first_run and self.batch_limit is None
-        learner, offset_log = _Learner(self), OffsetLog(self)
+        training, offset_log = _DurableTraining(self), OffsetLog(self)
 
         def learn(batch: DataFrame, commit: str) -> None:
             with cached(batch):
                 points = self.usable(batch, commit).select(*BATCH_POINT_COLUMNS)
-                learner.learn(points, commit, close_all=sees_whole_log)
+                training.learn(points, commit, close_all=sees_whole_log)
                 offset_log.record(batch, commit)
 
         return for_each_commit(self._checked_points(), learn)
@@ -80,7 +71,7 @@ class OnlineLearningJob(CheckingJob):
     def wait(self, query: StreamingQuery) -> None:
         super().wait(query)
         if self._closes_at_end:
-            _Learner(self).close_open_batches()
+            _DurableTraining(self).close_open_batches()
 
     @property
     def steps(self) -> AppendTable:
@@ -88,17 +79,14 @@ class OnlineLearningJob(CheckingJob):
 
     @property
     def prediction_lines(self) -> AppendTable:
-        schema = ", ".join(["value string", *(f"{name} bigint" for name in self.line_folders)])
-        return AppendTable(self.spark, self.predictions, schema, "text", self.line_folders)
-
-    @property
-    def line_folders(self) -> list[str]:
-        return ["batch_ms", "log_partition"] if self.by_partition else ["batch_ms"]
+        schema = "value string, batch_ms bigint"
+        return AppendTable(self.spark, self.predictions, schema, "text", ["batch_ms"])
 
     def read_predictions(self) -> DataFrame:
-        """The written lines as ``label`` and ``prediction``, beside the values of their folders."""
-        lines = self.prediction_lines.read().withColumn("line", parse_prediction(F.col("value")))
-        return lines.select(*self.line_folders, "line.*")
+        """The written lines as ``label`` and ``prediction``, beside their batch and position."""
+        written = lines.from_lines(self.prediction_lines.read(), self.positions)
+        parsed = written.withColumn("value", parse_prediction(F.col("value")))
+        return parsed.select("*", "value.*").drop("value")
 
     def start_weights(self) -> Weights:
         if self.start_model is None:
@@ -128,120 +116,109 @@ class OnlineLearningJob(CheckingJob):
         )
 
 
-@dataclass(frozen=True)
-class _State:
-    """All that the learner remembers between micro-batches."""
-
-    start_weights: Weights
-    weights: Weights
-    total_points: int = 0
-    total_wrong: int = 0
-    first_open_ms: int = -(2**63)
-    commit: str = ""
-    has_open_points: bool = False
-
-
-class _Learner:
-    """Carries the state from one commit to the next, in the job's progress folder."""
+class _DurableTraining:
+    """Carries the learner and its open batch from one commit to the next, and across restarts."""
 
     def __init__(self, job: OnlineLearningJob):
         self._job = job
         self._open_points = AppendTable(job.spark, f"{job.progress}/open_points", BATCH_POINTS)
         self._states = Versions(job.spark, f"{job.progress}/learner")
         self._state_no = max(self._states.numbers(), default=0)
+        rule = StepRule(job.step_size, job.max_steps, job.tolerance)
         if self._state_no:
-            saved = self._states[self._state_no].read_json()
-            weights = {name: Weights(*saved[name]) for name in ("start_weights", "weights")}
-            self._state = _State(**saved | weights)
+            self._load(rule)
         else:
             start = job.start_weights()
-            self._save(_State(start_weights=start, weights=start))
+            self._learner = Learner(rule, job.predict_first, start_weights=start, weights=start)
+            self._commit, self._first_open_ms, self._has_open_points = "", -(2**63), False
+            self._save()
         # If an earlier run was stopped while closing, its batches are trained and must stay so.
-        if self._state.has_open_points and job.steps.has(self._closing_commit()):
+        if self._has_open_points and job.steps.has(self._closing_commit()):
             self.close_open_batches()
 
     def learn(self, new_points: DataFrame, commit: str, close_all: bool) -> None:
         """Take in ``BATCH_POINTS``, and train on and predict the batches that are complete."""
-        if commit == self._state.commit:
+        if commit == self._commit:
             return
-        not_closed = F.greatest("batch_ms", F.lit(self._state.first_open_ms))
+        not_closed = F.greatest("batch_ms", F.lit(self._first_open_ms))
         points = new_points.withColumn("batch_ms", not_closed)
-        if self._state.has_open_points:
-            points = points.unionByName(self._open_points.read(self._state.commit))
+        if self._has_open_points:
+            points = points.unionByName(self._open_points.read(self._commit))
 
-        steps = self._job.steps
-        if not steps.has(commit):
-            taken = literal_table(self._job.spark, list(self._train(points, close_all)), STEPS)
-            steps.append(taken.coalesce(1), commit)
-        last_steps = sorted(steps.read(commit).where("step = n_steps").collect())
-        state = self._state_after(last_steps[-1]) if last_steps else self._state
-
-        is_closed = F.col("batch_ms") < state.first_open_ms
+        with cached(location_counts(points, "batch_ms")) as counts:
+            batches = descent.first_batch_sizes(counts, _MAX_BATCHES_PER_COMMIT + 1)
+            complete = batches[:_MAX_BATCHES_PER_COMMIT] if close_all else batches[:-1]
+            last_steps = self._train_once(counts, complete, commit)
         if last_steps:
-            print_previews(points.where(is_closed))
+            self._first_open_ms = last_steps[-1].batch_ms + self._job.interval_ms
+            print_previews(points.where(F.col("batch_ms") < self._first_open_ms))
             self._job.prediction_lines.append(self._predict(points, last_steps), commit)
-        has_open_points = not points.where(~is_closed).isEmpty()
-        if has_open_points:
-            self._open_points.append(points.where(~is_closed), commit)
-        self._save(replace(state, commit=commit, has_open_points=has_open_points))
+            self._learner = self._learner.after(last_steps[-1])
+
+        self._commit, self._has_open_points = commit, len(batches) > len(last_steps)
+        if self._has_open_points:
+            self._open_points.append(points.where(F.col("batch_ms") >= self._first_open_ms), commit)
+        self._save()
 
     def close_open_batches(self) -> None:
-        while self._state.has_open_points:
+        while self._has_open_points:
             no_points = literal_table(self._job.spark, [], BATCH_POINTS)
             self.learn(no_points, self._closing_commit(), close_all=True)
 
     def _closing_commit(self) -> str:
-        return f"{self._state.commit.partition('.')[0]}.{self._state_no}"
+        return f"{self._commit.partition('.')[0]}.{self._state_no}"
+
+    def _train_once(
+        self, counts: DataFrame, batches: list[descent.BatchSize], commit: str
+    ) -> list[Step]:
+        """Store the batches' steps, unless a replay finds them stored. Return each one's last."""
+        job = self._job
+        if job.steps.has(commit):
+            steps = sorted(Step(*row) for row in job.steps.read(commit).collect())
+        else:
+            steps = descent.train_in_order(counts, batches, self._learner, job.task_locations)
+            job.steps.append(literal_table(job.spark, steps, STEPS).coalesce(1), commit)
+        return [step for step in steps if step.step == step.n_steps]
 
-    def _train(self, points: DataFrame, close_all: bool) -> Iterator[tuple]:
-        """Yield the rows of ``STEPS`` for the batches that can be closed."""
-        job, state = self._job, self._state
-        rule = StepRule(job.step_size, job.max_steps, job.tolerance)
-        weights, total_points, total_wrong = state.weights, state.total_points, state.total_wrong
-        with cached(location_counts(points, "batch_ms")) as counts:
-            per_batch = counts.groupBy("batch_ms").count().orderBy("batch_ms")
-            sizes = per_batch.take(_MAX_BATCHES_PER_COMMIT + 1)
-            closing = sizes[:_MAX_BATCHES_PER_COMMIT] if close_all else sizes[:-1]
-            for batch_ms, batch in batches_in_order(counts, closing, job.max_fetched):
-                before, frozen = batch.assess(weights), batch.assess(state.start_weights)
-                path = rule.descend(batch, weights)
-                weights = path[-1]
-                written = before if job.predict_first else batch.assess(weights)
-                total_points += written.n_points
-                total_wrong += written.n_wrong
-                about_batch = (
-                    *(len(path), written.n_points, written.n_yes),
-                    *(written.true_pos, written.false_pos, written.n_wrong),
-                    *(total_points, total_wrong, before.log_loss, frozen.log_loss),
-                )
-                for step, after in enumerate(path, start=1):
-                    yield batch_ms, step, after.w_lat, after.w_lon, *about_batch
-
-    def _predict(self, points: DataFrame, last_steps: list[Row]) -> DataFrame:
-        after = [(step.w_lat, step.w_lon) for step in last_steps]
-        before = [self._state.weights[:2], *after[:-1]]
-        in_use = before if self._job.predict_first else after
+    def _predict(self, points: DataFrame, last_steps: list[Step]) -> DataFrame:
+        start = self._learner.weights
+        in_use = [start, *last_steps[:-1]] if self._job.predict_first else last_steps
         # One row per batch of this commit, so no more than _MAX_BATCHES_PER_COMMIT.
         weights = literal_table(
             self._job.spark,
-            [(step.batch_ms, *pair) for step, pair in zip(last_steps, in_use, strict=True)],
+            [(step.batch_ms, w.w_lat, w.w_lon) for step, w in zip(last_steps, in_use, strict=True)],
             "batch_ms bigint, w_lat double, w_lon double",
         )
-        intercept = self._state.weights.intercept
-        margin = intercept + F.expr("w_lat * group_lat") + F.expr("w_lon * group_lon")
-        line = format_prediction(F.col("label"), (margin > 0).cast("double")).alias("value")
-        return points.join(F.broadcast(weights), "batch_ms").select(line, *self._job.line_folders)
-
-    def _state_after(self, step: Row) -> _State:
-        return replace(
-            self._state,
-            weights=self._state.weights._replace(w_lat=step.w_lat, w_lon=step.w_lon),
-            total_points=step.total_points,
-            total_wrong=step.total_wrong,
-            first_open_ms=step.batch_ms + self._job.interval_ms,
-        )
+        margin = start.intercept + F.expr("w_lat * group_lat") + F.expr("w_lon * group_lon")
+        text = format_prediction(F.col("label"), (margin > 0).cast("double"))
+        line = lines.as_line(text, self._job.positions)
+        return points.join(F.broadcast(weights), "batch_ms").select(line, "batch_ms")
 
-    def _save(self, state: _State) -> None:
+    def _save(self) -> None:
         with self._states.publishing(self._state_no + 1) as hidden:
-            hidden.write_json(asdict(state))
-        self._state, self._state_no = state, self._state_no + 1
+            hidden.write_json(
+                {
+                    "commit": self._commit,
+                    "first_open_ms": self._first_open_ms,
+                    "has_open_points": self._has_open_points,
+                    "start_weights": self._learner.start_weights,
+                    "weights": self._learner.weights,
+                    "total_points": self._learner.total_points,
+                    "total_wrong": self._learner.total_wrong,
+                }
+            )
+        self._state_no += 1
+
+    def _load(self, rule: StepRule) -> None:
+        saved = self._states[self._state_no].read_json()
+        self._commit = saved["commit"]
+        self._first_open_ms = saved["first_open_ms"]
+        self._has_open_points = saved["has_open_points"]
+        self._learner = Learner(
+            rule,
+            self._job.predict_first,
+            Weights(*saved["start_weights"]),
+            Weights(*saved["weights"]),
+            saved["total_points"],
+            saved["total_wrong"],
+        )

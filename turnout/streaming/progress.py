@@ -55,7 +55,7 @@ class OffsetLogJob(LogJob):
     """Only keep the log of offset ranges, without reading any message."""
 
     def writer(self) -> DataStreamWriter:
-        positions = self.records().drop("msg_key", "msg_value")
+        positions = self.stream_log().drop("msg_key", "msg_value")
         return for_each_commit(positions, OffsetLog(self).record)
 
 

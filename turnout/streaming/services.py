@@ -95,7 +95,7 @@ class AllConsumersService(LogService):
             predictions=f"{self.output}/online_predictions",
             weights=f"{self.output}/online_weights",
             quarantine=f"{self.output}/online_quarantine",
-            by_partition=True,
+            positions=True,
             **self.consumer_settings("learner"),
         )
 
