@@ -1,9 +1,11 @@
 """Plain, slow ways to work out what the Spark jobs should return."""
 
+import io
 import json
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 from unittest import mock
 
 import duckdb
@@ -49,6 +51,12 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: Iterable) -> None:
             )
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 @contextmanager
 def failing_once(place: str) -> Iterator[None]:
     """Crash the next write whose path contains ``place``, after its files are written."""
@@ -67,6 +75,13 @@ def failing_once(place: str) -> Iterator[None]:
     assert crashes
 
 
+def forget_last_commit(progress: str) -> None:
+    """Stage a crash between a batch's output and Spark's note of it, so that it is replayed."""
+    last = max(Path(progress, "commits").glob("[0-9]*"), key=lambda path: int(path.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+
+
 def read_message(text: str, schema: T.StructType) -> dict | None:
     """Read JSON text by the rules of ``read_object``, with Python's own parser."""
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.checks import read_message
-from tests.made_up import JUNK, ODD_REPLIES
-from turnout.functions.json_text import is_json, read_object, utf8_text
+from tests.made_up import JUNK, LARGEST, ODD_REPLIES, SMALLEST, typical_replies
+from turnout.functions.json_text import is_json, read_object, skeleton, utf8_text
 from turnout.schemas import MESSAGE, narrowed
 from turnout.session import literal_table
 
@@ -76,6 +76,46 @@ def test_bytes_must_be_strict_utf8(spark):
     assert decoded == ["é\U0001f600", "", None, None, None, None]
 
 
+def skeletons_of(spark, texts: list[str]) -> list[str]:
+    rows = literal_table(spark, list(zip(texts)), "text string")
+    return [text for (text,) in rows.select(skeleton(F.col("text"))).collect()]
+
+
+def layout(text: str):
+    """A text's keys, nesting and kinds of value; None if it is not JSON."""
+
+    def kinds(value):
+        if isinstance(value, dict):
+            return {key: kinds(member) for key, member in value.items()}
+        if isinstance(value, list):
+            return [kinds(element) for element in value]
+        return type(value), isinstance(value, int) and SMALLEST <= value <= LARGEST
+
+    try:
+        return kinds(json.loads(text))
+    except ValueError:
+        return None
+
+
+def assert_skeletons_keep_the_layout(spark, texts: list[str]) -> None:
+    for text, blanked in zip(texts, skeletons_of(spark, texts), strict=True):
+        assert layout(blanked) == layout(text), text
+
+
+def test_replies_that_differ_in_their_values_share_a_skeleton(spark):
+    assert len(set(skeletons_of(spark, typical_replies(50)))) == 1
+
+
+def test_a_skeleton_keeps_keys_kinds_and_errors(spark):
+    texts = [
+        *('{"a":[":","x"]}', '{"a":"b\\":1"}', '{"a\\":1":2}', '{"a":"x\\\\","b":":7"}'),
+        *('{"a":1e5,"b":-0,"c":2.5E-3}', '{"a":01}', '{"a":1.}', '{"a":--1}', '{"a":1.2.3}'),
+        *('{"a":"\\x"}', '{"a":"\\u12"}', '{"a":"\t"}', '{"a":"b":1}', '{"a":"b"c":1}'),
+        *(text for text in JUNK + ODD_REPLIES if isinstance(text, str)),
+    ]
+    assert_skeletons_keep_the_layout(spark, texts)
+
+
 _KEYS = st.sampled_from(["i", "d", "s", "b", "a", "o", "I", "z", "error"])
 _SCALARS = st.one_of(
     st.none(),
@@ -85,7 +125,9 @@ _SCALARS = st.one_of(
     st.text('12.e~"\\{}[],: \né', max_size=6),
 )
 _VALUES = st.recursive(
-    _SCALARS, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(_KEYS, inner), max_leaves=6
+    _SCALARS,
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(_KEYS, inner),
+    max_leaves=6,
 )
 _OBJECT_TEXTS = st.lists(st.tuples(_KEYS, _VALUES), max_size=6).map(
     lambda members: "{" + ", ".join(f'"{k}": {json.dumps(v)}' for k, v in members) + "}"
@@ -103,3 +145,4 @@ def _damaged_texts(draw) -> str:
 @given(texts=st.lists(_OBJECT_TEXTS | _damaged_texts(), min_size=30, max_size=40))
 def test_generated_texts(spark, texts):
     assert_read_like_python(spark, texts, StructType.fromDDL(SMALL))
+    assert_skeletons_keep_the_layout(spark, texts)

@@ -71,9 +71,10 @@ def test_predicting_then_training_step_by_step(spark, data_dir):
 
 
 def learner(spark, root: Path, **settings) -> OnlineLearningJob:
-    places = ("log", "predictions", "weights", "quarantine", "progress")
+    names = ("log", "predictions", "weights", "quarantine", "progress")
+    places = {name: str(root / name) for name in names}
     defaults = {"start_at": "earliest", "drain": True, "scaled": True}
-    return OnlineLearningJob(spark, **{name: str(root / name) for name in places} | defaults | settings)
+    return OnlineLearningJob(spark, **places | defaults | settings)
 
 
 @pytest.fixture(scope="module")

@@ -42,6 +42,7 @@ STATEMENTS = {
     preparation.training_examples: preparation_sql.LABELLED_EXAMPLES,
     preparation.keyed_split: preparation_sql.SIDES_BY_REPLY_ID,
     preparation.label_rule_comparison: preparation_sql.LABELS_BY_RESPONSE,
+    preparation.changed_replies: preparation_sql.RESPONSE_CHANGES,
     preparation.feature_summary: preparation_sql.FEATURE_SUMMARY,
     preparation.feature_drift: preparation_sql.LOCATION_DRIFT,
     evaluation.score_archive: evaluation_sql.ARCHIVE_SCORES,
@@ -55,6 +56,7 @@ STATEMENTS = {
     evaluation.threshold_sweep: evaluation_sql.THRESHOLD_SWEEP,
     evaluation.auc_by_country: evaluation_sql.AREA_UNDER_ROC_BY_COUNTRY,
     live_scoring.score_stream: live_scoring_sql.STREAM_SCORES,
+    live_scoring.score_stream_as_declared: live_scoring_sql.SCORES_OF_INTEGER_RESPONSES,
     live_scoring.evaluate_stream_scores: live_scoring_sql.SCORES_BY_LABEL_RULE,
     live_scoring.score_stream_model_swap: live_scoring_sql.SCORES_ACROSS_SWAP,
     live_scoring.shadow_score_stream: live_scoring_sql.DISAGREEMENTS,
@@ -62,6 +64,7 @@ STATEMENTS = {
     live_scoring.stream_city_scores: live_scoring_sql.CITY_TOTALS,
     live_scoring.shared_log_consumers: live_scoring_sql.WRITTEN_PER_PARTITION,
     online_learning.online_scaled_restart: online_learning_sql.SCALED_WEIGHTS,
+    online_learning.online_record_predictions: online_learning_sql.SCALED_PREDICTIONS,
     online_learning.online_warm_start: online_learning_sql.WARM_STARTED_WEIGHTS,
     online_learning.preview_stream_batches: online_learning_sql.BATCH_PREVIEWS,
 }

@@ -135,7 +135,7 @@ class FitPerCountryJob(TypedArchiveJob):
     def run(self) -> DataFrame:
         examples = archive_examples(self.archive()).dropna(subset="group_country")
         fitted = fit_groups(location_counts(examples, "group_country"), ["group_country"])
-        return ReplaceTable(self.spark, self.models).replace(fitted)
+        return ReplaceTable(self.spark, self.models).replace(fitted.drop("penalty"))
 
 
 @dataclass

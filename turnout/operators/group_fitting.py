@@ -7,12 +7,12 @@ with one aggregation per Newton step, so no task ever holds one of them.
 The objective is the one of ``fitting``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,107 +27,108 @@ from turnout.session import cached, literal_table, materialize
 MAX_TASK_ROWS = 1_000_000
 
 _FITTED = """
-    n_examples bigint, n_yes bigint, coef_lat double, coef_lon double, intercept double,
-    log_loss double
+    penalty double, n_examples bigint, n_yes bigint, coef_lat double, coef_lon double,
+    intercept double, log_loss double
 """
 
 
 def fit_groups(
     counts: DataFrame,
     keys: Sequence[str],
-    penalty: Column | float = PENALTY,
+    penalties: Sequence[float] = (PENALTY,),
     max_task_rows: int = MAX_TASK_ROWS,
 ) -> DataFrame:
-    """Fit a model to each group of ``location_counts`` that has both labels.
+    """Fit a model with each penalty to each group of ``location_counts`` that has both labels.
 
-    The keys must not be null, and ``penalty`` must be constant within a group. The result has the
-    keys, ``n_examples``, ``n_yes``, the model's three parameters and its ``log_loss``.
+    The keys must not be null. The result has the keys, ``penalty``, ``n_examples``, ``n_yes``, the
+    model's three parameters and its ``log_loss``.
     """
     spark, keys = counts.sparkSession, list(keys)
-    rows = materialize(
-        counts.select(*keys, *FEATURES, "n_pos", "n_neg", F.lit(penalty).alias("penalty"))
-    )
+    rows = materialize(counts.select(*keys, *FEATURES, "n_pos", "n_neg"))
     key_schema = rows.select(*keys).schema.toNullable()
     schema = StructType([*key_schema, *StructType.fromDDL(_FITTED)])
 
     # At most one row comes back per max_task_rows rows of input.
     large = _describe_groups(rows, keys).where(F.col("n_rows") > max_task_rows).collect()
     if not large:
-        return _fit_in_tasks(rows, keys, schema)
+        return _fit_in_tasks(rows, keys, penalties, schema)
     numbered = literal_table(
         spark,
         [(*group.key, group_no) for group_no, group in enumerate(large)],
         f"{key_schema.toDDL()}, group_no int",
     )
     large_rows = rows.join(numbered, keys).select("group_no", *FEATURES, "n_pos", "n_neg")
-    large_fits = literal_table(spark, _fit_on_cluster(large_rows, large), schema)
-    small_fits = _fit_in_tasks(rows.join(numbered, keys, "left_anti"), keys, schema)
+    large_fits = literal_table(spark, _fit_on_cluster(large_rows, large, penalties), schema)
+    small_fits = _fit_in_tasks(rows.join(numbered, keys, "left_anti"), keys, penalties, schema)
     return small_fits.unionByName(large_fits)
 
 
-@dataclass
-class _GroupFit:
-    """The search for one group's model, on coordinates ``(x - mean) * scale``."""
+@dataclass(frozen=True)
+class _Group:
+    """A group's label counts, and the mean, squared deviations and range of both coordinates."""
 
     n_pos: int
     n_neg: int
-    mean: np.ndarray
-    scale: np.ndarray
-    search: NewtonSearch
-
-    @classmethod
-    def start(cls, n_pos, n_neg, penalty, mean, squared_deviations, spread) -> "_GroupFit":
-        # A constant coordinate gets the scale 0, and with it the coefficient 0.
-        varies = (np.asarray(spread) > 0) & (np.asarray(squared_deviations) > 0)
-        variance = np.where(varies, squared_deviations, np.inf) / (n_pos + n_neg - 1)
-        search = NewtonSearch(n_pos, n_neg, penalty)
-        return cls(n_pos, n_neg, np.asarray(mean), 1 / np.sqrt(variance), search)
-
-    def result(self) -> tuple:
-        coefficients = self.search.best[:2] * self.scale
-        intercept = self.search.best[2] - coefficients @ self.mean
-        return self.n_pos + self.n_neg, self.n_pos, *coefficients, intercept, self.search.loss
-
-
-def _fit_in_tasks(rows: DataFrame, keys: list[str], schema: StructType) -> DataFrame:
+    mean: Sequence[float]
+    squared_deviations: Sequence[float]
+    spread: Sequence[float]
+
+    @property
+    def scale(self) -> np.ndarray:
+        """The search works on ``(x - mean) * scale``. A constant coordinate gets the scale 0."""
+        varies = (np.asarray(self.spread) > 0) & (np.asarray(self.squared_deviations) > 0)
+        variance = np.where(varies, self.squared_deviations, np.inf) / (self.n_pos + self.n_neg - 1)
+        return 1 / np.sqrt(variance)
+
+    def new_search(self, penalty: float) -> NewtonSearch:
+        return NewtonSearch(self.n_pos, self.n_neg, penalty)
+
+    def fitted(self, search: NewtonSearch) -> tuple:
+        """A finished search as a row of ``_FITTED``, on the scale of raw degrees."""
+        coefficients = search.best[:2] * self.scale
+        intercept = search.best[2] - coefficients @ self.mean
+        n_examples = self.n_pos + self.n_neg
+        return search.penalty, n_examples, self.n_pos, *coefficients, intercept, search.loss
+
+
+def _fit_in_tasks(
+    rows: DataFrame, keys: list[str], penalties: Sequence[float], schema: StructType
+) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
-    def fit_group(key: tuple, group: pa.Table) -> pa.Table:
-        fit = _fit_in_memory(group)
-        results = [] if fit is None else [(*(part.as_py() for part in key), *fit.result())]
-        records = [dict(zip(arrow_schema.names, result, strict=True)) for result in results]
+    def fit_group(key: tuple, counts: pa.Table) -> pa.Table:
+        key_values = [part.as_py() for part in key]
+        records = [
+            dict(zip(arrow_schema.names, (*key_values, *fitted), strict=True))
+            for fitted in _fit_in_memory(counts, penalties)
+        ]
         return pa.Table.from_pylist(records, arrow_schema)
 
     return rows.groupBy(*keys).applyInArrow(fit_group, schema)
 
 
-def _fit_in_memory(group: pa.Table) -> _GroupFit | None:
-    n_pos, n_neg = group["n_pos"].to_numpy(), group["n_neg"].to_numpy()
+def _fit_in_memory(counts: pa.Table, penalties: Sequence[float]) -> Iterator[tuple]:
+    n_pos, n_neg = counts["n_pos"].to_numpy(), counts["n_neg"].to_numpy()
     if not (n_pos.any() and n_neg.any()):
-        return None
+        return
     n_here, n_all = n_pos + n_neg, n_pos.sum() + n_neg.sum()
-    x = np.stack([group[name].to_numpy() for name in FEATURES])
+    x = np.stack([counts[name].to_numpy() for name in FEATURES])
     mean = (x * n_here).sum(axis=1) / n_all
     centred = x - mean[:, None]
-    fit = _GroupFit.start(
-        int(n_pos.sum()),
-        int(n_neg.sum()),
-        group["penalty"][0].as_py(),
-        mean,
-        (centred**2 * n_here).sum(axis=1),
-        np.ptp(x, axis=1),
-    )
-    z = np.vstack([centred * fit.scale[:, None], np.ones(len(n_here))])
-    while not fit.search.done:
-        margin = fit.search.trial @ z
-        loss_if_positive = np.logaddexp(0, -margin)
-        p = np.exp(-loss_if_positive)
-        fit.search.update(
-            (n_here * loss_if_positive + n_neg * margin).sum() / n_all,
-            z @ (n_here * p - n_pos) / n_all,
-            (z * (n_here * p * (1 - p))) @ z.T / n_all,
-        )
-    return fit
+    deviations = (centred**2 * n_here).sum(axis=1)
+    group = _Group(int(n_pos.sum()), int(n_neg.sum()), mean, deviations, np.ptp(x, axis=1))
+    z = np.vstack([centred * group.scale[:, None], np.ones(len(n_here))])
+    for search in map(group.new_search, penalties):
+        while not search.done:
+            margin = search.trial @ z
+            loss_if_positive = np.logaddexp(0, -margin)
+            p = np.exp(-loss_if_positive)
+            search.update(
+                (n_here * loss_if_positive + n_neg * margin).sum() / n_all,
+                z @ (n_here * p - n_pos) / n_all,
+                (z * (n_here * p * (1 - p))) @ z.T / n_all,
+            )
+        yield group.fitted(search)
 
 
 def _describe_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -142,40 +143,39 @@ def _describe_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
         F.struct(*keys).alias("key"),
         F.count("*").alias("n_rows"),
         *summed_counts(),
-        F.max("penalty").alias("penalty"),
         F.array(*means).alias("mean"),
         F.array(*deviations).alias("squared_deviations"),
         F.array(*(F.max(x) - F.min(x) for x in features)).alias("spread"),
     )
 
 
-def _fit_on_cluster(rows: DataFrame, groups: list[Row]) -> list[tuple]:
+def _fit_on_cluster(rows: DataFrame, large: list[Row], penalties: Sequence[float]) -> list[tuple]:
     """Fit the described groups, whose rows carry their place in the list as ``group_no``."""
-    fits = {
-        group_no: _GroupFit.start(
-            group.n_pos,
-            group.n_neg,
-            group.penalty,
-            group.mean,
-            group.squared_deviations,
-            group.spread,
-        )
+    groups = [_Group(g.n_pos, g.n_neg, g.mean, g.squared_deviations, g.spread) for g in large]
+    searches = [
+        (group_no, group.new_search(penalty))
         for group_no, group in enumerate(groups)
         if group.n_pos and group.n_neg
-    }
+        for penalty in penalties
+    ]
     with cached(rows):
-        while unfinished := {no: fit for no, fit in fits.items() if not fit.search.done}:
-            for group_no, loss, gradient, hessian in _evaluate_trials(rows, unfinished).collect():
-                fits[group_no].search.update(loss, np.array(gradient), np.reshape(hessian, (3, 3)))
-    return [(*groups[group_no].key, *fit.result()) for group_no, fit in fits.items()]
-
-
-def _evaluate_trials(rows: DataFrame, fits: dict[int, _GroupFit]) -> DataFrame:
-    """The mean loss, gradient and Hessian of each group at its trial point, in one pass."""
+        while trials := [
+            (search_no, group_no, groups[group_no].mean, groups[group_no].scale, search.trial)
+            for search_no, (group_no, search) in enumerate(searches)
+            if not search.done
+        ]:
+            for search_no, loss, gradient, hessian in _evaluate_trials(rows, trials).collect():
+                _, search = searches[search_no]
+                search.update(loss, np.array(gradient), np.reshape(hessian, (3, 3)))
+    return [(*large[no].key, *groups[no].fitted(search)) for no, search in searches]
+
+
+def _evaluate_trials(rows: DataFrame, points: list[tuple]) -> DataFrame:
+    """The mean loss, gradient and Hessian of each search at its trial point, in one pass."""
     trials = literal_table(
         rows.sparkSession,
-        [(group_no, fit.mean, fit.scale, fit.search.trial) for group_no, fit in fits.items()],
-        "group_no int, mean array<double>, scale array<double>, trial array<double>",
+        points,
+        "search_no int, group_no int, mean array<double>, scale array<double>, trial array<double>",
     )
     at_trial = (
         rows.join(trials, "group_no")
@@ -186,7 +186,7 @@ def _evaluate_trials(rows: DataFrame, fits: dict[int, _GroupFit]) -> DataFrame:
     )
     z = ("z_lat", "z_lon", "1")
     loss = total_log_loss(F.col("margin"), F.col("n_pos"), F.col("n_neg"))
-    return at_trial.groupBy("group_no").agg(
+    return at_trial.groupBy("search_no").agg(
         F.sum(loss) / F.sum("n"),
         F.array(*(F.expr(f"sum((n * p - n_pos) * {a}) / sum(n)") for a in z)),
         F.array(*(F.expr(f"sum(n * p * (1 - p) * {a} * {b}) / sum(n)") for a in z for b in z)),

@@ -43,11 +43,9 @@ def with_message(rows: DataFrame, text: Column, schema: StructType = MESSAGE) ->
     return rows.withColumn("message", F.explode(F.array(read_object(text, schema))))
 
 
-def parse_records(
-    records: DataFrame, fields: Iterable[str], schema: StructType = MESSAGE
-) -> DataFrame:
+def parse_records(records: DataFrame, fields: Iterable[str]) -> DataFrame:
     """Add ``message`` to log records, with the given fields only."""
-    return with_message(records, record_text(), narrowed(schema, fields))
+    return with_message(records, record_text(), narrowed(MESSAGE, fields))
 
 
 def has_fields(fields: Iterable[str]) -> Column:
@@ -55,6 +53,14 @@ def has_fields(fields: Iterable[str]) -> Column:
     return reduce(operator.and_, (F.col(f"message.{path}").isNotNull() for path in fields))
 
 
+def has_declared_response() -> Column:
+    """Whether a parsed record's ``response`` is an integer, the type first declared for it."""
+    # Read as text, the responses 1 and "1" are the same. Only those few are parsed once more.
+    looks_like_integer = F.col("message.response").rlike("^-?[0-9]+$")
+    declared = read_object(record_text(), narrowed(DECLARED_MESSAGE, ["response"]))
+    return F.when(looks_like_integer, declared["response"]).isNotNull()
+
+
 def flatten_records(records: DataFrame) -> DataFrame:
     """One row per record: its position, whether it is well-formed, and all leaves as columns."""
     leaves = [
@@ -131,15 +137,11 @@ def as_documents(records: DataFrame, *more_columns: str) -> DataFrame:
 def count_by_null_filters(records: DataFrame) -> DataFrame:
     """Count the records by which of the jobs' null filters they pass."""
     top_level = has_fields(TOP_LEVEL_FIELDS)
-    # Read as text, the responses 1 and "1" are the same. Only those few are parsed once more.
-    declared = read_object(record_text(), narrowed(DECLARED_MESSAGE, ["response"]))
-    looks_like_integer = F.col("message.response").rlike("^-?[0-9]+$")
-    as_declared = top_level & looks_like_integer & declared["response"].isNotNull()
     return (
         parse_records(records, TOP_LEVEL_FIELDS + TRAINING_FIELDS)
         .groupBy(
             top_level.alias("passes_top_level"),
-            as_declared.alias("passes_as_declared"),
+            (top_level & has_declared_response()).alias("passes_as_declared"),
             has_fields(TRAINING_FIELDS).alias("passes_leaves"),
             has_fields(COORDINATE_FIELDS).alias("passes_online"),
         )

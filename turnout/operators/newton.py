@@ -24,6 +24,7 @@ class NewtonSearch:
     """
 
     def __init__(self, n_pos: float, n_neg: float, penalty: float):
+        self.penalty = penalty
         self._l1 = penalty * L1_SHARE * np.array([1.0, 1.0, 0.0])
         self._l2 = penalty * (1 - L1_SHARE) * np.array([1.0, 1.0, 0.0])
         self.best = self.trial = np.array([0.0, 0.0, math.log(n_pos / n_neg)])

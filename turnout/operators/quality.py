@@ -18,7 +18,8 @@ from turnout.operators.scoring import margin, with_each_model, with_model_in_ser
 from turnout.session import literal_table, materialize
 
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
-_PERCENTILE_ACCURACY = 2000
+_SKETCH_SIZE = 4096
+_SKETCH_MERGERS = 256
 _CALIBRATION_BINS = 10
 _CONFUSION = ["true_pos", "false_pos", "true_neg", "false_neg"]
 
@@ -111,13 +112,20 @@ def calibration(examples: DataFrame, models: DataFrame) -> DataFrame:
 def probability_percentiles(
     examples: DataFrame, models: DataFrame, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
-    """Percentiles of the probabilities of each label, from sketches with a rank error of 0.05%."""
-    shares = [percentile / 100 for percentile in percentiles]
-    scores = F.percentile_approx("probability", shares, _PERCENTILE_ACCURACY)
+    """Percentiles of the probabilities of each label, from sketches with a rank error of 0.07%.
+
+    Every task has a sketch for every model, so they are merged in two stages rather than one.
+    """
+    shares = F.lit([percentile / 100 for percentile in percentiles])
+    merger = F.spark_partition_id() % _SKETCH_MERGERS
+    sketch = F.kll_sketch_agg_double("probability", _SKETCH_SIZE)
+    scores = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), shares)
     return (
         _scored(examples, models)
-        .groupBy("model_id", F.col("label").cast("int").alias("label"))
-        .agg(F.count("*").alias("n_examples"), scores.alias("score"))
+        .groupBy("model_id", F.col("label").cast("int").alias("label"), merger)
+        .agg(F.count("*").alias("n_examples"), sketch.alias("sketch"))
+        .groupBy("model_id", "label")
+        .agg(F.sum("n_examples").alias("n_examples"), scores.alias("score"))
         .withColumn("pct", F.lit(list(percentiles)))
         .select("model_id", "label", "n_examples", F.inline(F.arrays_zip("pct", "score")))
         .select("model_id", "label", "pct", "n_examples", "score")
@@ -179,7 +187,7 @@ def daily_quality_in_service(examples: DataFrame, models: DataFrame) -> DataFram
 
 
 def compare_by_label_rule(scores: DataFrame) -> DataFrame:
-    """Judge finished scores by the ``response`` they carry, once under each label rule."""
+    """Check finished scores against the ``response`` they carry, once under each label rule."""
     labels = [
         F.struct(F.lit(name).alias("label_rule"), rule(F.col("response")).alias("label"))
         for name, rule in LABEL_RULES.items()

@@ -4,7 +4,6 @@ from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from turnout.functions.numeric import sigmoid
 from turnout.functions.times import day_no
@@ -14,10 +13,11 @@ from turnout.operators.messages import (
     COORDINATE_FIELDS,
     TOP_LEVEL_FIELDS,
     TRAINING_FIELDS,
+    has_declared_response,
     has_fields,
     parse_records,
 )
-from turnout.schemas import MESSAGE, PARAMETERS, POSITION
+from turnout.schemas import PARAMETERS, POSITION
 
 _MODEL_COLUMNS = {"model_id": "bigint", **dict.fromkeys([*PARAMETERS, "threshold"], "double")}
 
@@ -78,15 +78,17 @@ def score(rows: DataFrame, model: ResponseModel | None) -> DataFrame:
     return with_scores(with_model(rows, model))
 
 
-def scoring_inputs(records: DataFrame, schema: StructType = MESSAGE) -> DataFrame:
+def scoring_inputs(records: DataFrame, as_declared: bool = False) -> DataFrame:
     """What scoring reads of each log record.
 
     ``complete`` tells that no top-level field is null, and ``scorable`` that there are both
-    coordinates as well.
+    coordinates as well. With the types ``as_declared``, a response that is no integer is null.
     """
     fields = (*TOP_LEVEL_FIELDS, *TRAINING_FIELDS, "group.group_country")
     complete = has_fields(TOP_LEVEL_FIELDS)
-    return parse_records(records, fields, schema).select(
+    if as_declared:
+        complete &= has_declared_response()
+    return parse_records(records, fields).select(
         *POSITION,
         "logged_at",
         "message.group.*",

@@ -3,13 +3,13 @@
 import statistics
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.functions.times import utc_week
 from turnout.operators.examples import location_counts
 from turnout.operators.group_fitting import fit_groups
-from turnout.operators.joins import lookup_side, pair_with_each
+from turnout.operators.joins import lookup_side
 from turnout.operators.ranking import area_under_roc
 from turnout.operators.scoring import margin
 from turnout.schemas import FEATURES, PARAMETERS
@@ -26,29 +26,27 @@ def cross_validate(
     Folds go by ``rsvp_id``, so a reply's copies and versions never test each other. ``is_best``
     marks the penalty with the highest mean area under ROC, the smallest one among equals.
     """
-    keys = ["penalty_exp", "fold"]
+    keys = ["penalty", "fold"]
+    penalties = {exponent: 10.0**exponent for exponent in penalty_exponents}
     grid = literal_table(
         examples.sparkSession,
-        [(exponent, fold) for exponent in penalty_exponents for fold in range(n_folds)],
-        "penalty_exp int, fold int",
+        [(*penalty, fold) for penalty in penalties.items() for fold in range(n_folds)],
+        "penalty_exp int, penalty double, fold int",
     )
-    own_fold = F.pmod("rsvp_id", n_folds).alias("own_fold")
-    counts = materialize(location_counts(examples.dropna(subset="rsvp_id"), own_fold))
-    per_model = pair_with_each(counts, grid)
-    is_test, n_here = F.col("own_fold") == F.col("fold"), F.col("n_pos") + F.col("n_neg")
-
-    sizes = per_model.groupBy(*keys).agg(
-        F.sum(F.when(~is_test, n_here)).alias("n_train"),
-        F.sum(F.when(is_test, n_here)).alias("n_test"),
+    counts = materialize(_counts_by_fold(examples.dropna(subset="rsvp_id"), n_folds))
+    sizes = counts.groupBy("fold").agg(
+        F.expr("sum(n_pos + n_neg) FILTER (WHERE is_train) AS n_train"),
+        F.expr("sum(n_pos + n_neg) FILTER (WHERE NOT is_train) AS n_test"),
     )
-    fitted = fit_groups(per_model.where(~is_test), keys, penalty=F.pow(10.0, "penalty_exp"))
+    fitted = fit_groups(counts.where("is_train"), ["fold"], list(penalties.values()))
     models = lookup_side(fitted.select(*keys, *PARAMETERS))
-    tested = per_model.where(is_test).join(models, keys).withColumn("margin", margin())
+    tested = counts.where("NOT is_train").join(models, "fold").withColumn("margin", margin())
     results = materialize(
-        grid.join(sizes, keys, "left")
+        grid.join(sizes, "fold", "left")
         .join(models, keys, "left")
-        .join(area_under_roc(tested, keys).select(*keys, "auc"), keys, "left")
+        .join(area_under_roc(tested, keys), keys, "left")
         .fillna(0, ["n_train", "n_test"])
+        .select("penalty_exp", "fold", "n_train", "n_test", *PARAMETERS, "auc")
     )
 
     areas = dict(results.groupBy("penalty_exp").agg(F.collect_list("auc")).collect())
@@ -78,6 +76,27 @@ def backtest_weekly(examples: DataFrame) -> DataFrame:
     )
 
 
+def _counts_by_fold(examples: DataFrame, n_folds: int) -> DataFrame:
+    """The ``location_counts`` of each fold, and of the examples outside it, marked ``is_train``."""
+
+    def side(fold: int, is_train: bool) -> Column:
+        belongs = (F.pmod("rsvp_id", n_folds) != fold) == is_train
+        return F.struct(
+            F.lit(fold).alias("fold"),
+            F.lit(is_train).alias("is_train"),
+            F.count_if(belongs & (F.col("label") == 1)).alias("n_pos"),
+            F.count_if(belongs & (F.col("label") == 0)).alias("n_neg"),
+        )
+
+    sides = [side(fold, is_train) for fold in range(n_folds) for is_train in (True, False)]
+    return (
+        examples.groupBy(*FEATURES)
+        .agg(F.array(*sides).alias("sides"))
+        .select(*FEATURES, F.inline("sides"))
+        .where(F.col("n_pos") + F.col("n_neg") > 0)
+    )
+
+
 def _counts_before_each_week(counts: DataFrame, last_week_no: int) -> DataFrame:
     """One row per week and location seen before it, with the counts of all earlier weeks.
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.functions.labels import batch_label
 from turnout.operators.examples import archive_replies
 from turnout.operators.messages import parse_records
 from turnout.schemas import POSITION
@@ -48,6 +49,24 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy("rsvp_id").agg(newest.alias("newest")).select("rsvp_id", "newest.*")
 
 
+def count_changed_replies(versions: DataFrame) -> DataFrame:
+    """Count the replies with more than one ``m_time`` by their first and their last response.
+
+    ``label_changed`` marks those that training, which keeps all versions, sees under both labels.
+    """
+    version = F.struct("m_time", "precedence", "response")
+    first, last = F.col("first_response"), F.col("last_response")
+    return (
+        versions.groupBy("rsvp_id")
+        .agg(F.min(version).alias("oldest"), F.max(version).alias("newest"))
+        .where("oldest.m_time < newest.m_time")
+        .selectExpr("oldest.response AS first_response", "newest.response AS last_response")
+        .groupBy(first, last)
+        .agg(F.count("*").alias("n_replies"))
+        .withColumn("label_changed", (batch_label(first) != batch_label(last)).eqNullSafe(True))
+    )
+
+
 def first_deliveries(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one record per key of a stream, however far apart its repeats arrive.
 

@@ -69,6 +69,24 @@ POINTS = f"""{LOG},
             if(response = 'yes', 1, 0)::DOUBLE AS label
         FROM log WHERE located)"""
 
+VERSIONS = f"""{LOG},
+    versions AS (
+        SELECT *,
+            row_number() OVER (
+                PARTITION BY rsvp_id
+                ORDER BY m_time, origin = 'log', logged_at, log_partition, log_offset, archive_id
+            ) AS version_no,
+            version_no = count(*) OVER (PARTITION BY rsvp_id) AS is_newest
+        FROM (
+            SELECT rsvp_id, m_time, response, guests, member_id, group_id, 'log' AS origin,
+                logged_at, log_partition, log_offset
+            FROM log
+            UNION ALL BY NAME
+            SELECT rsvp_id, m_time, response, guests, member_info.member_id AS member_id,
+                group_info.group_id AS group_id, 'archive' AS origin, archive_id
+            FROM rsvp_archive)
+        WHERE rsvp_id IS NOT NULL AND m_time IS NOT NULL)"""
+
 LAST_COMMITS = """
     last_commits AS (
         SELECT consumer, log_partition, next_offset FROM offset_commits WHERE failure IS NULL

@@ -1,6 +1,6 @@
 """What the ingestion plans return, in DuckDB SQL."""
 
-from turnout.plans.common_sql import LAST_COMMITS, LOG
+from turnout.plans.common_sql import LAST_COMMITS, LOG, VERSIONS
 
 PUBLISHED_FRAMES = "SELECT frame_id, payload, strlen(payload) AS n_bytes FROM feed_frames"
 
@@ -31,21 +31,9 @@ QUARANTINED_RECORDS = f"""
     FROM log WHERE NOT located"""
 
 CURRENT_REPLIES = f"""
-    WITH {LOG},
-    versions AS (
-        SELECT rsvp_id, m_time, response, guests, member_id, group_id, 'log' AS origin,
-            logged_at, log_partition, log_offset
-        FROM log
-        UNION ALL BY NAME
-        SELECT rsvp_id, m_time, response, guests, member_info.member_id AS member_id,
-            group_info.group_id AS group_id, 'archive' AS origin, archive_id
-        FROM rsvp_archive)
+    WITH {VERSIONS}
     SELECT rsvp_id, m_time, response, guests, member_id, group_id, origin
-    FROM versions WHERE rsvp_id IS NOT NULL AND m_time IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY rsvp_id
-        ORDER BY m_time DESC, origin = 'log' DESC, logged_at DESC, log_partition DESC,
-            log_offset DESC, archive_id DESC) = 1"""
+    FROM versions WHERE is_newest"""
 
 OFFSET_RANGES = """
     SELECT floor(epoch_us(logged_at) / 5e6)::BIGINT * 5000 AS batch_ms, log_partition,

@@ -18,18 +18,16 @@ _RETRAIN_AFTER_SECONDS = (20, 40)
 
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every complete message of the log with the current model; return the JSON output."""
-    run = Run(spark, data_dir, "score")
-    job = ScoringJob(
-        spark, model=run.table("saved_models"), scores=run.folder("scores"), **run.whole_log()
-    )
-    job.run()
-    return read_scores(spark, job.scores).select(
-        *POSITION, "group_city", *FEATURES, "response", "margin", "probability", "prediction"
-    )
+    return _written_scores(spark, data_dir, as_declared=False)
+
+
+def score_stream_as_declared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The few scores that are left if messages are read with the types first declared for them."""
+    return _written_scores(spark, data_dir, as_declared=True)
 
 
 def evaluate_stream_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the stream's written scores by the responses they carry, under both label rules."""
+    """Check the stream's written scores against their own responses, under both label rules."""
     return compare_by_label_rule(score_stream(spark, data_dir))
 
 
@@ -141,3 +139,18 @@ def continuous_retrain_and_score(spark: SparkSession, data_dir: str) -> DataFram
             replay.deliver_next()
     scores = service.scorer().table.read()
     return scores.select(*POSITION, "model_id", *FEATURES, "response", "probability", "prediction")
+
+
+def _written_scores(spark: SparkSession, data_dir: str, as_declared: bool) -> DataFrame:
+    run = Run(spark, data_dir, "score")
+    job = ScoringJob(
+        spark,
+        model=run.table("saved_models"),
+        scores=run.folder("scores"),
+        as_declared=as_declared,
+        **run.whole_log(),
+    )
+    job.run()
+    return read_scores(spark, job.scores).select(
+        *POSITION, "group_city", *FEATURES, "response", "margin", "probability", "prediction"
+    )

@@ -1,6 +1,6 @@
 """What the live scoring plans return, in DuckDB SQL."""
 
-from turnout.plans.common_sql import CURRENT_MODEL, LOG, SCORE_COLUMNS, rank_sum_auc
+from turnout.plans.common_sql import CURRENT_MODEL, LOG, SCORE_COLUMNS, field_value, rank_sum_auc
 
 _SCORED = f"""{LOG},
     scored AS (SELECT *, {SCORE_COLUMNS} FROM log, {CURRENT_MODEL} WHERE complete AND located)"""
@@ -16,6 +16,9 @@ STREAM_SCORES = f"""
         probability, prediction
     FROM scored"""
 
+SCORES_OF_INTEGER_RESPONSES = f"""
+    {STREAM_SCORES} WHERE {field_value("response", "integer")} IS NOT NULL"""
+
 SCORES_BY_LABEL_RULE = f"""
     WITH {_SCORED},
     rules(label_rule) AS (VALUES ('batch'), ('online')),

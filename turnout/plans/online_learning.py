@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from turnout.jobs.exports import ExportPointsJob
 from turnout.plans.runs import Run
+from turnout.schemas import POSITION
 from turnout.streaming.online import OnlineLearningJob
 from turnout.streaming.preview import PreviewJob
 
@@ -58,6 +59,13 @@ def online_scaled_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _last_steps(job).select("batch_ms", "n_points", "n_steps", "w_lat", "w_lon")
 
 
+def online_record_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn on scaled coordinates, and return the written label and prediction of every record."""
+    job = _learner(spark, Run(spark, data_dir, "online-records"), scaled=True, positions=True)
+    job.run()
+    return job.read_predictions().select(*POSITION, "batch_ms", "label", "prediction")
+
+
 def online_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the current model go on learning, and compare its loss per batch with its frozen self."""
     run = Run(spark, data_dir, "online-warm-start")

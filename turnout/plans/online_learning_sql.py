@@ -13,7 +13,7 @@ def _descent(lat: str, lon: str, start: str, step_size: float, tolerance: float)
     return f"""{POINTS},
         numbered AS MATERIALIZED (
             SELECT dense_rank() OVER (ORDER BY batch_ms) AS batch_no, batch_ms, label,
-                {lat} AS x_lat, {lon} AS x_lon
+                log_partition, log_offset, {lat} AS x_lat, {lon} AS x_lon
             FROM points),
         steps(batch_no, step, w_lat, w_lon, intercept, is_last) AS (
             SELECT 0::BIGINT, 0, *, true FROM ({start})
@@ -31,12 +31,19 @@ def _descent(lat: str, lon: str, start: str, step_size: float, tolerance: float)
 
 _FROM_ZERO = "SELECT 0::DOUBLE AS a, 0::DOUBLE AS b, 0::DOUBLE AS c"
 _FROM_CURRENT_MODEL = f"SELECT coef_lat, coef_lon, intercept FROM {CURRENT_MODEL}"
+_SCALED_DESCENT = _descent("group_lat / 90", "group_lon / 180", _FROM_ZERO, 0.1, 0.001)
 
 SCALED_WEIGHTS = f"""
-    WITH RECURSIVE {_descent("group_lat / 90", "group_lon / 180", _FROM_ZERO, 0.1, 0.001)}
+    WITH RECURSIVE {_SCALED_DESCENT}
     SELECT batch_ms, count(*) AS n_points, step AS n_steps, w_lat, w_lon
     FROM steps JOIN numbered USING (batch_no) WHERE is_last GROUP BY ALL"""
 
+SCALED_PREDICTIONS = f"""
+    WITH RECURSIVE {_SCALED_DESCENT}
+    SELECT log_partition, log_offset, batch_ms, label,
+        (w_lat * x_lat + w_lon * x_lon > 0)::DOUBLE AS prediction
+    FROM steps JOIN numbered USING (batch_no) WHERE is_last"""
+
 WARM_STARTED_WEIGHTS = f"""
     WITH RECURSIVE {_descent("group_lat", "group_lon", _FROM_CURRENT_MODEL, 0.0001, 0)}
     SELECT batch_ms, count(*) AS n_points, own.w_lat, own.w_lon,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.jobs.exports import ExportExamplesJob, SplitJob
-from turnout.operators import profiling
+from turnout.operators import profiling, versions
 from turnout.operators.examples import archive_examples, archive_replies, message_examples
 from turnout.operators.messages import record_text
 from turnout.plans.runs import Run
@@ -34,6 +34,13 @@ def label_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.compare_label_rules(read_table(spark, data_dir, "rsvp_archive"))
 
 
+def changed_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How replies changed between their first and their last version, in archive and log."""
+    archived = versions.archived_versions(read_table(spark, data_dir, "rsvp_archive"))
+    logged = versions.logged_versions(records_to_parse(spark, data_dir))
+    return versions.count_changed_replies(archived.unionByName(logged))
+
+
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of both coordinates for each label, and how many are impossible."""
     archive = read_table(spark, data_dir, "rsvp_archive")

@@ -1,6 +1,6 @@
 """What the preparation plans return, in DuckDB SQL."""
 
-from turnout.plans.common_sql import EXAMPLES, LOG
+from turnout.plans.common_sql import EXAMPLES, LOG, VERSIONS
 
 LABELLED_EXAMPLES = f"""
     WITH {EXAMPLES} SELECT archive_id, group_city, group_lat, group_lon, label FROM labelled"""
@@ -18,6 +18,15 @@ LABELS_BY_RESPONSE = """
         coalesce(response IN ('yes', 'no'), false) AS agree
     FROM rsvp_archive GROUP BY response"""
 
+RESPONSE_CHANGES = f"""
+    WITH {VERSIONS}
+    SELECT oldest.response AS first_response, newest.response AS last_response,
+        count(*) AS n_replies,
+        coalesce((oldest.response = 'no') != (newest.response = 'no'), false) AS label_changed
+    FROM versions AS oldest JOIN versions AS newest USING (rsvp_id)
+    WHERE oldest.version_no = 1 AND newest.is_newest AND oldest.m_time < newest.m_time
+    GROUP BY ALL"""
+
 FEATURE_SUMMARY = f"""
     WITH {EXAMPLES}
     SELECT label::INTEGER AS label, feature, count(*) AS n_examples, avg(x) AS mean_value,

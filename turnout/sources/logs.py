@@ -85,17 +85,15 @@ class KafkaLog:
         consumer group, so none takes records from another.
         """
         offsets = "latest" if start_at == "newest" else "earliest"
-        reader = self.spark.readStream.option("startingOffsets", offsets)
-        if batch_limit is not None:
-            reader = reader.option("maxOffsetsPerTrigger", batch_limit)
-        return self._records(reader)
+        limit = {} if batch_limit is None else {"maxOffsetsPerTrigger": batch_limit}
+        return self._records(self.spark.readStream, startingOffsets=offsets, **limit)
 
     def for_parsing(self, records: DataFrame) -> DataFrame:
         """The reader has already cut few or uneven partitions into a task for each core."""
         return records
 
-    def _records(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        options = {
+    def _records(self, reader: DataFrameReader | DataStreamReader, **options) -> DataFrame:
+        options |= {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.topic,
             "minPartitions": self.spark.sparkContext.defaultParallelism,

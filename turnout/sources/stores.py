@@ -55,7 +55,7 @@ class MongoStore:
 
     def read(self) -> DataFrame:
         """Read what ``append`` wrote, or a collection whose documents are the messages."""
-        stored = self.spark.read.format("mongodb").option("connection.uri", self.uri).load()
+        stored = self.spark.read.load(**self._connection)
         if not stored.columns:
             return literal_table(self.spark, [], schemas.DOCUMENTS)
         if {"doc_id", "body"} <= set(stored.columns):
@@ -69,8 +69,12 @@ class MongoStore:
 
     def append(self, documents: DataFrame, commit: str) -> None:
         """Save documents under their ids, so that a replayed batch adds no copies."""
-        writer = documents.withColumn("_id", F.col("doc_id")).write.format("mongodb")
-        writer.option("connection.uri", self.uri).save(mode="append", operationType="replace")
+        keyed = documents.withColumn("_id", F.col("doc_id"))
+        keyed.write.save(mode="append", operationType="replace", **self._connection)
+
+    @property
+    def _connection(self) -> dict[str, str]:
+        return {"format": "mongodb", "connection.uri": self.uri}
 
 
 def open_store(spark: SparkSession, location: str) -> FileStore | MongoStore:

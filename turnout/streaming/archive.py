@@ -1,5 +1,6 @@
 """From the message log to the document store."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -21,6 +22,8 @@ from turnout.streaming.bad_records import CheckingJob
 from turnout.streaming.base import for_each_commit
 from turnout.streaming.progress import OffsetLog
 
+logger = logging.getLogger(__name__)
+
 VERSION_KEY = ("rsvp_id", "m_time", "response")
 ARCHIVED_VERSIONS = f"{schemas.ARCHIVED_DOCUMENTS}, m_time bigint, response string"
 
@@ -96,6 +99,8 @@ class DedupJob(CheckingJob):
 
         def save(batch: DataFrame, commit: str) -> None:
             with cached(batch):
+                # Reading a batch is what updates the state, even in a replay with nothing to write.
+                logger.info("%s has %d new versions and bad records", commit, batch.count())
                 store.append(as_documents(self.usable(batch, commit), "m_time", "response"), commit)
 
         return for_each_commit(firsts, save)

@@ -101,9 +101,12 @@ class ContinuousService(LogService):
         if Versions(self.spark, self.models).current() is None:
             save_model(self.spark, load_model(self.spark, self.model), self.models)
         Location(self.spark, self.archiver().archive).make_folder()
-        jobs = [self.archiver(), self.scorer()]
-        with running([replace(job, interval_seconds=self.interval_seconds) for job in jobs]) as live:
-            yield live
+        jobs = [
+            replace(job, interval_seconds=self.interval_seconds)
+            for job in (self.archiver(), self.scorer())
+        ]
+        with running(jobs) as queries:
+            yield queries
 
     def retrain(self) -> None:
         """If the archive has grown, fit a model and put it into service."""

@@ -2,12 +2,10 @@
 
 import logging
 from dataclasses import dataclass
-from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from turnout.model import ResponseModel
 from turnout.operators.scoring import disagreements, score, scoring_inputs
@@ -58,12 +56,8 @@ class _ScoringBase(LogJob):
     as_declared: bool = setting("parse with the types first declared, mistaken ones too", False)
     strict: bool = setting("fail on a complete message that has no coordinates", False)
 
-    @property
-    def message_schema(self) -> StructType:
-        return DECLARED_MESSAGE if self.as_declared else MESSAGE
-
     def features(self) -> DataFrame:
-        inputs = scoring_inputs(self.records(), self.message_schema)
+        inputs = scoring_inputs(self.records(), self.as_declared)
         keep = F.col("scorable")
         if self.strict:
             problem = F.format_string("no coordinates at offset %2$d of partition %1$d", *POSITION)
@@ -83,7 +77,8 @@ class ScoringJob(_ScoringBase):
         logger.info("scoring with %s", model)
         features = self.features()
         scores = as_scores(features, model)
-        for schema in (self.message_schema, features.schema, scores.schema):
+        parsed = DECLARED_MESSAGE if self.as_declared else MESSAGE
+        for schema in (parsed, features.schema, scores.schema):
             print(schema.treeString())
         if self.scores is None:
             return scores.writeStream.format("console").option("truncate", False)
