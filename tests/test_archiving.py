@@ -1,7 +1,6 @@
 """Publishing, archiving and validating: no stop, crash or replay loses or repeats a record."""
 
 import logging
-import time
 from dataclasses import replace
 from pathlib import Path
 
@@ -80,7 +79,7 @@ def test_a_crash_at_any_write_of_the_archive_job(archiver, place, caplog):
 def test_the_archive_job_runs_until_it_is_stopped(archiver, caplog):
     caplog.set_level(logging.INFO, "turnout")
     deliver(archiver.log, EARLY)
-    query = replace(archiver, drain=False).start()
+    query = replace(archiver, drain=False, poll_seconds=0.1).start()
     try:
         query.processAllAvailable()
         deliver(archiver.log, LATE)
@@ -98,9 +97,6 @@ def test_the_listener_logs_each_batch_and_the_end(spark, archiver, caplog):
     deliver(archiver.log, EARLY)
     with logged_progress(spark):
         archiver.run()
-        deadline = time.monotonic() + 30
-        while "ended" not in caplog.text and time.monotonic() < deadline:
-            time.sleep(0.05)
     assert "finished batch 0: 3 records" in caplog.text
     assert "ended normally" in caplog.text
 

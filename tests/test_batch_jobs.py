@@ -9,7 +9,16 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 from tests.checks import assert_same_rows, failing_once
-from tests.made_up import SMALLEST, archive_row, at, deliver, log_rows, reply, typical_replies
+from tests.made_up import (
+    LARGEST,
+    SMALLEST,
+    archive_row,
+    at,
+    deliver,
+    log_rows,
+    reply,
+    typical_replies,
+)
 from turnout.jobs.exports import (
     DocumentsToTableJob,
     ExportModelsJob,
@@ -20,7 +29,9 @@ from turnout.jobs.exports import (
 from turnout.jobs.repair import BackfillJob, CompactJob, RepublishJob
 from turnout.jobs.training import FitArchiveJob, PromoteJob, TrainJob
 from turnout.model import ResponseModel
+from turnout.operators.reconcile import with_unused_ids
 from turnout.schemas import FEATURES, MESSAGE
+from turnout.session import literal_table
 from turnout.sources.logs import FileLog
 from turnout.sources.models import load_model, load_newest_models, save_model
 from turnout.sources.stores import FileStore
@@ -71,6 +82,15 @@ def test_backfilling_uses_unused_ids_and_happens_once(spark, folder, additions,
     assert dict(documents)[stored_id] == stored
 
 
+def test_ids_that_are_taken_are_drawn_again(spark):
+    new = spark.range(3).selectExpr("id AS doc_id", "0L AS log_partition", "id AS log_offset")
+    extremes = literal_table(spark, [(SMALLEST,), (LARGEST,), (LARGEST,)], "doc_id bigint")
+    first_draw = with_unused_ids(new, extremes)
+    stored = extremes.union(first_draw.where("log_offset > 0").select("doc_id"))
+    ids = {row.doc_id for row in with_unused_ids(new, stored).collect()}
+    assert len(ids - {row.doc_id for row in stored.collect()}) == 3
+
+
 def test_a_stopped_compaction_leaves_the_earlier_store_in_use(spark, folder):
     job = CompactJob(spark, documents=folder("store"), compacted=folder("compacted"))
     deliver(job.documents, [(2, "a"), (1, "a")], "rsvp_documents")

@@ -95,7 +95,7 @@ def test_strict_scoring_fails_only_on_a_complete_message_without_coordinates(spa
 
 
 def test_a_running_job_takes_up_a_new_model(spark, folder, model, settings):
-    live = settings | {"drain": False, "interval_seconds": 0.1}
+    live = settings | {"drain": False, "poll_seconds": 0.1}
     job = RefreshingScoringJob(spark, model=model, scores=folder("scores"), **live)
     deliver(job.log, log_rows([reply()]))
     query = job.start()

@@ -8,7 +8,7 @@ a second run finds nothing to do. To repair in place, name the original as ``add
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout import schemas
@@ -67,18 +67,7 @@ class BackfillJob(Job):
 
         records = open_log(self.spark, self.log).read()
         unsaved = reconcile.unsaved_documents(records, documents, positions)
-        additions.append(unsaved.withColumn("doc_id", _unused_ids(documents)), _new_commit())
-
-
-def _unused_ids(documents: DataFrame) -> Column:
-    """Distinct ids outside the range in use. Each task numbers its rows on its own.
-
-    They are negative where there is room, since the archive job will go on using positive ones.
-    """
-    lowest, highest = documents.agg(F.min("doc_id"), F.max("doc_id")).fillna(0).first()
-    if lowest > -(2**62):
-        return min(lowest, 0) - 1 - F.monotonically_increasing_id()
-    return highest + 1 + F.monotonically_increasing_id()
+        additions.append(reconcile.with_unused_ids(unsaved, documents), _new_commit())
 
 
 @dataclass

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -117,21 +117,22 @@ class DistributedBatch:
     def __init__(self, counts: DataFrame):
         self._counts = counts
 
-    @staticmethod
-    def _margin(weights: Weights) -> Column:
-        lat, lon = map(F.col, FEATURES)
-        return weights.intercept + weights.w_lat * lat + weights.w_lon * lon
+    def _with_margin(self, weights: Weights) -> DataFrame:
+        # Plain literals are compiled into the generated code, which would be new at every step.
+        row = F.struct(*(F.lit(value).alias(name) for name, value in weights._asdict().items()))
+        margin = F.expr("intercept + w_lat * group_lat + w_lon * group_lon")
+        return self._counts.select("*", F.inline(F.array(row))).withColumn("margin", margin)
 
     def gradient(self, weights: Weights) -> tuple[float, float]:
         n_here = F.col("n_pos") + F.col("n_neg")
-        error = n_here * sigmoid(self._margin(weights)) - F.col("n_pos")
+        error = n_here * sigmoid(F.col("margin")) - F.col("n_pos")
         means = (F.sum(error * F.col(name)) / F.sum(n_here) for name in FEATURES)
-        return tuple(self._counts.agg(*means).first())
+        return tuple(self._with_margin(weights).agg(*means).first())
 
     def assess(self, weights: Weights) -> Assessment:
-        margin, n_pos, n_neg = self._margin(weights), F.col("n_pos"), F.col("n_neg")
+        margin, n_pos, n_neg = F.col("margin"), F.col("n_pos"), F.col("n_neg")
         predicted = (margin > 0).cast("int")
-        figures = self._counts.agg(
+        figures = self._with_margin(weights).agg(
             F.sum(n_pos + n_neg),
             F.sum(n_pos),
             F.sum(predicted * n_pos),

@@ -12,6 +12,7 @@ from turnout.operators.joins import lookup_side
 from turnout.operators.messages import as_documents, parse_records
 from turnout.operators.offsets import with_next_offset
 from turnout.schemas import POSITION
+from turnout.session import materialize
 
 
 def lost_frames(frames: DataFrame, records: DataFrame) -> DataFrame:
@@ -52,6 +53,28 @@ def unsaved_documents(records: DataFrame, documents: DataFrame, positions: DataF
     return as_documents(well_formed.select("*", "message.rsvp_id"))
 
 
+def with_unused_ids(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give new documents distinct ids that no stored one has, wherever in the range those lie.
+
+    Ids are hashes of the log position. The rare ones that turn out to be taken are hashed again.
+    """
+    next_id = F.xxhash64("doc_id", *POSITION)
+    new = materialize(new.withColumn("doc_id", next_id))
+    while True:
+        taken = (
+            new.select("doc_id", F.lit(True).alias("is_new"))
+            .unionByName(stored.select("doc_id", F.lit(False).alias("is_new")))
+            .groupBy("doc_id")
+            .agg((F.bool_or("is_new") & (F.count("*") > 1)).alias("is_taken"))
+            .where("is_taken")
+        )
+        if taken.isEmpty():
+            return new
+        doc_id = F.when(F.col("is_taken"), next_id).otherwise(F.col("doc_id"))
+        redrawn = new.join(taken, "doc_id", "left").withColumn("doc_id", doc_id)
+        new = materialize(redrawn.drop("is_taken"))
+
+
 def distinct_documents(documents: DataFrame) -> DataFrame:
     """One document per distinct body, under its smallest id, with its number of copies."""
     return (

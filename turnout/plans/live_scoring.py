@@ -125,7 +125,7 @@ def continuous_retrain_and_score(spark: SparkSession, data_dir: str) -> DataFram
         model=run.table("saved_models"),
         documents=run.table("rsvp_documents"),
         output=run.folder("output"),
-        interval_seconds=0.1,
+        poll_seconds=0.1,
         **run.whole_log(log=replay.path, drain=False),
     )
     replay.deliver_next()

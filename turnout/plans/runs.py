@@ -7,8 +7,8 @@ from turnout.session import new_work_folder
 from turnout.sources.dataset import records_to_parse, table_path
 from turnout.sources.logs import FileLog
 
-# Jobs with several outputs cache each batch, so a batch is sized to the cluster.
-_BATCH_BYTES_PER_CORE = 128 * 2**20
+# Jobs with several outputs cache each batch, at about ten times the size of its files.
+_BATCH_BYTES_PER_CORE = 64 * 2**20
 
 
 class Run:

@@ -20,7 +20,8 @@ class StreamJob(Job):
     """A job made of one streaming query."""
 
     progress: str = setting("folder that records how far this job has come; not inside an output")
-    interval_seconds: float = setting("time between batches", 5.0)
+    interval_seconds: float = setting("length of a batch", 5.0)
+    poll_seconds: float | None = setting("time between looks for input, if not the interval", None)
     drain: bool = setting("process what has arrived so far, then stop", False)
 
     def writer(self) -> DataStreamWriter:
@@ -33,7 +34,8 @@ class StreamJob(Job):
         writer = self.writer().option("checkpointLocation", self.progress)
         if self.drain:
             return writer.trigger(availableNow=True).start()
-        return writer.trigger(processingTime=f"{self.interval_ms} milliseconds").start()
+        seconds = self.interval_seconds if self.poll_seconds is None else self.poll_seconds
+        return writer.trigger(processingTime=f"{seconds:.3f} seconds").start()
 
     def wait(self, query: StreamingQuery) -> None:
         """Wait until the query has drained, is stopped or fails. A failure is logged and raised."""

@@ -70,7 +70,6 @@ class ContinuousService(LogService):
     model: str = setting("the model to score with until the first fit ends")
     documents: str | None = setting("an older document store to train on as well", None)
     retrain_seconds: float = setting("pause between fits", 60.0)
-    interval_seconds: float = setting("time between batches", 3.0)
     seed: int = setting("chooses the random split", 0)
 
     @property
@@ -101,11 +100,7 @@ class ContinuousService(LogService):
         if Versions(self.spark, self.models).current() is None:
             save_model(self.spark, load_model(self.spark, self.model), self.models)
         Location(self.spark, self.archiver().archive).make_folder()
-        jobs = [
-            replace(job, interval_seconds=self.interval_seconds)
-            for job in (self.archiver(), self.scorer())
-        ]
-        with running(jobs) as queries:
+        with running([self.archiver(), self.scorer()]) as queries:
             yield queries
 
     def retrain(self) -> None:

@@ -192,7 +192,9 @@ class _DurableTraining:
         margin = start.intercept + F.expr("w_lat * group_lat") + F.expr("w_lon * group_lon")
         text = format_prediction(F.col("label"), (margin > 0).cast("double"))
         line = lines.as_line(text, self._job.positions)
-        return points.join(F.broadcast(weights), "batch_ms").select(line, "batch_ms")
+        predicted = points.join(F.broadcast(weights), "batch_ms").select(line, "batch_ms")
+        # Or else every task would write a file for every batch. A large batch is still split.
+        return predicted.hint("rebalance", "batch_ms")
 
     def _save(self) -> None:
         with self._states.publishing(self._state_no + 1) as hidden:

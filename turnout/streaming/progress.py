@@ -5,9 +5,11 @@ each batch covered are kept in a table beside it.
 """
 
 import logging
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from uuid import UUID
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from turnout.streaming.base import LogJob, StreamJob, for_each_commit
 logger = logging.getLogger(__name__)
 
 _RANGES_PER_LOG_LINE = 20
+_LAST_EVENTS_TIMEOUT_SECONDS = 10
 
 
 class OffsetLog:
@@ -62,7 +65,11 @@ class OffsetLogJob(LogJob):
 class ProgressListener(StreamingQueryListener):
     """Logs the start, the finished batches and the end of every query of a session."""
 
+    def __init__(self) -> None:
+        self._has_ended: dict[UUID, threading.Event] = {}
+
     def onQueryStarted(self, event) -> None:
+        self._has_ended[event.runId] = threading.Event()
         logger.info("query %s started", event.id)
 
     def onQueryProgress(self, event) -> None:
@@ -78,6 +85,13 @@ class ProgressListener(StreamingQueryListener):
 
     def onQueryTerminated(self, event) -> None:
         logger.info("query %s ended %s", event.id, "in error" if event.exception else "normally")
+        if event.runId in self._has_ended:
+            self._has_ended[event.runId].set()
+
+    def wait_for_last_events(self) -> None:
+        """Events arrive in the background, and would be cut off if Python ended first."""
+        for has_ended in list(self._has_ended.values()):
+            has_ended.wait(_LAST_EVENTS_TIMEOUT_SECONDS)
 
 
 @contextmanager
@@ -88,4 +102,5 @@ def logged_progress(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
+        listener.wait_for_last_events()
         spark.streams.removeListener(listener)

@@ -52,7 +52,7 @@ def read_scores(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass
 class _ScoringBase(LogJob):
-    interval_seconds: float = setting("time between batches", 3.0)
+    interval_seconds: float = setting("length of a batch", 3.0)
     as_declared: bool = setting("parse with the types first declared, mistaken ones too", False)
     strict: bool = setting("fail on a complete message that has no coordinates", False)
 
@@ -109,7 +109,7 @@ class ShadowScoringJob(LogJob):
 
     models: str = setting("a model folder or a Parquet registry of models")
     disagreements: str = output("folder for the records with differing predictions")
-    interval_seconds: float = setting("time between batches", 3.0)
+    interval_seconds: float = setting("length of a batch", 3.0)
 
     def writer(self) -> DataStreamWriter:
         models = load_newest_models(self.spark, self.models, 2)

@@ -55,6 +55,7 @@ class Service(Job):
 class LogService(LogSettings, Service):
     """A service whose jobs all consume the same log."""
 
+    poll_seconds: float | None = setting("time between looks for input, if not each job's", None)
     drain: bool = setting("process what has arrived so far, then stop", False)
 
     def consumer_settings(self, name: str) -> dict:
@@ -62,6 +63,7 @@ class LogService(LogSettings, Service):
             "log": self.log,
             "start_at": self.start_at,
             "batch_limit": self.batch_limit,
+            "poll_seconds": self.poll_seconds,
             "drain": self.drain,
             "progress": f"{self.progress}/{name}",
         }

@@ -55,7 +55,7 @@ class CurrentRepliesJob(LogJob):
 class _ScoreTotalsJob(LogJob):
     model: str = setting("a model folder, a Spark ML pipeline folder or a Parquet registry")
     table: str = output("folder of the table")
-    interval_seconds: float = setting("time between batches", 3.0)
+    interval_seconds: float = setting("length of a batch", 3.0)
 
     def _scored(self) -> DataFrame:
         return score(scoring_inputs(self.records()), load_model(self.spark, self.model))
