@@ -112,7 +112,7 @@ def test_the_typed_table_has_the_whole_layout_and_a_folder_per_day(spark, folder
     table = job.run()
     assert table.count() == 3
     assert table.drop("doc_id", "reply_day").schema == MESSAGE
-    days = {path.name.partition("=")[2] for path in Path(job.table).glob("v000002/reply_day=*")}
+    days = {path.name.partition("=")[2] for path in Path(job.table).glob("v000000002/reply_day=*")}
     assert days == {"2024-03-04", "1970-01-01", "__HIVE_DEFAULT_PARTITION__"}
 
 
@@ -155,13 +155,13 @@ def test_spark_ml_scores_and_judges_the_trained_model_alike(spark, folder, caplo
     job = TrainJob(spark, documents=store, model=folder("model"))
     result = job.run()
 
-    pipeline = PipelineModel.load(f"{job.model}/v000001")
+    pipeline = PipelineModel.load(f"{job.model}/v000000001")
     transformed = pipeline.transform(result.select("doc_id", *FEATURES, "label", "is_train"))
     by_spark_ml = [(r.doc_id, r.probability[1], r.prediction) for r in transformed.collect()]
     assert_same_rows(result.select("doc_id", "probability", "prediction"), by_spark_ml)
     area = BinaryClassificationEvaluator(numBins=0).evaluate(transformed.where("NOT is_train"))
     assert result.first().auc == pytest.approx(area, abs=1e-12)
-    from_pipeline = load_model(spark, f"{job.model}/v000001")
+    from_pipeline = load_model(spark, f"{job.model}/v000000001")
     assert load_model(spark, job.model) == replace(from_pipeline, model_id=1)
 
     assert "tags: array" in caplog.text

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests import checks
 from tests.checks import as_points, assert_best_model, assert_same_rows, pairwise_auc, plan_of
 from tests.made_up import DAY_MS, START, START_MS
-from turnout.operators import ranking
+from turnout.operators import ranking, sketches
 from turnout.operators.examples import location_counts
 from turnout.operators.group_fitting import fit_groups
 from turnout.operators.joins import lookup_side, pair_with_each
@@ -88,6 +88,21 @@ def test_the_cluster_fits_constant_coordinates_and_skips_single_labels(spark):
     assert_best_model(as_points(on_a_meridian), (row.coef_lat, row.coef_lon, row.intercept))
 
 
+def test_estimates_hold_when_the_sketches_of_many_tasks_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_N_FIRST_MERGES", 3)
+    n_rows, percents, value = 1_000_000, [1, 50, 99], F.col("id")
+    [row] = sketches.estimate_by(
+        spark.range(n_rows, numPartitions=12).withColumn("key", F.lit("hot")),
+        ["key"],
+        distinct=sketches.distinct_count(value % 300_000),
+        integers=sketches.integer_percentiles(value, percents),
+        doubles=sketches.percentiles(value.cast("double"), percents),
+    ).collect()
+    assert (row.n_rows, row.distinct) == (n_rows, pytest.approx(300_000, rel=0.03))
+    for found in (row.integers, row.doubles):
+        assert found == pytest.approx([10_000, 500_000, 990_000], abs=0.0005 * n_rows)
+
+
 def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark):
     keys, lookup = spark.range(1000), spark.range(10)
     assert "BroadcastHashJoin" in plan_of(keys.join(lookup_side(lookup), "id"))

@@ -61,6 +61,41 @@ def test_changes_are_folded_into_a_new_base_and_a_replay_changes_nothing(spark,
     assert len(list(Path(folder("table")).glob("v*"))) == 2
 
 
+def test_changes_do_not_pile_up_beside_a_large_base(spark, folder):
+    limits = {"min_commits_per_version": 1, "max_commits_per_version": 4}
+    table = MergeTable(spark, folder("table"), COUNTS, add_up, **limits)
+    table.merge(spark.range(5000).selectExpr("string(id) AS key", "id AS n"), "large")
+    n_versions = []
+    for batch_no in range(3):
+        table.merge(counts(spark, small=1), f"batch-{batch_no}")
+        n_versions.append(len(list(Path(folder("table")).glob("v*"))))
+    assert n_versions == [1, 1, 2]
+    assert table.read().where("key = 'small'").collect() == [("small", 3)]
+
+
+@pytest.mark.parametrize(
+    ("other", "overlaps"),
+    [
+        ("/data/out/", True),
+        ("file:/data/out/progress", True),
+        ("/data/out-progress", False),
+        ("kafka://a.example:9092,b.example:9092/data", False),
+        ("mongodb+srv://db.example/data.out?w=majority", False),
+    ],
+)
+def test_which_locations_overlap(spark, other, overlaps):
+    assert files.Location(spark, other).overlaps(files.Location(spark, "/data/out")) == overlaps
+
+
+def test_versions_are_found_by_number_among_other_names(spark, folder):
+    versions = files.Versions(spark, folder("versions"))
+    assert versions.current() is None
+    for number in (10, 1_000_000, 9, 999_999):
+        versions[number].make_folder()
+    (versions.folder / "various").make_folder()
+    assert versions.newest_numbers(3) == [1_000_000, 999_999, 10]
+
+
 def test_two_writers_cannot_publish_under_one_name(spark, folder):
     versions = files.Versions(spark, folder("versions"))
     with pytest.raises(FileExistsError), versions.publishing() as slower:
@@ -134,7 +169,6 @@ def test_default_settings_give_way_to_the_user_and_do_not_last(spark):
 
 
 # The connectors are not installed for the tests, so these stop at Spark's readers and writers.
-# The addresses and the password are made up.
 
 
 def test_a_topic_is_read_as_log_records(spark):
@@ -168,6 +202,7 @@ def test_only_the_values_are_sent_to_a_topic(spark, folder):
 
 def test_a_collection_of_plain_messages_is_read_as_documents(spark):
     collection = literal_table(spark, [("65e5", "yes")], "_id string, response string")
+    # The user and password are made up for the test.
     store = open_store(spark, "mongodb://reader:secret@db.example/events.replies")
     with mock.patch.object(DataFrameReader, "load", return_value=collection) as load:
         documents = store.read()

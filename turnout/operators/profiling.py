@@ -4,16 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.labels import batch_label, online_label
+from turnout.operators import sketches
 from turnout.operators.examples import has_finite_location
 from turnout.operators.messages import parse_records
 from turnout.schemas import DEGREE_LIMITS
 from turnout.session import materialize
 
 _CELL_DEGREES = 10
-
-# Sketch sizes. Distinct counts get a standard error of 0.6%, quantiles a rank error of 0.02%.
-_HLL_LOG_REGISTERS = 15
-_KLL_SIZE = 16_384
+_DELAY_PERCENTILES = (50, 95, 99)
 
 
 def compare_label_rules(replies: DataFrame) -> DataFrame:
@@ -86,35 +84,23 @@ def _cell(feature: str) -> Column:
 
 def distinct_counts_by_country(replies: DataFrame) -> DataFrame:
     """Estimate the distinct replies, members and locations. Only sketches are shuffled."""
-
-    def estimate(value: Column | str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(value, _HLL_LOG_REGISTERS))
-
     location = F.when(has_finite_location(), F.xxhash64("group_lat", "group_lon"))
-    return replies.groupBy("group_country").agg(
-        F.count("*").alias("n_rows"),
-        estimate("rsvp_id").alias("n_rsvps"),
-        estimate("member_id").alias("n_members"),
-        estimate(location).alias("n_locations"),
+    return sketches.estimate_by(
+        replies,
+        ["group_country"],
+        n_rsvps=sketches.distinct_count(F.col("rsvp_id")),
+        n_members=sketches.distinct_count(F.col("member_id")),
+        n_locations=sketches.distinct_count(location),
     )
 
 
 def arrival_delays(records: DataFrame) -> DataFrame:
-    """Estimate per partition how long replies take to reach the log.
-
-    The sketch holds 64-bit integers. ``percentile_approx`` would round the huge delays that come
-    from times in the wrong unit to values that never occurred.
-    """
-    percentiles = (50, 95, 99)
+    """Estimate per partition how long replies take to reach the log."""
+    timed = parse_records(records, ["m_time"]).where(F.col("message.m_time") >= 0)
     delay = F.unix_millis("logged_at") - F.col("message.m_time")
-    quantiles = F.kll_sketch_get_quantile_bigint(
-        F.kll_sketch_agg_bigint(delay, _KLL_SIZE), F.lit([p / 100 for p in percentiles])
-    )
-    return (
-        parse_records(records, ["m_time"])
-        .where(F.col("message.m_time") >= 0)
-        .groupBy("log_partition")
-        .agg(F.count("*").alias("n_records"), quantiles.alias("quantiles"))
-        .withColumns({f"p{p}_ms": F.col("quantiles")[i] for i, p in enumerate(percentiles)})
-        .drop("quantiles")
+    delays = sketches.integer_percentiles(delay, _DELAY_PERCENTILES)
+    return sketches.estimate_by(timed, ["log_partition"], delays=delays).select(
+        "log_partition",
+        F.col("n_rows").alias("n_records"),
+        *(F.col("delays")[i].alias(f"p{p}_ms") for i, p in enumerate(_DELAY_PERCENTILES)),
     )

@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 from turnout.functions.labels import LABEL_RULES
 from turnout.functions.numeric import total_log_loss
 from turnout.functions.times import utc_day
-from turnout.operators import ranking
+from turnout.operators import ranking, sketches
 from turnout.operators.examples import location_counts
 from turnout.operators.scoring import margin, with_each_model, with_model_in_service, with_scores
 from turnout.session import literal_table, materialize
 
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
-_SKETCH_SIZE = 4096
-_SKETCH_MERGERS = 256
 _CALIBRATION_BINS = 10
 _CONFUSION = ["true_pos", "false_pos", "true_neg", "false_neg"]
 
@@ -112,23 +110,14 @@ def calibration(examples: DataFrame, models: DataFrame) -> DataFrame:
 def probability_percentiles(
     examples: DataFrame, models: DataFrame, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
-    """Percentiles of the probabilities of each label, from sketches with a rank error of 0.07%.
-
-    Every task has a sketch for every model, so they are merged in two stages rather than one.
-    """
-    shares = F.lit([percentile / 100 for percentile in percentiles])
-    merger = F.spark_partition_id() % _SKETCH_MERGERS
-    sketch = F.kll_sketch_agg_double("probability", _SKETCH_SIZE)
-    scores = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), shares)
+    """Estimate percentiles of the probabilities of each label."""
+    scored = _scored(examples, models).withColumn("label", F.col("label").cast("int"))
+    scores = sketches.percentiles(F.col("probability"), percentiles)
     return (
-        _scored(examples, models)
-        .groupBy("model_id", F.col("label").cast("int").alias("label"), merger)
-        .agg(F.count("*").alias("n_examples"), sketch.alias("sketch"))
-        .groupBy("model_id", "label")
-        .agg(F.sum("n_examples").alias("n_examples"), scores.alias("score"))
+        sketches.estimate_by(scored, ["model_id", "label"], score=scores)
         .withColumn("pct", F.lit(list(percentiles)))
-        .select("model_id", "label", "n_examples", F.inline(F.arrays_zip("pct", "score")))
-        .select("model_id", "label", "pct", "n_examples", "score")
+        .select("model_id", "label", "n_rows", F.inline(F.arrays_zip("pct", "score")))
+        .selectExpr("model_id", "label", "pct", "n_rows AS n_examples", "score")
     )
 
 

@@ -57,12 +57,11 @@ class Location:
         qualified = self._path().makeQualified(default.getUri(), default.getWorkingDirectory())
         return qualified.toString() + "/"
 
-    def names(self) -> list[str]:
-        """The names in this folder; none if it does not exist."""
-        file_system, path = self._resolve()
-        if not file_system.isDirectory(path):
-            return []
-        return [status.getPath().getName() for status in file_system.listStatus(path)]
+    def last_names(self, pattern: str, count: int) -> list[str]:
+        """The last ``count`` names in this folder that match a glob pattern, in falling order."""
+        file_system, path = (self / pattern)._resolve()
+        matches = file_system.globStatus(path) or []
+        return [entry.getPath().getName() for entry in itertools.islice(reversed(matches), count)]
 
     def file_sizes(self) -> Iterator[int]:
         """The sizes of the data files at or beneath this path, listed as they are asked for."""
@@ -114,33 +113,39 @@ class Location:
 
 
 class Versions:
-    """A folder of numbered versions, ``v000001`` and so on. The highest one is in use."""
+    """A folder of numbered versions, ``v000000001`` and so on. The highest one is in use."""
+
+    _DIGITS = 9
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Location(spark, path)
 
-    def numbers(self) -> list[int]:
-        """The numbers of the published versions, oldest first."""
-        return sorted(int(name[1:]) for name in self.folder.names() if re.fullmatch(r"v\d+", name))
+    def newest_numbers(self, count: int) -> list[int]:
+        """The numbers of up to ``count`` published versions, newest first."""
+        names = self.folder.last_names("v" + "[0-9]" * self._DIGITS, count)
+        return [int(name.removeprefix("v")) for name in names]
+
+    def current_number(self) -> int:
+        """0 if no version has been published."""
+        return max(self.newest_numbers(1), default=0)
 
     def __getitem__(self, number: int) -> Location:
         return self.folder / self._name(number)
 
     def current(self) -> Location | None:
-        numbers = self.numbers()
-        return self[numbers[-1]] if numbers else None
+        number = self.current_number()
+        return self[number] if number else None
 
     @contextmanager
     def publishing(self, number: int | None = None) -> Iterator[Location]:
         """Yield a path that becomes the given, or else the next, version if the block succeeds."""
         if number is None:
-            number = max(self.numbers(), default=0) + 1
+            number = self.current_number() + 1
         with self.folder.publishing(self._name(number)) as hidden:
             yield hidden
 
-    @staticmethod
-    def _name(number: int) -> str:
-        return f"v{number:06d}"
+    def _name(self, number: int) -> str:
+        return f"v{number:0{self._DIGITS}d}"
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -168,7 +173,11 @@ def spread_if_small(rows: DataFrame, path: str, unique_column: str) -> DataFrame
     split for every second core is left as it is, so large tables are never shuffled for this.
     """
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    sizes = list(itertools.islice(Location(rows.sparkSession, path).file_sizes(), n_cores))
-    n_splits = sum(math.ceil(size / _MIN_SPLIT_BYTES) for size in sizes)
-    n_tasks = min(n_cores, sum(sizes) // _MIN_PARSING_BYTES)
+    n_bytes = n_splits = 0
+    for size in Location(rows.sparkSession, path).file_sizes():
+        n_bytes += size
+        n_splits += math.ceil(size / _MIN_SPLIT_BYTES)
+        if 2 * n_splits >= n_cores:
+            return rows
+    n_tasks = min(n_cores, n_bytes // _MIN_PARSING_BYTES)
     return rows.repartition(n_tasks, unique_column) if n_tasks > 2 * n_splits else rows

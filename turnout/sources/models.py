@@ -22,8 +22,7 @@ _MODEL_FILE = "model.json"
 
 def check_can_save(spark: SparkSession, path: str, overwrite: bool) -> None:
     """Fail if saving would replace a model without being told to."""
-    in_use = [name for name in Location(spark, path).names() if not name.startswith("_")]
-    if in_use and not overwrite:
+    if not overwrite and Location(spark, path).last_names("[!_]*", 1):
         raise FileExistsError(f"{path} already holds a model; ask to overwrite it")
 
 
@@ -63,9 +62,9 @@ def load_model(spark: SparkSession, location: str) -> ResponseModel:
 def load_newest_models(spark: SparkSession, location: str, count: int) -> list[ResponseModel]:
     """Load up to ``count`` models, newest first. A model without an id gets its version's."""
     versions = Versions(spark, location)
-    if numbers := versions.numbers():
-        return [_load_version(versions, number) for number in reversed(numbers[-count:])]
-    if "metadata" in versions.folder.names():
+    if numbers := versions.newest_numbers(count):
+        return [_load_version(versions, number) for number in numbers]
+    if not versions.folder.is_file() and (versions.folder / "metadata").exists():
         return [from_pipeline(PipelineModel.load(location))]
     models = newest_models(read_parquet(spark, location, schemas.MODEL_REGISTRY), count)
     if not models:

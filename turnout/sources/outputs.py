@@ -81,6 +81,7 @@ class MergeTable:
     A batch only appends its combined changes, so its cost does not depend on the table's size,
     and reading combines them with the base. Once the changes outweigh the base, they are folded
     into the base of a new version, which keeps the total written proportional to the input.
+    Beside a very large base they are folded sooner, before their folders get too many to list.
     """
 
     _BASE = "base"
@@ -92,12 +93,14 @@ class MergeTable:
         schema: str,
         combine: Callable[[DataFrame], DataFrame],
         min_commits_per_version: int = 32,
+        max_commits_per_version: int = 2048,
     ):
         self._spark = spark
         self._versions = Versions(spark, path)
         self._schema = schema
         self._combine = combine
         self._min_commits = min_commits_per_version
+        self._max_commits = max_commits_per_version
 
     def exists(self) -> bool:
         return self._versions.current() is not None
@@ -127,8 +130,10 @@ class MergeTable:
 
     def _is_outgrown(self, version: Location) -> bool:
         total_bytes, n_commits = version.usage()
+        if n_commits < self._min_commits:
+            return False
         base_bytes, _ = self._commits(version).location(self._BASE).usage()
-        return n_commits >= self._min_commits and total_bytes >= 2 * base_bytes
+        return total_bytes >= 2 * base_bytes or n_commits >= self._max_commits
 
     def _start_version(self, rows: DataFrame, commit: str) -> None:
         with self._versions.publishing() as hidden:

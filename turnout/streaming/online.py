@@ -123,7 +123,7 @@ class _DurableTraining:
         self._job = job
         self._open_points = AppendTable(job.spark, f"{job.progress}/open_points", BATCH_POINTS)
         self._states = Versions(job.spark, f"{job.progress}/learner")
-        self._state_no = max(self._states.numbers(), default=0)
+        self._state_no = self._states.current_number()
         rule = StepRule(job.step_size, job.max_steps, job.tolerance)
         if self._state_no:
             self._load(rule)
