@@ -11,7 +11,7 @@ from unittest import mock
 import duckdb
 import numpy as np
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tests.made_up import COLUMNS, LARGEST, SMALLEST
@@ -75,6 +75,22 @@ def failing_once(place: str) -> Iterator[None]:
     assert crashes
 
 
+@contextmanager
+def losing_executors(spark: SparkSession) -> Iterator[None]:
+    """Before every write, drop all that executors hold: cached blocks and shuffle output."""
+    publishing, context = Location.publishing, spark.sparkContext._jsc
+
+    def publishing_after_loss(folder: Location, name: str):
+        services = context.sc().env()
+        for rdd_id in context.getPersistentRDDs():
+            services.blockManager().master().removeRdd(rdd_id, True)
+        services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
+        return publishing(folder, name)
+
+    with mock.patch.object(Location, "publishing", publishing_after_loss):
+        yield
+
+
 def forget_last_commit(progress: str) -> None:
     """Stage a crash between a batch's output and Spark's note of it, so that it is replayed."""
     last = max(Path(progress, "commits").glob("[0-9]*"), key=lambda path: int(path.name))

@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.checks import assert_same_rows, failing_once, forget_last_commit
-from tests.made_up import START_MS, at, deliver, log_rows, reply
+from tests.checks import assert_same_rows, failing_once, forget_last_commit, losing_executors
+from tests.made_up import LARGEST, START_MS, at, deliver, log_rows, reply
 from turnout.sources.logs import FileLog
 from turnout.sources.stores import FileStore
 from turnout.streaming.archive import ArchiveJob, DedupJob, ResumedArchiveJob
@@ -110,6 +110,12 @@ def test_starting_at_the_newest_position_applies_to_the_first_run_only(archiver)
     assert archived_ids(job) == [3]
 
 
+def test_the_largest_offset_does_not_stop_the_job(archiver):
+    deliver(archiver.log, log_rows([reply()], first_offset=LARGEST))
+    archiver.run()
+    assert OffsetLog(archiver).read().collect() == [(START_MS, 0, LARGEST, LARGEST, 1)]
+
+
 def test_progress_must_not_lie_inside_an_output(archiver):
     with pytest.raises(ValueError, match="apart from the archive"):
         replace(archiver, progress=f"{archiver.archive}/progress").start()
@@ -151,6 +157,15 @@ def test_versions_are_remembered_across_a_crash_and_a_restart(spark, folder, set
     assert_same_rows(reasons, [("not_json",), ("not_json",), ("no_version",)])
 
 
+def test_a_recomputed_batch_does_not_take_its_own_versions_for_repeats(spark, folder, settings):
+    job = DedupJob(spark, archive=folder("archive"), batch_limit=1, **settings)
+    deliver(job.log, log_rows([reply(rsvp_id=1)] * 500 + [reply(rsvp_id=2)]))
+    deliver(job.log, log_rows([reply(rsvp_id=1), reply(rsvp_id=3)], partition=1))
+    with losing_executors(spark):
+        job.run()
+    assert archived_ids(job) == [1, 2, 3]
+
+
 def test_a_replayed_batch_is_not_in_the_offset_log_twice(spark, settings):
     del settings["quarantine"]
     job = OffsetLogJob(spark, **settings)

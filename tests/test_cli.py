@@ -1,11 +1,13 @@
 """The command line."""
 
 import logging
+from pathlib import Path
 
 import pytest
 
 from tests.made_up import deliver, log_rows, reply
 from turnout import cli
+from turnout.plans.catalog import PLANS
 from turnout.sources.stores import FileStore
 
 
@@ -30,6 +32,12 @@ def test_streams_start_at_the_newest_record_and_run_until_stopped(arguments, sec
     assert (parsed.interval_seconds, parsed.start_at, parsed.drain) == (seconds, "newest", False)
 
 
+@pytest.mark.parametrize(("page", "names"), [("README.md", cli.COMMANDS), ("docs/plans.md", PLANS)])
+def test_every_command_and_plan_is_documented(page, names):
+    text = (Path(__file__).parents[1] / page).read_text(encoding="utf-8")
+    assert [name for name in names if f"`{name}`" not in text] == []
+
+
 def test_a_missing_setting_is_named(capsys):
     with pytest.raises(SystemExit, match="2"):
         cli.main(["train", "--model", "somewhere"])

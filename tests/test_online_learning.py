@@ -12,7 +12,7 @@ from pyspark.mllib.classification import LogisticRegressionWithSGD
 from pyspark.mllib.regression import LabeledPoint
 
 from tests import checks
-from tests.checks import as_points, assert_same_rows, failing_once, rows_of
+from tests.checks import as_points, assert_same_rows, failing_once, losing_executors, rows_of
 from tests.made_up import START_MS, deliver, log_rows, reply, typical_replies
 from turnout.model import ResponseModel
 from turnout.operators.messages import labelled_points
@@ -164,6 +164,29 @@ def test_a_crash_while_closing_the_last_batch(spark, tmp_path, unbroken):
     assert_same_outcome(job, unbroken)
 
 
+@pytest.mark.parametrize("place", ["/predictions/", "/offset_ranges/"])
+def test_finishing_after_a_stop_within_a_batch_trains_nothing_twice(
+    spark, tmp_path, unbroken, place
+):
+    job = learner(spark, tmp_path)
+    deliver(job.log, RECORDS[:70])
+    replace(job, leave_open=True).run()
+    deliver(job.log, RECORDS[70:150])
+    with failing_once(place), pytest.raises(StreamingQueryException):
+        job.run()
+    job.finish()
+    deliver(job.log, RECORDS[150:])
+    job.run()
+    assert_same_outcome(job, unbroken)
+
+
+def test_lost_executors_change_nothing(spark, tmp_path, unbroken):
+    job = learner(spark, tmp_path, log=unbroken.log, batch_limit=1)
+    with losing_executors(spark):
+        job.run()
+    assert_same_outcome(job, unbroken)
+
+
 def test_a_late_point_joins_the_next_batch(spark, tmp_path):
     job = learner(spark, tmp_path)
     deliver(job.log, log_rows([reply(), reply()], [1, 6]))

@@ -39,7 +39,7 @@ def pair_with_each(
     n_blocks = choices.count() // max_inline_rows + 1
     blocks = choices.withColumn("block_no", F.pmod(F.hash(*choices.columns), n_blocks))
     repeated = rows.withColumn("block_no", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    return repeated.join(blocks, "block_no").drop("block_no")
+    return repeated.join(lookup_side(blocks), "block_no").drop("block_no")
 
 
 def with_range_no(rows: DataFrame, column: str, edges: Iterable[float]) -> DataFrame:

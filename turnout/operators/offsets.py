@@ -1,6 +1,6 @@
 """Where consumers stand in the log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.times import window_start_ms
@@ -62,7 +62,7 @@ def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
         records.select("log_partition", "log_offset")
         .unionByName(positions.select("log_partition"), allowMissingColumns=True)
         .groupBy("log_partition")
-        .agg((F.max("log_offset") + 1).alias("end_offset"))
+        .agg(_offset_after(F.max("log_offset")).alias("end_offset"))
     )
     unread = (
         records.join(lookup_side(positions.select(*keys, "next_offset")), "log_partition")
@@ -86,7 +86,7 @@ def single_record_ranges(records: DataFrame, batch_width_ms: int) -> DataFrame:
         window_start_ms(F.col("logged_at"), batch_width_ms).alias("batch_ms"),
         "log_partition",
         F.col("log_offset").alias("from_offset"),
-        (F.col("log_offset") + 1).alias("until_offset"),
+        _offset_after(F.col("log_offset")).alias("until_offset"),
         F.lit(1).alias("n_records"),
     )
 
@@ -98,3 +98,8 @@ def combine_ranges(ranges: DataFrame) -> DataFrame:
         F.max("until_offset").alias("until_offset"),
         F.sum("n_records").alias("n_records"),
     )
+
+
+def _offset_after(offset: Column) -> Column:
+    """The next position. The largest 64-bit offset has none, and stands in for it."""
+    return F.coalesce(F.try_add(offset, F.lit(1)), offset)

@@ -47,8 +47,12 @@ class StreamJob(Job):
         finally:
             query.stop()
 
+    def finish(self) -> None:
+        """Do what is left to do once a drain has reached the end of its input."""
+
     def run(self) -> None:
         self.wait(self.start())
+        self.finish()
 
     @property
     def interval_ms(self) -> int:
@@ -94,6 +98,16 @@ def for_each_commit(rows: DataFrame, write: Callable[[DataFrame, str], None]) ->
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(batch, f"{batch_id:010d}-{query_id}")
+        write(batch, _commit_name(batch_id, query_id))
 
     return rows.writeStream.foreachBatch(write_batch)
+
+
+def next_commit(commit: str) -> str:
+    """The name that ``for_each_commit`` gives to the following micro-batch."""
+    batch_id, _, query_id = commit.partition("-")
+    return _commit_name(int(batch_id) + 1, query_id)
+
+
+def _commit_name(batch_id: int, query_id: str) -> str:
+    return f"{batch_id:010d}-{query_id}"

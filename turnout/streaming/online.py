@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from turnout.functions.labels import format_prediction, parse_prediction
 from turnout.functions.times import window_start_ms
@@ -30,7 +30,7 @@ from turnout.sources.files import Location, Versions
 from turnout.sources.models import load_model
 from turnout.sources.outputs import AppendTable
 from turnout.streaming.bad_records import CheckingJob
-from turnout.streaming.base import for_each_commit
+from turnout.streaming.base import for_each_commit, next_commit
 from turnout.streaming.preview import print_previews
 from turnout.streaming.progress import OffsetLog
 
@@ -68,8 +68,7 @@ class OnlineLearningJob(CheckingJob):
 
         return for_each_commit(self._checked_points(), learn)
 
-    def wait(self, query: StreamingQuery) -> None:
-        super().wait(query)
+    def finish(self) -> None:
         if self._closes_at_end:
             _DurableTraining(self).close_open_batches()
 
@@ -138,7 +137,7 @@ class _DurableTraining:
 
     def learn(self, new_points: DataFrame, commit: str, close_all: bool) -> None:
         """Take in ``BATCH_POINTS``, and train on and predict the batches that are complete."""
-        if commit == self._commit:
+        if commit == self._last_micro_batch:
             return
         not_closed = F.greatest("batch_ms", F.lit(self._first_open_ms))
         points = new_points.withColumn("batch_ms", not_closed)
@@ -161,12 +160,18 @@ class _DurableTraining:
         self._save()
 
     def close_open_batches(self) -> None:
-        while self._has_open_points:
+        """Train on the open points, unless a micro-batch that was stopped halfway already has."""
+        steps = self._job.steps
+        while self._has_open_points and not steps.has(next_commit(self._last_micro_batch)):
             no_points = literal_table(self._job.spark, [], BATCH_POINTS)
             self.learn(no_points, self._closing_commit(), close_all=True)
 
+    @property
+    def _last_micro_batch(self) -> str:
+        return self._commit.partition(".")[0]
+
     def _closing_commit(self) -> str:
-        return f"{self._commit.partition('.')[0]}.{self._state_no}"
+        return f"{self._last_micro_batch}.{self._state_no}"
 
     def _train_once(
         self, counts: DataFrame, batches: list[descent.BatchSize], commit: str

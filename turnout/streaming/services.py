@@ -8,6 +8,7 @@ from collections.abc import Iterator, Sequence
 from concurrent.futures import FIRST_EXCEPTION, Future, ThreadPoolExecutor, wait
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,9 +104,12 @@ class AllConsumersService(LogService):
 
     def run(self) -> None:
         """Run until all have drained. If one job fails, stop the others and raise its error."""
-        with running([self.learner(), self.archiver(), self.scorer()]) as queries:
-            for finished in wait(queries, return_when=FIRST_EXCEPTION).done:
-                finished.result()
+        jobs = [self.learner(), self.archiver(), self.scorer()]
+        with running(jobs) as queries:
+            for ended in wait(queries, return_when=FIRST_EXCEPTION).done:
+                ended.result()
+        for job in jobs:
+            job.finish()
 
     def account(self) -> DataFrame:
         """Count per partition the log's records and what each job has written for them."""
@@ -117,14 +121,12 @@ class AllConsumersService(LogService):
             "n_scored_yes": scores.where(F.col("prediction") == 1),
             "n_online": self.learner().read_predictions(),
         }
-        first, *others = (
+        tagged = (
             rows.select("log_partition", F.lit(name).alias("counts_as"))
             for name, rows in written.items()
         )
-        for rows in others:
-            first = first.unionByName(rows)
         counts = (F.count_if(F.col("counts_as") == name).alias(name) for name in written)
-        return first.groupBy("log_partition").agg(*counts)
+        return reduce(DataFrame.unionByName, tagged).groupBy("log_partition").agg(*counts)
 
 
 @dataclass
