@@ -1,6 +1,6 @@
 """Files and folders on any file system that Spark can reach.
 
-Nothing here deletes or overwrites. Output is written under a hidden name and then renamed, so it
+Output is never deleted or overwritten. It is written under a hidden name and then renamed, so it
 appears whole or not at all. Like Spark's streaming checkpoints, that needs a file system with an
 atomic rename.
 """
@@ -16,6 +16,8 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from turnout.session import new_work_folder
+
 # Spark's default for the fewest bytes that a task scans, and the fewest worth a task's parsing.
 _MIN_SPLIT_BYTES = 4 * 2**20
 _MIN_PARSING_BYTES = 2**18
@@ -95,14 +97,17 @@ class Location:
         if not file_system.rename(source, target._resolve()[1]):
             raise OSError(f"could not rename {hidden.path} to {target.path}")
 
-    def read_json(self) -> dict:
+    def read_bytes(self) -> bytes:
         file_system, path = self._resolve()
         stream = file_system.open(path)
         try:
-            return json.loads(stream.readAllBytes())
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_json(self) -> dict:
+        return json.loads(self.read_bytes())
+
     def write_json(self, content: dict) -> None:
         file_system, path = self._resolve()
         stream = file_system.create(path, False)
@@ -112,6 +117,18 @@ class Location:
             stream.close()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[Location]:
+    """Make a new folder that all executors share, and remove it when the block ends."""
+    folder = Location(spark, new_work_folder(spark, purpose))
+    folder.make_folder()
+    try:
+        yield folder
+    finally:
+        file_system, path = folder._resolve()
+        file_system.delete(path, True)
+
+
 class Versions:
     """A folder of numbered versions, ``v000000001`` and so on. The highest one is in use."""
 
