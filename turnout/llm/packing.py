@@ -4,7 +4,8 @@ Documents in one sequence attend to each other. Two copies of a text there teach
 and two texts of one source make a batch less diverse. So such documents conflict.
 
 Pieces are dealt by hash into groups of a few thousand, which spreads even a dominant source or
-cluster evenly. Each group is packed on its own, longest piece first.
+cluster evenly. Each group is packed on its own. Pieces that are long or conflict with many others
+go first, as they would find no bin at the end.
 """
 
 import bisect
@@ -94,23 +95,29 @@ def best_fit(
     return places
 
 
-def _bitmaps(values: pa.ChunkedArray) -> list[int]:
-    """A bit of its own for each value that occurs more than once, and no bit for the others."""
+def _conflicts(values: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """For each value its bitmap and how many others equal it. Only a recurring value has a bit."""
     codes = values.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy() + 1
-    recurring = np.flatnonzero(np.bincount(codes)[1:] > 1) + 1
-    bits = {code: 1 << place for place, code in enumerate(recurring.tolist())}
-    return [bits.get(code, 0) for code in codes.tolist()]
+    n_others = np.bincount(codes) - 1
+    n_others[0] = 0
+    bitmaps = np.zeros(len(n_others), object)
+    bitmaps[n_others > 0] = [1 << place for place in range(np.count_nonzero(n_others))]
+    return bitmaps[codes], n_others[codes]
 
 
 def _pack_group(capacity: int, bundles: pa.Table) -> pa.Table:
-    order = [("n_tokens", "descending"), *((name, "ascending") for name in _PIECE)]
-    pieces = bundles.take(np.arange(len(bundles)).repeat(bundles["count"])).sort_by(order)
+    copies = bundles.take(np.arange(len(bundles)).repeat(bundles["count"]))
+    pieces = copies.sort_by([(name, "ascending") for name in _PIECE])
     sizes = pieces["n_tokens"].to_numpy()
-    conflicts = _bitmaps(pieces["source"]), _bitmaps(pieces["cluster_id"])
-    places = np.zeros((len(pieces), 2), np.int64)
-    fitted = best_fit(sizes[sizes > 0].tolist(), *conflicts, capacity)
-    places[sizes > 0] = np.reshape(fitted, (-1, 2))
-    numbers, offsets = places.T.copy()
+    sources, n_of_source = _conflicts(pieces["source"])
+    clusters, n_of_cluster = _conflicts(pieces["cluster_id"])
+    difficulty = sizes / capacity + (n_of_source + n_of_cluster) / len(pieces)
+    order = np.argsort(-difficulty, kind="stable")
+    order = order[sizes[order] > 0]
+    fitted = best_fit(*(values[order].tolist() for values in (sizes, sources, clusters)), capacity)
+
+    numbers, offsets = places = np.zeros((2, len(pieces)), np.int64)
+    places[:, order] = np.transpose(fitted)
     bin_ids = pieces["group"].to_numpy() << 32 | numbers
     return (
         pieces.select(_PIECE)
