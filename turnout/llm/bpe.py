@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from turnout.llm.arrays import binary_array, bytes_of, chunks_of
-from turnout.llm.tables import whole_text
+from turnout.llm.tables import whole_text, with_plain_names
 from turnout.llm.transducer import BpeTransducer, Utf8Stream, parse_ranks
 from turnout.sources.files import Location
 
@@ -136,8 +136,10 @@ def _replace(
     ranks = parse_ranks(Location(spark, ranks_path).read_bytes())
     vocabulary = spark.sparkContext.broadcast({"ranks": ranks})
     rows = rows.drop(*new.names)
-    schema = StructType(rows.drop(name).schema.fields + new.fields)
-    return rows.mapInArrow(functools.partial(_apply, vocabulary, method, name, new.names), schema)
+    plain = with_plain_names(rows, name)
+    schema = StructType(plain.drop(name).schema.fields + new.fields)
+    apply = functools.partial(_apply, vocabulary, method, name, new.names)
+    return plain.mapInArrow(apply, schema).toDF(*rows.drop(name).columns, *new.names)
 
 
 def _apply(

@@ -63,6 +63,11 @@ def join_rows(rows: DataFrame, keys: Mapping[str, Column], table: DataFrame, how
     return rows.select(F.struct("*").alias("row"), *named_keys).join(table, list(keys), how)
 
 
+def with_plain_names(rows: DataFrame, kept: str) -> DataFrame:
+    """Name all columns but one by their place, as ``mapInArrow`` cannot take every name."""
+    return rows.toDF(*(kept if name == kept else f"_{at}" for at, name in enumerate(rows.columns)))
+
+
 def salted_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
     """Join rows to the one row of their group, and drop those that have no group.
 

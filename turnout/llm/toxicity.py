@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from turnout.llm.arrays import chunks_of, list_array, mix, runs_of
 from turnout.llm.chains import Link, Terms, Training, fit_chain, predict_chain
-from turnout.llm.tables import bounded_sample, broadcast_if_small, id_and_text, scratch_tables
+from turnout.llm.tables import (
+    bounded_sample,
+    broadcast_if_small,
+    id_and_text,
+    scratch_tables,
+    whole_text,
+    with_plain_names,
+)
 from turnout.llm.words import WITHOUT_PUNCTUATION, Words
 
 MAX_EXAMPLES = 12_000
@@ -87,7 +94,7 @@ def fit_toxicity(
     """
     labels = F.array(*(F.max(F.col(name).cast("double")) for name in categories))
     with scratch_tables(examples.sparkSession, "toxicity") as store:
-        distinct = store(examples.fillna("", "text").groupBy("text").agg(labels.alias("labels")))
+        distinct = store(examples.groupBy(whole_text().alias("text")).agg(labels.alias("labels")))
         keyed = distinct.withColumn("key", F.xxhash64("text"))
         chosen = bounded_sample(keyed.select("key"), "key", max_examples)
         sample = keyed.join(broadcast_if_small(chosen, max_examples), "key", "left_semi")
@@ -137,7 +144,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
         for chunk in chunks_of(batches):
             yield chunk.filter(model.probabilities(chunk["text"].fill_null(""))[:, -1] <= threshold)
 
-    return docs.mapInArrow(keep_harmless, docs.schema)
+    plain = with_plain_names(docs, "text")
+    return plain.mapInArrow(keep_harmless, plain.schema).toDF(*docs.columns)
 
 
 def _hash_terms(texts: pa.Array) -> tuple[int, np.ndarray, np.ndarray]:
