@@ -1,5 +1,6 @@
 """Strict JSON reading. All texts are made up, and many are corrupted on purpose."""
 
+import itertools
 import json
 
 import pytest
@@ -88,7 +89,7 @@ def layout(text: str):
         if isinstance(value, dict):
             return {key: kinds(member) for key, member in value.items()}
         if isinstance(value, list):
-            return [kinds(element) for element in value]
+            return [kind for kind, _ in itertools.groupby(map(kinds, value))]
         return type(value), isinstance(value, int) and SMALLEST <= value <= LARGEST
 
     try:
@@ -106,6 +107,23 @@ def test_replies_that_differ_in_their_values_share_a_skeleton(spark):
     assert len(set(skeletons_of(spark, typical_replies(50)))) == 1
 
 
+def test_scalar_arrays_and_spaced_colons_share_a_skeleton(spark):
+    values = [{"a b": i, "c": [i] * i, "d": [f"x{i}"] * i, "e": [i / 3, i]} for i in range(1, 50)]
+    texts = [json.dumps(value, separators=(" , ", " : ")) for value in values]
+    assert len(set(skeletons_of(spark, texts))) == 1
+    assert_skeletons_keep_the_layout(spark, [*texts, json.dumps({"long": [1, "x", None] * 50_000})])
+
+
+def test_the_limits_of_the_parser(spark):
+    deep = "[" * 1100 + "]" * 1100
+    members = [f'"z":{deep}', f'"z":{"9" * 1100}', f'"{"k" * 50_000}":0']
+    within = [f'{{"i":1,{member}}}' for member in members]
+    beyond = [f'{{"s":{deep}}}', f'{{"z":{"9" * 100_001}}}', f'{{"{"k" * 60_000}":0}}']
+    schema = StructType.fromDDL("i bigint, s string")
+    assert read_all(spark, within + beyond, schema) == [{"i": 1, "s": None}] * 3 + [None] * 3
+    assert read_all(spark, ['{"s":1e2}'], schema) == [{"i": None, "s": "100.0"}]
+
+
 def test_a_skeleton_keeps_keys_kinds_and_errors(spark):
     texts = [
         *('{"a":[":","x"]}', '{"a":"b\\":1"}', '{"a\\":1":2}', '{"a":"x\\\\","b":":7"}'),

@@ -1,13 +1,15 @@
 """The schema that training reads the documents with. The documents are made up."""
 
 import json
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.made_up import ODD_REPLIES
-from turnout.operators import schema_checks
 from turnout.operators.messages import with_message
+from turnout.operators.schema_checks import field_table, schema_of
 from turnout.operators.shapes import document_shapes
 from turnout.schemas import MESSAGE, field_paths, narrowed
 from turnout.session import literal_table
@@ -15,9 +17,9 @@ from turnout.session import literal_table
 KNOWN = narrowed(MESSAGE, ["group.group_lat"])
 
 
-def schema_of(spark, documents: list[dict], known: StructType = KNOWN) -> str:
+def fields_of(spark, documents: list[dict], known: StructType = KNOWN) -> DataFrame:
     bodies = literal_table(spark, [(json.dumps(d),) for d in documents], "body string")
-    return schema_checks.infer_schema(document_shapes(bodies, F.col("body")), known).simpleString()
+    return field_table(document_shapes(bodies, F.col("body")), known)
 
 
 def test_found_fields_are_added_and_known_ones_keep_their_types(spark):
@@ -25,27 +27,29 @@ def test_found_fields_are_added_and_known_ones_keep_their_types(spark):
         {"group": {"group_lat": "north", "open": True}, "fee": 1, "note": 1, "tags": [{"id": 1}]},
         {"fee": 2.5, "note": "free"},
     ]
-    assert schema_of(spark, documents) == (
-        "struct<group:struct<group_lat:double,open:boolean>,"
-        "fee:double,note:string,tags:array<struct<id:bigint>>>"
+    assert schema_of(fields_of(spark, documents)).simpleString() == (
+        "struct<fee:double,group:struct<group_lat:double,open:boolean>,"
+        "note:string,tags:array<struct<id:bigint>>>"
     )
 
 
-def test_of_keys_that_differ_in_case_the_known_or_commoner_one_stays(spark):
-    documents = [{"GROUP": 1, "Fee": "x"}, {"GROUP": 1, "fee": 1}, {"fee": 1}]
-    assert schema_of(spark, documents) == "struct<group:struct<group_lat:double>,fee:bigint>"
+def test_keys_that_differ_in_case_are_all_listed_and_read_by_their_exact_name(spark):
+    fields = fields_of(spark, [{"GROUP": 1, "Fee": "x"}, {"GROUP": 1, "fee": 1}, {"fee": 1}])
+    assert fields.count() == 5
+    named = schema_of(fields, ["group.group_lat", "fee"])
+    assert named.simpleString() == "struct<fee:bigint,group:struct<group_lat:double>>"
+    assert schema_of(fields, ["Fee", "fee"]).simpleString() == "struct<fee:bigint>"
 
 
-def test_countless_keys_do_not_become_countless_columns(spark, monkeypatch, caplog):
-    monkeypatch.setattr(schema_checks, "MAX_SCHEMA_FIELDS", 2)
-    documents = [{"common": 1, f"rare_{i}": 1} for i in range(9)]
-    assert schema_of(spark, documents, StructType()) == "struct<common:bigint,rare_0:bigint>"
-    assert "only the 2 most common fields" in caplog.text
+def test_no_field_is_left_out_however_many_or_deep(spark):
+    deep = reduce(lambda inner, _: {"in": inner}, range(30), 1)
+    fields = fields_of(spark, [deep, *({f"rare_{i}": 1} for i in range(700))], StructType())
+    assert fields.count() == len(list(field_paths(schema_of(fields)))) == 730
 
 
 def test_odd_documents_can_be_read_with_their_own_schema(spark):
     bodies = literal_table(spark, list(zip(ODD_REPLIES)), "body string")
-    schema = schema_checks.infer_schema(document_shapes(bodies, F.col("body")))
+    schema = schema_of(field_table(document_shapes(bodies, F.col("body"))))
     assert set(dict(field_paths(schema))) > set(dict(field_paths(MESSAGE)))
     parsed = with_message(bodies, F.col("body"), schema).collect()
     assert all(row.message is not None for row in parsed)

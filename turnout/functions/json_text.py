@@ -3,6 +3,11 @@
 ``from_json`` alone is too forgiving for a log that anybody can write to: it ignores whatever
 follows the first value, it does not tell broken text from a mistyped field, and when a repeated
 key ends on a mistyped value it keeps the earlier one. The functions here close those gaps.
+
+Some limits of Spark's parser remain. A key of over 50,000 characters or a number of over 100,000
+makes a text malformed. So does nesting over 1,000 levels deep in a string field, or beside a
+mistyped field. A string field gives a number with a fraction or exponent as the nearest double is
+printed.
 """
 
 import secrets
@@ -23,6 +28,9 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
+    "maxNestingDepth": str(2**31 - 1),
+    # The time to read a number grows with the square of its length.
+    "maxNumLen": "100000",
     "columnNameOfCorruptRecord": "error",
 }
 
@@ -34,15 +42,29 @@ _END = f"end_{secrets.token_hex(6)}"
 _TAG = "~"
 _STRING_BODY = r'([^"\\]*+(?:\\.[^"\\]*+)*+)'
 
-_PLAIN_VALUE = r"""(?x)
-    ": (?<=\w":) \x20?+                 # A quote that follows a letter can only end a key.
-    (?: (") [^"\\\x00-\x1f]*+           # Then a string, up to its end or to something invalid,
-        (?: \\ (?: ["\\/bfnrt] | u\p{XDigit}{4} ) [^"\\\x00-\x1f]*+ )*+
-      | -?+ (?: 0 | [1-9]\d{0,17}+ )    # or a number that is well within 64 bits.
-        (?: (\.) \d++ )?+ (?!\d)
+_SPACE = r"[\x20\t\r\n]*+"
+_NEXT = rf"{_SPACE} , {_SPACE}"
+_VALID_BODY = r"""
+    [^"\\\x00-\x1f]*+ (?: \\ (?: ["\\/bfnrt] | u\p{XDigit}{4} ) [^"\\\x00-\x1f]*+ )*+
+"""
+# Numbers whose whole part is well within 64 bits.
+_WHOLE = r"-?+ (?: 0 | [1-9]\d{0,17}+ )"
+_INTEGER = rf"{_WHOLE} (?! [-+.\deE] )"
+_FRACTION = r"\d++ (?: [eE][-+]?+\d++ )?+ (?! [-+.\deE] )"
+# Each match goes on where the last one ended, so it never starts within a string.
+_PLAIN_VALUE = rf"""(?x)
+    \G ( (?: [^"\d-]++                                   # Pass over punctuation,
+           | " {_VALID_BODY} " (?= {_SPACE} : )          # keys
+           | (?! {_INTEGER} | {_WHOLE} \. {_FRACTION} ) [-\d] [-+.\deE]*+  # and other numbers.
+         )*+ )
+    (?: (?<= \[ )                                        # An array's first values of one kind,
+        (?: (") {_VALID_BODY} " (?: {_NEXT} " {_VALID_BODY} " )*+
+          | {_INTEGER} (?: {_NEXT} {_INTEGER} )*+
+          | {_WHOLE} (\.) {_FRACTION} (?: {_NEXT} {_WHOLE} \. {_FRACTION} )*+ )
+      | (") {_VALID_BODY} " | {_INTEGER} | {_WHOLE} (\.) {_FRACTION}  # or a single value.
     )
 """
-_FIXED_VALUE = r'":$1\1$2\1'  # The value becomes "11", 11 or 1.1.
+_FIXED_VALUE = r"$1$2$4\1$3$5\1$2$4"  # What was passed over, and then "11", 11 or 1.1.
 
 
 def utf8_text(value: Column) -> Column:

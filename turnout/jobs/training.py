@@ -14,9 +14,9 @@ from turnout.operators import ranking
 from turnout.operators.examples import archive_examples, location_counts, message_examples
 from turnout.operators.fitting import Fit, fit_model
 from turnout.operators.group_fitting import fit_groups
-from turnout.operators.messages import with_message
+from turnout.operators.messages import TRAINING_FIELDS
 from turnout.operators.previews import PREVIEW_ROWS
-from turnout.operators.schema_checks import infer_schema
+from turnout.operators.schema_checks import field_table, schema_of
 from turnout.operators.scoring import score, with_model
 from turnout.operators.shapes import document_shapes
 from turnout.schemas import FEATURES, MESSAGE, MODEL_REGISTRY, PARAMETERS
@@ -89,8 +89,7 @@ class TrainJob(_ModelSavingJob):
             )
         )
         if self.preview:
-            some = with_message(store.read().limit(PREVIEW_ROWS), F.col("body"), schema)
-            some.select("doc_id", F.to_json("message").alias("document")).show(truncate=False)
+            store.read().limit(PREVIEW_ROWS).show(truncate=False)
             examples.where("is_train").show()
 
         fit, auc = fit_and_evaluate(materialize(location_counts(examples, "is_train")))
@@ -101,12 +100,20 @@ class TrainJob(_ModelSavingJob):
             scored.where(~F.col("is_train")).select(*shown).show(truncate=False)
         return scored.select(*shown, *PARAMETERS, F.lit(auc).cast("double").alias("auc"))
 
+    @property
+    def fields(self) -> ReplaceTable:
+        """The whole schema of the documents, which is kept beside the model."""
+        return ReplaceTable(self.spark, f"{self.model.rstrip('/')}-fields")
+
     def _schema_of(self, documents: DataFrame) -> StructType:
         if not self.infer_schema:
             return MESSAGE
-        schema = infer_schema(document_shapes(documents, F.col("body")))
-        logger.info("schema of the documents:\n%s", schema.treeString())
-        return schema
+        fields = self.fields.replace(field_table(document_shapes(documents, F.col("body"))))
+        if logger.isEnabledFor(logging.INFO):
+            path = F.array_join("keys", ".", "[]")
+            for row in fields.orderBy("keys").select(path, "field_type").toLocalIterator():
+                logger.info("document field %s: %s", *row)
+        return schema_of(fields, TRAINING_FIELDS)
 
 
 @dataclass

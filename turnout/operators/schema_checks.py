@@ -1,9 +1,9 @@
 """What schemaless messages really hold, and how that compares with the declared layout.
 
-The input of every function is ``document_shapes``.
+The ``shapes`` that these functions start from are ``document_shapes``.
 """
 
-import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +21,6 @@ from pyspark.sql.types import (
 from turnout.schemas import DECLARED_MESSAGE, MESSAGE, field_paths
 from turnout.session import literal_table, materialize
 
-logger = logging.getLogger(__name__)
-
-MAX_SCHEMA_FIELDS = 500
-MAX_SCHEMA_DEPTH = 8
-
 # For each declared type, its name in reports and the kinds of value that fit it.
 _DECLARED_TYPES = {
     StructType: ("object", ["object"]),
@@ -33,6 +28,12 @@ _DECLARED_TYPES = {
     LongType: ("integer", ["integer"]),
     DoubleType: ("number", ["integer", "big_integer", "number"]),
 }
+_FIELD_TYPES = {
+    StructType: "object",
+    StringType: "string",
+    LongType: "integer",
+    DoubleType: "number",
+}
 _SCALAR_TYPES = {"boolean": BooleanType(), "integer": LongType(), "number": DoubleType()}
 
 
@@ -68,46 +69,55 @@ def _types_by(shapes: DataFrame, identity: str) -> DataFrame:
     )
 
 
-def infer_schema(shapes: DataFrame, known: StructType = MESSAGE) -> StructType:
-    """A schema to read the documents with: the known layout plus every other field found.
+def field_table(shapes: DataFrame, known: StructType = MESSAGE) -> DataFrame:
+    """The schema of the documents as a table, with a row for every field at any depth.
 
-    Known fields keep their types, as one quoted latitude would otherwise turn all of them into
-    text. Of keys that differ only in case, which Spark cannot tell apart, the known or more common
-    one stays. Fields nested too deeply to be useful as columns are read as JSON text.
+    A field has its ``keys``, ``field_type`` and ``n_documents``. Known fields are always there and
+    keep their types, as one quoted latitude would otherwise turn all of them into text.
     """
-    found = (
+    declared = literal_table(
+        shapes.sparkSession,
+        [(path.split("."), _FIELD_TYPES[type(kind)]) for path, kind in field_paths(known)],
+        "keys array<string>, declared_type string",
+    )
+    field_type = F.coalesce(F.max("declared_type"), F.max("inferred_type"))
+    return (
         _types_by(shapes, "keys")
-        .where(F.size("keys") <= MAX_SCHEMA_DEPTH)
-        .orderBy(F.desc("n_documents"), F.size("keys"), "keys")
-        .take(MAX_SCHEMA_FIELDS)
+        .unionByName(declared, allowMissingColumns=True)
+        .fillna(0, "n_documents")
+        .groupBy("keys")
+        .agg(field_type.alias("field_type"), F.sum("n_documents").alias("n_documents"))
     )
-    if len(found) == MAX_SCHEMA_FIELDS:
-        logger.warning("the schema has only the %d most common fields", MAX_SCHEMA_FIELDS)
+
+
+def schema_of(fields: DataFrame, paths: Iterable[str] | None = None) -> StructType:
+    """The part of a ``field_table`` on the way to some dotted paths, or else all of it.
+
+    Only that part is collected. Of keys that differ only in case, which columns cannot, the more
+    common one is read.
+    """
+    if paths is not None:
+        split = [path.split(".") for path in paths]
+        wanted = [F.lit(keys[:depth]) for keys in split for depth in range(1, len(keys) + 1)]
+        fields = fields.where(F.array_contains(F.array(*wanted), F.col("keys")))
     members: dict[tuple, dict[str | None, str]] = {}
-    for row in found:
+    for row in fields.orderBy(F.desc("n_documents"), "keys").collect():
         *parent, key = row["keys"]
-        members.setdefault(tuple(parent), {})[key] = row.inferred_type
+        members.setdefault(tuple(parent), {})[key] = row.field_type
 
-    def build(keys: tuple, inferred_type: str | None, declared: DataType | None) -> DataType:
+    def build(keys: tuple, field_type: str) -> DataType:
         within = members.get(keys, {})
-        if declared is not None and not isinstance(declared, StructType):
-            return declared
-        if declared is None and inferred_type == "array" and None in within:
-            return ArrayType(build((*keys, None), within[None], None))
-        if declared is None and not (inferred_type == "object" and within):
-            return _SCALAR_TYPES.get(inferred_type, StringType())
-        declared_types = {field.name: field.dataType for field in declared or []}
+        if field_type == "array" and None in within:
+            return ArrayType(build((*keys, None), within[None]))
+        if keys and not (field_type == "object" and within):
+            return _SCALAR_TYPES.get(field_type, StringType())
         names: dict[str, str] = {}
-        for name in filter(None, [*declared_types, *within]):
+        for name in filter(None, within):
             names.setdefault(name.upper().casefold(), name)
-        return StructType(
-            [
-                StructField(name, build((*keys, name), within.get(name), declared_types.get(name)))
-                for name in names.values()
-            ]
-        )
+        columns = sorted(names.values())
+        return StructType([StructField(key, build((*keys, key), within[key])) for key in columns])
 
-    return build((), "object", known)
+    return build((), "object")
 
 
 def audit_declared_types(shapes: DataFrame, schema: StructType = DECLARED_MESSAGE) -> DataFrame:
