@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests import checks
 from tests.checks import as_points, assert_best_model, assert_same_rows, pairwise_auc, plan_of
 from tests.made_up import DAY_MS, START, START_MS
-from turnout.operators import ranking, sketches
+from turnout.operators import group_fitting, ranking, sketches
 from turnout.operators.examples import location_counts
 from turnout.operators.group_fitting import fit_groups
 from turnout.operators.joins import lookup_side, pair_with_each
@@ -88,6 +88,17 @@ def test_the_cluster_fits_constant_coordinates_and_skips_single_labels(spark):
     assert_best_model(as_points(on_a_meridian), (row.coef_lat, row.coef_lon, row.intercept))
 
 
+def test_models_of_all_earlier_periods_store_no_row_twice(spark, monkeypatch):
+    monkeypatch.delattr(group_fitting, "materialize")
+    weeks = [made_up_examples(f"week {number:03d}", 12) for number in range(110)]
+    counts = location_counts(literal_table(spark, sum(weeks, []), EXAMPLES), "country")
+    fitted = sorted(group_fitting.fit_before_each(counts, "country").collect())
+    assert [row.n_examples for row in fitted] == list(range(12, 12 * 110, 12))
+    for n_weeks in (5, 109):
+        row, points = fitted[n_weeks - 1], as_points(sum(weeks[:n_weeks], []))
+        assert_best_model(points, (row.coef_lat, row.coef_lon, row.intercept))
+
+
 def test_estimates_hold_when_the_sketches_of_many_tasks_are_merged(spark, monkeypatch):
     monkeypatch.setattr(sketches, "_N_FIRST_MERGES", 3)
     n_rows, percents, value = 1_000_000, [1, 50, 99], F.col("id")

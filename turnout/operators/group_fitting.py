@@ -7,8 +7,9 @@ with one aggregation per Newton step, so no task ever holds one of them.
 The objective is the one of ``fitting``.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+import itertools
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 from turnout.functions.numeric import sigmoid, total_log_loss
 from turnout.model import PENALTY
 from turnout.operators.examples import summed_counts
+from turnout.operators.joins import pair_with_each
 from turnout.operators.newton import NewtonSearch
 from turnout.schemas import FEATURES
 from turnout.session import cached, literal_table, materialize
@@ -30,6 +32,9 @@ _FITTED = """
     penalty double, n_examples bigint, n_yes bigint, coef_lat double, coef_lon double,
     intercept double, log_loss double
 """
+_TRIALS = """
+    search_no int, group_no int, mean array<double>, scale array<double>, trial array<double>
+"""
 
 
 def fit_groups(
@@ -58,11 +63,37 @@ def fit_groups(
         f"{key_schema.toDDL()}, group_no int",
     )
     large_rows = rows.join(numbered, keys).select("group_no", *FEATURES, "n_pos", "n_neg")
-    large_fits = literal_table(spark, _fit_on_cluster(large_rows, large, penalties), schema)
+    groups = {tuple(row.key): _Group.of(row) for row in large}
+    fits = _fit_on_cluster(
+        large_rows, groups, penalties, lambda rows, trials: rows.join(trials, "group_no")
+    )
+    large_fits = literal_table(spark, fits, schema)
     small_fits = _fit_in_tasks(rows.join(numbered, keys, "left_anti"), keys, penalties, schema)
     return small_fits.unionByName(large_fits)
 
 
+def fit_before_each(counts: DataFrame, period: str) -> DataFrame:
+    """Like ``fit_groups``, but each period's model is fitted to the counts of all earlier periods.
+
+    The counts are read once per Newton step and should be stored. A task adds each row's terms to
+    the sums of all later models, so rows are never stored or shuffled once per model. Only a few
+    numbers per period are collected.
+    """
+    described = _describe_groups(counts, [period]).orderBy(period).collect()
+    totals = itertools.accumulate(map(_Group.of, described))
+    groups = {tuple(row.key): earlier for row, earlier in zip(described[1:], totals)}
+    key_schema = counts.select(period).schema.toNullable().toDDL()
+    numbers = [(*row.key, number) for number, row in enumerate(described)]
+    periods = literal_table(counts.sparkSession, numbers, f"{key_schema}, period_no int")
+    fits = _fit_on_cluster(
+        counts.join(periods, period),
+        groups,
+        [PENALTY],
+        lambda rows, trials: pair_with_each(rows, trials).where("period_no <= group_no"),
+    )
+    return literal_table(counts.sparkSession, fits, f"{key_schema}, {_FITTED}")
+
+
 @dataclass(frozen=True)
 class _Group:
     """A group's label counts, and the mean, squared deviations and range of both coordinates."""
@@ -71,12 +102,29 @@ class _Group:
     n_neg: int
     mean: Sequence[float]
     squared_deviations: Sequence[float]
-    spread: Sequence[float]
+    lowest: Sequence[float]
+    highest: Sequence[float]
+
+    @classmethod
+    def of(cls, described: Row) -> "_Group":
+        return cls(*(described[field.name] for field in fields(cls)))
+
+    def __add__(self, other: "_Group") -> "_Group":
+        n_own, n_other = self.n_pos + self.n_neg, other.n_pos + other.n_neg
+        shift, share = np.subtract(other.mean, self.mean), n_other / (n_own + n_other)
+        return _Group(
+            self.n_pos + other.n_pos,
+            self.n_neg + other.n_neg,
+            self.mean + shift * share,
+            np.add(self.squared_deviations, other.squared_deviations) + shift**2 * n_own * share,
+            np.minimum(self.lowest, other.lowest),
+            np.maximum(self.highest, other.highest),
+        )
 
     @property
     def scale(self) -> np.ndarray:
         """The search works on ``(x - mean) * scale``. A constant coordinate gets the scale 0."""
-        varies = (np.asarray(self.spread) > 0) & (np.asarray(self.squared_deviations) > 0)
+        varies = np.less(self.lowest, self.highest) & (np.asarray(self.squared_deviations) > 0)
         variance = np.where(varies, self.squared_deviations, np.inf) / (self.n_pos + self.n_neg - 1)
         return 1 / np.sqrt(variance)
 
@@ -116,7 +164,7 @@ def _fit_in_memory(counts: pa.Table, penalties: Sequence[float]) -> Iterator[tup
     mean = (x * n_here).sum(axis=1) / n_all
     centred = x - mean[:, None]
     deviations = (centred**2 * n_here).sum(axis=1)
-    group = _Group(int(n_pos.sum()), int(n_neg.sum()), mean, deviations, np.ptp(x, axis=1))
+    group = _Group(int(n_pos.sum()), int(n_neg.sum()), mean, deviations, x.min(1), x.max(1))
     z = np.vstack([centred * group.scale[:, None], np.ones(len(n_here))])
     for search in map(group.new_search, penalties):
         while not search.done:
@@ -145,13 +193,19 @@ def _describe_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
         *summed_counts(),
         F.array(*means).alias("mean"),
         F.array(*deviations).alias("squared_deviations"),
-        F.array(*(F.max(x) - F.min(x) for x in features)).alias("spread"),
+        F.array(*map(F.min, features)).alias("lowest"),
+        F.array(*map(F.max, features)).alias("highest"),
     )
 
 
-def _fit_on_cluster(rows: DataFrame, large: list[Row], penalties: Sequence[float]) -> list[tuple]:
-    """Fit the described groups, whose rows carry their place in the list as ``group_no``."""
-    groups = [_Group(g.n_pos, g.n_neg, g.mean, g.squared_deviations, g.spread) for g in large]
+def _fit_on_cluster(
+    rows: DataFrame,
+    groups_by_key: dict[tuple, _Group],
+    penalties: Sequence[float],
+    pair: Callable[[DataFrame, DataFrame], DataFrame],
+) -> list[tuple]:
+    """Fit the groups. ``pair`` gives each row the trials, by ``group_no``, that it counts for."""
+    keys, groups = list(groups_by_key), list(groups_by_key.values())
     searches = [
         (group_no, group.new_search(penalty))
         for group_no, group in enumerate(groups)
@@ -164,22 +218,17 @@ def _fit_on_cluster(rows: DataFrame, large: list[Row], penalties: Sequence[float
             for search_no, (group_no, search) in enumerate(searches)
             if not search.done
         ]:
-            for search_no, loss, gradient, hessian in _evaluate_trials(rows, trials).collect():
+            paired = pair(rows, literal_table(rows.sparkSession, trials, _TRIALS))
+            for search_no, loss, gradient, hessian in _evaluate_trials(paired).collect():
                 _, search = searches[search_no]
                 search.update(loss, np.array(gradient), np.reshape(hessian, (3, 3)))
-    return [(*large[no].key, *groups[no].fitted(search)) for no, search in searches]
+    return [(*keys[no], *groups[no].fitted(search)) for no, search in searches]
 
 
-def _evaluate_trials(rows: DataFrame, points: list[tuple]) -> DataFrame:
+def _evaluate_trials(paired: DataFrame) -> DataFrame:
     """The mean loss, gradient and Hessian of each search at its trial point, in one pass."""
-    trials = literal_table(
-        rows.sparkSession,
-        points,
-        "search_no int, group_no int, mean array<double>, scale array<double>, trial array<double>",
-    )
     at_trial = (
-        rows.join(trials, "group_no")
-        .withColumn("z_lat", F.expr("(group_lat - mean[0]) * scale[0]"))
+        paired.withColumn("z_lat", F.expr("(group_lat - mean[0]) * scale[0]"))
         .withColumn("z_lon", F.expr("(group_lon - mean[1]) * scale[1]"))
         .withColumn("margin", F.expr("trial[0] * z_lat + trial[1] * z_lon + trial[2]"))
         .withColumns({"p": sigmoid(F.col("margin")), "n": F.col("n_pos") + F.col("n_neg")})

@@ -3,12 +3,12 @@
 import statistics
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.times import utc_week
 from turnout.operators.examples import location_counts
-from turnout.operators.group_fitting import fit_groups
+from turnout.operators.group_fitting import fit_before_each, fit_groups
 from turnout.operators.joins import lookup_side
 from turnout.operators.ranking import area_under_roc
 from turnout.operators.scoring import margin
@@ -58,20 +58,13 @@ def backtest_weekly(examples: DataFrame) -> DataFrame:
     """For each week, fit a model to all earlier replies and test it on the week's own."""
     dated = examples.withColumn("week_start", utc_week(F.col("m_time"))).dropna(subset="week_start")
     counts = materialize(location_counts(dated, "week_start"))
-
-    # The calendar bounds this list: the years 1970 to 9999 have fewer than 420,000 weeks.
-    mondays = sorted(row.week_start for row in counts.select("week_start").distinct().collect())
-    weeks = literal_table(
-        examples.sparkSession, list(enumerate(mondays)), "week_no int, week_start date"
-    )
-    counts = counts.join(weeks, "week_start")
-
-    fitted = fit_groups(_counts_before_each_week(counts, len(mondays) - 1), ["week_no"])
-    models = lookup_side(fitted.selectExpr("week_no", "n_examples AS n_train", *PARAMETERS))
-    tested = counts.join(models, "week_no").withColumn("margin", margin())
+    # The calendar bounds the models: the years 1970 to 9999 have fewer than 420,000 weeks.
+    fitted = fit_before_each(counts, "week_start")
+    models = lookup_side(fitted.selectExpr("week_start", "n_examples AS n_train", *PARAMETERS))
+    tested = counts.join(models, "week_start").withColumn("margin", margin())
     return (
-        area_under_roc(tested, ["week_no", "week_start"])
-        .join(models, "week_no")
+        area_under_roc(tested, ["week_start"])
+        .join(models, "week_start")
         .selectExpr("week_start", "n_train", "n_pos + n_neg AS n_test", *PARAMETERS, "auc")
     )
 
@@ -95,19 +88,3 @@ def _counts_by_fold(examples: DataFrame, n_folds: int) -> DataFrame:
         .select(*FEATURES, F.inline("sides"))
         .where(F.col("n_pos") + F.col("n_neg") > 0)
     )
-
-
-def _counts_before_each_week(counts: DataFrame, last_week_no: int) -> DataFrame:
-    """One row per week and location seen before it, with the counts of all earlier weeks.
-
-    A location's running total holds from the week after one visit to the week of the next.
-    """
-    visits = Window.partitionBy(*FEATURES).orderBy("week_no")
-    totals = counts.where(F.col("week_no") < last_week_no).select(
-        *FEATURES,
-        F.sum("n_pos").over(visits).alias("n_pos"),
-        F.sum("n_neg").over(visits).alias("n_neg"),
-        (F.col("week_no") + 1).alias("from_week"),
-        F.lead("week_no", default=last_week_no).over(visits).alias("to_week"),
-    )
-    return totals.withColumn("week_no", F.explode(F.sequence("from_week", "to_week")))
