@@ -3,7 +3,9 @@
 import io
 import json
 import math
-from collections.abc import Iterable, Iterator
+import time
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest import mock
@@ -58,21 +60,31 @@ def plan_of(rows: DataFrame) -> str:
 
 
 @contextmanager
-def failing_once(place: str) -> Iterator[None]:
-    """Crash the next write whose path contains ``place``, after its files are written."""
-    publishing, crashes = Location.publishing, []
+def failing_once(place: str, n_spared: int = 0) -> Iterator[None]:
+    """Crash one write whose path contains ``place``, after its files are written."""
+    publishing, writes = Location.publishing, []
 
     @contextmanager
     def crashing(folder: Location, name: str) -> Iterator[Location]:
         with publishing(folder, name) as hidden:
             yield hidden
-            if place in hidden.path and not crashes:
-                crashes.append(hidden.path)
-                raise OSError("crash staged by the test")
+            if place in hidden.path:
+                writes.append(hidden.path)
+                if len(writes) == n_spared + 1:
+                    raise OSError("crash staged by the test")
 
     with mock.patch.object(Location, "publishing", crashing):
         yield
-    assert crashes
+    assert len(writes) > n_spared
+
+
+def wait_until(condition: Callable[[], bool], jobs: Iterable[Future], seconds: float = 120) -> None:
+    """Wait for something that jobs in the background should bring about."""
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert not [job.result() for job in jobs if job.done()]
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
 
 
 @contextmanager

@@ -101,6 +101,8 @@ def typical_replies(count: int, seed: int = 0) -> list[str]:
     return replies
 
 
+INFINITELY_FAR = reply(lat=0.125).replace("0.125", "1e999")
+
 JUNK = [
     None,
     b"\xff\xfe{}",

@@ -160,3 +160,11 @@ def test_a_preview_does_not_depend_on_the_order_of_arrival(spark, folder, settin
     preview = job.read().orderBy("row_no").select("log_partition", "log_offset", "has_more")
     assert preview.collect() == expected
     assert f"Batch at {START_MS} ms\n  (0.0,[1.5,2.5])\n" in capsys.readouterr().out
+
+
+def test_every_batch_of_a_long_backlog_is_printed(spark, folder, settings, capsys):
+    job = PreviewJob(spark, table=folder("table"), **settings)
+    deliver(job.log, log_rows([reply()] * 1500, [number / 2 for number in range(1500)]))
+    job.run()
+    printed = capsys.readouterr().out
+    assert (printed.count("Batch at"), printed.count("(1.0,[10.0,20.0])")) == (150, 1500)

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import time
 from dataclasses import replace
 from pathlib import Path
 
@@ -12,8 +13,16 @@ from pyspark.mllib.classification import LogisticRegressionWithSGD
 from pyspark.mllib.regression import LabeledPoint
 
 from tests import checks
-from tests.checks import as_points, assert_same_rows, failing_once, losing_executors, rows_of
-from tests.made_up import START_MS, deliver, log_rows, reply, typical_replies
+from tests.checks import (
+    as_points,
+    assert_same_rows,
+    failing_once,
+    forget_last_commit,
+    losing_executors,
+    rows_of,
+    wait_until,
+)
+from tests.made_up import INFINITELY_FAR, START_MS, deliver, log_rows, reply, typical_replies
 from turnout.model import ResponseModel
 from turnout.operators.messages import labelled_points
 from turnout.plans import online_learning
@@ -23,6 +32,7 @@ from turnout.sources.models import save_model
 from turnout.streaming import online
 from turnout.streaming.online import OnlineLearningJob
 from turnout.streaming.progress import OffsetLog
+from turnout.streaming.services import running
 
 # Four batches of 50 points each.
 RECORDS = log_rows(typical_replies(200))
@@ -73,7 +83,7 @@ def test_predicting_then_training_step_by_step(spark, data_dir):
 def learner(spark, root: Path, **settings) -> OnlineLearningJob:
     names = ("log", "predictions", "weights", "quarantine", "progress")
     places = {name: str(root / name) for name in names}
-    defaults = {"start_at": "earliest", "drain": True, "scaled": True}
+    defaults = {"start_at": "earliest", "drain": True, "scaled": True, "max_steps": 4}
     return OnlineLearningJob(spark, **places | defaults | settings)
 
 
@@ -92,9 +102,11 @@ def assert_same_outcome(job: OnlineLearningJob, unbroken: OnlineLearningJob) ->
 
 
 @pytest.mark.filterwarnings("ignore::FutureWarning")
-def test_weights_equal_those_of_mllib(spark, unbroken):
+def test_weights_equal_those_of_mllib(spark, tmp_path, unbroken):
+    job = learner(spark, tmp_path, log=unbroken.log, max_steps=50)
+    job.run()
     points = labelled_points(FileLog(spark, unbroken.log).read()).orderBy("log_offset").collect()
-    last_steps = sorted(unbroken.steps.read().where("step = n_steps").collect())
+    last_steps = sorted(job.steps.read().where("step = n_steps").collect())
     weights = [0.0, 0.0]
     for batch, step in zip(itertools.batched(points, 50), last_steps, strict=True):
         examples = [LabeledPoint(p.label, [p.group_lat / 90, p.group_lon / 180]) for p in batch]
@@ -112,14 +124,19 @@ def test_lines_are_written_in_one_folder_per_batch(unbroken):
     assert set(lines) == {"(0.0,0.0)", "(0.0,1.0)", "(1.0,0.0)", "(1.0,1.0)"}
 
 
-def test_large_batches_stay_distributed_and_give_the_same_weights(spark, tmp_path):
-    small_batch = log_rows([reply(), reply(5.0, 5.0, "no")], [20, 21], partition=1)
-    log = deliver(str(tmp_path / "log"), RECORDS[:100] + small_batch)
-    in_task = learner(spark, tmp_path / "in_task", log=log, max_steps=4)
-    distributed = learner(spark, tmp_path / "distributed", log=log, max_steps=4, task_locations=5)
-    in_task.run()
-    distributed.run()
-    assert_same_outcome(distributed, in_task)
+def test_raw_weights_are_identical_under_any_files_limits_and_partitioning(spark, tmp_path):
+    by_partition = [[(number, *row[1:]) for row in RECORDS[number:100:3]] for number in range(3)]
+    whole = learner(spark, tmp_path / "whole", scaled=False, max_steps=50, min_tasks=1)
+    split = learner(spark, tmp_path / "split", scaled=False, max_steps=50, min_tasks=5)
+    deliver(whole.log, sum(by_partition, []))
+    for records in by_partition:
+        deliver(split.log, records)
+    whole.run()
+    replace(split, batch_limit=1).run()
+    assert len(list(Path(split.progress).glob("staged/commit=*"))) == 3
+    paths = [sorted(row[:4] for row in job.steps.read().collect()) for job in (whole, split)]
+    assert paths[0] == paths[1]
+    assert_same_outcome(split, whole)
 
 
 def test_micro_batches_that_end_within_a_batch(spark, tmp_path, unbroken):
@@ -130,52 +147,66 @@ def test_micro_batches_that_end_within_a_batch(spark, tmp_path, unbroken):
     assert_same_outcome(job, unbroken)
 
 
-def test_a_backlog_is_worked_off_in_several_commits(spark, tmp_path, unbroken, monkeypatch):
-    monkeypatch.setattr(online, "_MAX_BATCHES_PER_COMMIT", 3)
-    job = learner(spark, tmp_path, log=unbroken.log)
-    job.run()
+def test_a_live_job_works_off_its_backlog_without_new_input(spark, tmp_path, unbroken, monkeypatch):
+    monkeypatch.setattr(online, "_BATCHES_PER_COMMIT", 3)
+    job = learner(spark, tmp_path, drain=False, batch_limit=1)
+    deliver(job.log, RECORDS[::2])
+    deliver(job.log, RECORDS[1::2])
+    with running([job]) as jobs:
+        wait_until(lambda: OffsetLog(job).read().count() == 4, jobs)
     assert len(list(Path(job.weights).glob("commit=*"))) == 2
     assert_same_outcome(job, unbroken)
 
 
+def test_a_live_batch_is_written_when_its_interval_ends_and_no_sooner(spark, tmp_path):
+    job = learner(spark, tmp_path, drain=False, interval_seconds=1)
+    soon = time.time() + 4
+    deliver(job.log, log_rows([reply(), reply()], [soon - START_MS / 1000, 10**9]))
+    with running([job]) as jobs:
+        wait_until(lambda: not OffsetLog(job).read().isEmpty(), jobs)
+    [written] = Path(job.predictions).glob("commit=*/batch_ms=*")
+    assert written.stat().st_mtime >= math.ceil(soon)
+    assert OffsetLog(job).read().select("until_offset").collect() == [(1,)]
+
+
 @pytest.mark.parametrize(
-    "place", ["/weights/", "/predictions/", "/open_points/", "/learner/", "/offset_ranges/"]
+    ("place", "n_spared"),
+    [
+        *((place, 0) for place in ("/staged/", "/weights/", "/predictions/", "/offset_ranges/")),
+        *(("/learner/", n_spared) for n_spared in range(3)),
+    ],
 )
-def test_a_crash_at_any_write_trains_no_batch_twice(spark, tmp_path, unbroken, place):
+def test_a_crash_at_any_write_trains_no_batch_twice(spark, tmp_path, unbroken, place, n_spared):
     job = learner(spark, tmp_path)
     deliver(job.log, RECORDS[:70])
     replace(job, leave_open=True).run()
     deliver(job.log, RECORDS[70:160])
-    with failing_once(place), pytest.raises(StreamingQueryException):
-        job.run()
+    with failing_once(place, n_spared), pytest.raises((StreamingQueryException, OSError)):
+        replace(job, leave_open=True).run()
+    n_recorded = sum(row.n_records for row in OffsetLog(job).read().collect())
+    assert n_recorded <= job.read_predictions().count()
     deliver(job.log, RECORDS[160:])
     job.run()
     assert_same_outcome(job, unbroken)
 
 
-def test_a_crash_while_closing_the_last_batch(spark, tmp_path, unbroken):
+def test_a_crash_while_closing_the_last_batch_and_a_replay(spark, tmp_path, unbroken):
     job = learner(spark, tmp_path)
     deliver(job.log, RECORDS[:100])
     replace(job, leave_open=True).run()
     with failing_once("/predictions/"), pytest.raises(OSError):
         job.run()
+    forget_last_commit(job.progress)
     deliver(job.log, RECORDS[100:])
     job.run()
     assert_same_outcome(job, unbroken)
 
 
-@pytest.mark.parametrize("place", ["/predictions/", "/offset_ranges/"])
-def test_finishing_after_a_stop_within_a_batch_trains_nothing_twice(
-    spark, tmp_path, unbroken, place
-):
-    job = learner(spark, tmp_path)
-    deliver(job.log, RECORDS[:70])
-    replace(job, leave_open=True).run()
-    deliver(job.log, RECORDS[70:150])
-    with failing_once(place), pytest.raises(StreamingQueryException):
-        job.run()
-    job.finish()
-    deliver(job.log, RECORDS[150:])
+def test_pauses_within_a_file_and_within_a_batch(spark, tmp_path, unbroken):
+    job = learner(spark, tmp_path, log=unbroken.log)
+    for seconds, n_trained in ((7, 1), (15, 3)):
+        replace(job, until_micros=(START_MS + 1000 * seconds) * 1000).run()
+        assert job.steps.read().where("step = 1").count() == n_trained
     job.run()
     assert_same_outcome(job, unbroken)
 
@@ -213,10 +244,19 @@ def test_a_restart_goes_on_from_the_stored_weights_not_from_the_saved_model(spar
 
 def test_records_without_a_usable_point_are_set_aside(spark, tmp_path, capsys):
     job = learner(spark, tmp_path, scaled=False)
-    infinite = reply(lat=0.125).replace("0.125", "1e999")
-    deliver(job.log, log_rows(["ping", infinite, reply(lat=None), reply(1.5, 2.5, "waitlist")]))
+    deliver(job.log, log_rows(["ping", reply(lat=None), reply(1.5, 2.5, "waitlist")]))
     job.run()
     reasons = job.quarantined.read().select("log_offset", "reason")
-    assert_same_rows(reasons, [(0, "not_json"), (1, "infinite_coordinates"), (2, "no_coordinates")])
+    assert_same_rows(reasons, [(0, "not_json"), (1, "no_coordinates")])
     assert job.read_predictions().collect() == [(START_MS, 0.0, 0.0)]
     assert f"Batch at {START_MS} ms\n  (0.0,[1.5,2.5])\n" in capsys.readouterr().out
+
+
+def test_an_infinite_point_is_predicted_but_not_learned_from(spark, tmp_path, unbroken):
+    job = learner(spark, tmp_path)
+    deliver(job.log, RECORDS + log_rows([INFINITELY_FAR] * 2, [1, 60], partition=1))
+    job.run()
+    steps = sorted(row[:4] for row in job.steps.read().collect())
+    assert steps[:-2] == sorted(row[:4] for row in unbroken.steps.read().collect())
+    assert steps[-1][2:] == steps[-3][2:]
+    assert job.read_predictions().count() == len(RECORDS) + 2

@@ -1,18 +1,21 @@
 """Several jobs behind one entry point."""
 
 from dataclasses import replace
+from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.ml import PipelineModel
 
-from tests.checks import assert_same_rows, failing_once, rows_of
-from tests.made_up import at, deliver, log_rows, reply, typical_replies
+from tests.checks import assert_same_rows, failing_once, probability, rows_of, wait_until
+from tests.made_up import INFINITELY_FAR, at, deliver, log_rows, reply, typical_replies
 from turnout.model import ResponseModel
 from turnout.plans import live_scoring
 from turnout.plans.live_scoring_sql import STREAM_SCORES
-from turnout.sources.models import load_model, save_model
+from turnout.sources.models import from_pipeline, load_model, load_newest_models, save_model
+from turnout.streaming import continuous
 from turnout.streaming.continuous import ContinuousService
-from turnout.streaming.services import AllConsumersService, FeedToScoresService
+from turnout.streaming.services import AllConsumersService, FeedToScoresService, running
 
 NEVER_SAYS_YES = ResponseModel(0.0, 0.0, -9.0, model_id=5)
 
@@ -55,6 +58,51 @@ def test_the_chain_scores_only_new_frames_when_it_runs_again(spark, folder):
         assert_same_rows(scored, [(frame[0], model_id) for frame in part])
 
 
+def test_an_infinite_coordinate_counts_for_every_consumer(spark, settings):
+    service = AllConsumersService(spark, **settings)
+    deliver(service.log, log_rows([INFINITELY_FAR, reply()]))
+    service.run()
+    assert service.account().select("n_archived", "n_online", "n_scored").first() == (2, 2, 2)
+
+
+def test_scoring_goes_on_during_a_fit_and_then_uses_its_model(spark, folder, settings, monkeypatch):
+    is_fitting, may_finish, fit = Event(), Event(), continuous.fit_and_evaluate
+
+    def slow_fit(counts):
+        is_fitting.set()
+        assert may_finish.wait(120)
+        return fit(counts)
+
+    monkeypatch.setattr(continuous, "fit_and_evaluate", slow_fit)
+    documents = deliver(folder("documents"), list(enumerate(typical_replies(60))), "rsvp_documents")
+    live = settings | {"drain": False, "poll_seconds": 0.1, "retrain_seconds": 600}
+    service = ContinuousService(spark, documents=documents, **live)
+    scores = service.scorer().table
+
+    deliver(service.log, [])
+    with running([service]) as jobs:
+        wait_until(is_fitting.is_set, jobs)
+        deliver(service.log, log_rows(typical_replies(5)))
+        wait_until(lambda: scores.read().count() == 5, jobs)
+        may_finish.set()
+        wait_until(lambda: load_model(spark, service.models).model_id == 6, jobs)
+        deliver(service.log, log_rows(typical_replies(5), partition=1))
+        wait_until(lambda: scores.read().count() == 10, jobs)
+
+    assert_same_rows(scores.read().select("log_partition", "model_id"), [(0, 5), (1, 6)] * 5)
+    assert_scored_by_the_named_model(spark, scores.read().collect(), service.models)
+    refitted = from_pipeline(PipelineModel.load(f"{service.models}/v000000002"))
+    assert replace(refitted, model_id=6) == load_model(spark, service.models)
+
+
+def assert_scored_by_the_named_model(spark, rows: list, models_folder: str) -> None:
+    models = {model.model_id: model for model in load_newest_models(spark, models_folder, 99)}
+    for row in rows:
+        model = models[row.model_id]
+        margin = model.intercept + model.coef_lat * row.group_lat + model.coef_lon * row.group_lon
+        assert row.probability == pytest.approx(probability(margin), abs=1e-12)
+
+
 def test_retraining_follows_the_archive_and_replaces_the_model(spark, folder, settings):
     stored = list(enumerate(reply(lat=-30.0, response="no") for _ in range(20)))
     documents = deliver(folder("documents"), stored, "rsvp_documents")
@@ -73,7 +121,8 @@ def test_retraining_follows_the_archive_and_replaces_the_model(spark, folder, se
 
 
 def test_continuous_scoring_scores_each_record_once_with_ever_newer_models(spark, data_dir):
-    rows = live_scoring.continuous_retrain_and_score(spark, data_dir).collect()
+    scores = live_scoring.continuous_retrain_and_score(spark, data_dir)
+    rows = scores.collect()
     statement = f"""
         SELECT log_partition, log_offset, probability FROM ({STREAM_SCORES})
         JOIN rsvp_log USING (log_partition, log_offset) ORDER BY logged_at"""
@@ -85,6 +134,8 @@ def test_continuous_scoring_scores_each_record_once_with_ever_newer_models(spark
     in_time_order = [model_of[position] for position in by_saved_model]
     assert in_time_order == sorted(in_time_order)
     assert in_time_order[:1] in ([], [saved_id])
-    for row in rows:
-        is_unchanged = row.probability == pytest.approx(by_saved_model[row[:2]], abs=1e-12)
-        assert is_unchanged or row.model_id > saved_id
+    if len({row.response == "no" for row in rows}) == 2:
+        assert in_time_order[-1] > saved_id
+    if rows:
+        models_folder = scores.inputFiles()[0].partition("/scores/")[0] + "/models"
+        assert_scored_by_the_named_model(spark, rows, models_folder)

@@ -1,28 +1,31 @@
 """Gradient descent on one batch of points after another: the arithmetic of online learning.
 
-Spark first reduces each batch to label counts per location. Each step then takes one aggregation
-over those counts. The steps depend on each other, so for a small batch their cost would be all
-latency: a batch that is measured to have few locations is stepped through within one task.
+Spark first reduces each batch to label counts per location, and caches them. Each step is then one
+aggregation over those counts. Its sums are taken in fixed point, where addition is exact, so the
+weights do not depend on how the counts are partitioned or on the order in which tasks finish.
+
+A coordinate such as 1e999 reads as infinity, and one step on it would ruin the weights. Such a
+point is counted and predicted like any other, but stays out of gradients and losses.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from turnout.functions.numeric import sigmoid, total_log_loss
+from turnout.operators.examples import has_finite_location, location_counts
 from turnout.schemas import FEATURES
 from turnout.session import cached
 
-# About 40 MB, on which a step in memory is still quicker than starting a Spark job.
-MAX_TASK_LOCATIONS = 1_000_000
+_MARGIN = "intercept + w_lat * group_lat + w_lon * group_lon"
+PREDICTS_YES = f"nanvl({_MARGIN}, 0D) > 0"
+
+_SUM_BITS = 61
 
 STEPS = """
     batch_ms bigint, step int, w_lat double, w_lon double, n_steps int, n_points bigint,
@@ -54,11 +57,6 @@ class Step(NamedTuple):
     frozen_loss: float
 
 
-class BatchSize(NamedTuple):
-    batch_ms: int
-    n_locations: int
-
-
 class Weights(NamedTuple):
     """The online model. Learning changes the two weights and never the intercept."""
 
@@ -81,68 +79,69 @@ class Assessment(NamedTuple):
         return self.false_pos + self.n_yes - self.true_pos
 
 
-class InMemoryBatch:
-    """A batch's location counts as arrays."""
+def stepping_session(spark: SparkSession) -> SparkSession:
+    """A session for many short jobs, in which re-planning would cost more than it saves."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.constraintPropagation.enabled", "false")
+    session.conf.set("spark.sql.ui.explainMode", "simple")
+    return session
 
-    def __init__(self, counts: pa.Table):
-        self._lat, self._lon = (counts[name].to_numpy() for name in FEATURES)
-        self._n_pos, self._n_neg = counts["n_pos"].to_numpy(), counts["n_neg"].to_numpy()
-        self._n_here = self._n_pos + self._n_neg
-        self._n_points = int(self._n_here.sum())
 
-    def _margin(self, weights: Weights) -> np.ndarray:
-        return weights.intercept + weights.w_lat * self._lat + weights.w_lon * self._lon
+@contextmanager
+def counted(points: DataFrame, n_tasks: int) -> Iterator["Batch"]:
+    """Prepare a batch from points that were read in a ``stepping_session``."""
+    points.sparkSession.conf.set("spark.sql.shuffle.partitions", n_tasks)
+    with cached(location_counts(points).withColumn("is_finite", has_finite_location())) as counts:
+        yield Batch(counts)
 
-    def gradient(self, weights: Weights) -> tuple[float, float]:
-        with np.errstate(over="ignore"):
-            expected = self._n_here / (1 + np.exp(-self._margin(weights)))
-        error = (expected - self._n_pos) / self._n_points
-        return float((error * self._lat).sum()), float((error * self._lon).sum())
-
-    def assess(self, weights: Weights) -> Assessment:
-        margin = self._margin(weights)
-        loss = self._n_pos * np.logaddexp(0, -margin) + self._n_neg * np.logaddexp(0, margin)
-        return Assessment(
-            self._n_points,
-            int(self._n_pos.sum()),
-            int(self._n_pos[margin > 0].sum()),
-            int(self._n_neg[margin > 0].sum()),
-            float(loss.sum() / self._n_points),
-        )
 
-
-class DistributedBatch:
-    """A batch's location counts as a DataFrame."""
+class Batch:
+    """The cached location counts of one batch."""
 
     def __init__(self, counts: DataFrame):
-        self._counts = counts
-
-    def _with_margin(self, weights: Weights) -> DataFrame:
-        # Plain literals are compiled into the generated code, which would be new at every step.
-        row = F.struct(*(F.lit(value).alias(name) for name, value in weights._asdict().items()))
-        margin = F.expr("intercept + w_lat * group_lat + w_lon * group_lon")
-        return self._counts.select("*", F.inline(F.array(row))).withColumn("margin", margin)
-
-    def gradient(self, weights: Weights) -> tuple[float, float]:
-        n_here = F.col("n_pos") + F.col("n_neg")
-        error = n_here * sigmoid(F.col("margin")) - F.col("n_pos")
-        means = (F.sum(error * F.col(name)) / F.sum(n_here) for name in FEATURES)
-        return tuple(self._with_margin(weights).agg(*means).first())
+        self._counts, self._finite_counts = counts, counts.where("is_finite")
+        self.n_points, self.n_yes, n_finite, *largest = counts.selectExpr(
+            "sum(n_pos + n_neg)",
+            "sum(n_pos)",
+            "greatest(sum(n_pos + n_neg) FILTER (WHERE is_finite), 1)",
+            *(f"greatest(max(abs({name})) FILTER (WHERE is_finite), 1D)" for name in FEATURES),
+        ).collect()[0]
+        # A term is split into whole units and a fraction, scaled so that neither sum overflows.
+        self._units = [math.ldexp(1, _SUM_BITS - math.frexp(value)[1]) for value in largest]
+        self._fractions = 2 ** (_SUM_BITS - n_finite.bit_length())
+        self._constants = {"n_finite": n_finite, "fractions": self._fractions}
+        self._constants |= {f"{name}_units": units for name, units in zip(FEATURES, self._units)}
+
+        error = F.expr("n_pos + n_neg") * sigmoid(F.expr(_MARGIN)) - F.col("n_pos")
+        self._sums = []
+        for name in FEATURES:
+            term = error / F.col("n_finite") * F.expr(f"{name} * {name}_units")
+            parts = term, term % 1.0 * F.col("fractions")
+            self._sums += [F.sum(part.try_cast("long")).alias("sum") for part in parts]
+
+    def gradient(self, weights: Weights) -> list[float]:
+        sums = self._aggregate(self._finite_counts, weights, self._sums)
+        return [
+            ((whole or 0) * self._fractions + (fraction or 0)) / self._fractions / units
+            for whole, fraction, units in zip(sums[::2], sums[1::2], self._units)
+        ]
 
     def assess(self, weights: Weights) -> Assessment:
-        margin, n_pos, n_neg = F.col("margin"), F.col("n_pos"), F.col("n_neg")
-        predicted = (margin > 0).cast("int")
-        figures = self._with_margin(weights).agg(
-            F.sum(n_pos + n_neg),
-            F.sum(n_pos),
-            F.sum(predicted * n_pos),
-            F.sum(predicted * n_neg),
-            F.sum(total_log_loss(margin, n_pos, n_neg)) / F.sum(n_pos + n_neg),
-        )
-        return Assessment(*figures.first())
-
+        loss = total_log_loss(F.expr(_MARGIN), F.col("n_pos"), F.col("n_neg")) / F.col("n_finite")
+        figures = [
+            *(F.expr(f"sum(if({PREDICTS_YES}, {name}, 0))") for name in ("n_pos", "n_neg")),
+            F.sum(F.when(F.col("is_finite"), loss)),
+        ]
+        found = self._aggregate(self._counts, weights, figures)
+        return Assessment(self.n_points, self.n_yes, *found)
 
-Batch = InMemoryBatch | DistributedBatch
+    def _aggregate(self, counts: DataFrame, weights: Weights, aggregates: list[Column]) -> Row:
+        # Plain literals are compiled into the generated code, which would be new at every step.
+        values = weights._asdict() | self._constants
+        fields = ", ".join(f"'{name}', double('{value!r}')" for name, value in values.items())
+        row = f"inline(array(named_struct({fields})))"
+        return counts.selectExpr("*", row).select(aggregates).collect()[0]
 
 
 @dataclass(frozen=True)
@@ -211,57 +210,3 @@ class Learner:
             total_points=step.total_points,
             total_wrong=step.total_wrong,
         )
-
-
-def first_batch_sizes(counts: DataFrame, n_batches: int) -> list[BatchSize]:
-    """Measure the earliest batches of location counts by ``batch_ms``."""
-    sizes = counts.groupBy("batch_ms").count().orderBy("batch_ms")
-    return [BatchSize(*row) for row in sizes.take(n_batches)]
-
-
-def train_in_order(
-    counts: DataFrame,
-    batches: Sequence[BatchSize],
-    learner: Learner,
-    max_task_locations: int = MAX_TASK_LOCATIONS,
-) -> list[Step]:
-    """Train on the given ``first_batch_sizes``. Neighbouring small batches share a task."""
-    steps = []
-    for run in _runs_within(batches, max_task_locations):
-        rows = counts.where(F.col("batch_ms").between(run[0].batch_ms, run[-1].batch_ms))
-        if run[0].n_locations > max_task_locations:
-            with cached(rows):
-                steps += learner.steps_on(run[0].batch_ms, DistributedBatch(rows))
-        else:
-            steps += _train_in_task(rows, run, learner)
-        learner = learner.after(steps[-1])
-    return steps
-
-
-def _train_in_task(counts: DataFrame, batches: list[BatchSize], learner: Learner) -> list[Step]:
-    schema = StructType.fromDDL(STEPS)
-    arrow_schema = to_arrow_schema(schema)
-
-    def train(table: pa.Table) -> pa.Table:
-        # A fixed order makes the sums, and so the weights, the same in every run.
-        rest = table.sort_by([(name, "ascending") for name in ("batch_ms", *FEATURES)])
-        steps, current = [], learner
-        for batch_ms, n_locations in batches:
-            steps += current.steps_on(batch_ms, InMemoryBatch(rest[:n_locations]))
-            rest, current = rest[n_locations:], current.after(steps[-1])
-        return pa.Table.from_pylist([step._asdict() for step in steps], arrow_schema)
-
-    return sorted(Step(*row) for row in counts.groupBy().applyInArrow(train, schema).collect())
-
-
-def _runs_within(batches: Sequence[BatchSize], limit: int) -> Iterator[list[BatchSize]]:
-    """Cut the list into runs whose sizes add up to the limit at most; a larger batch is alone."""
-    run, total = [], 0
-    for batch in batches:
-        if run and total + batch.n_locations > limit:
-            yield run
-            run, total = [], 0
-        run.append(batch)
-        total += batch.n_locations
-    if run:
-        yield run

@@ -1,5 +1,7 @@
 """Scoring the log as a stream, alone and together with other jobs."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,18 +39,13 @@ def score_stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the shared output, in which each record is scored once and names its model.
     """
     run = Run(spark, data_dir, "model-swap")
-    replay = run.replay(_SWAP_AFTER_SECONDS)
     job = ScoringJob(
-        spark,
-        model=run.folder("model"),
-        scores=run.folder("scores"),
-        **run.whole_log(log=replay.path),
+        spark, model=run.folder("model"), scores=run.folder("scores"), **run.whole_log()
     )
     newest_first = load_newest_models(spark, run.table("saved_models"), 2)
-    for model in (newest_first[-1], newest_first[0]):
+    for model, pause in zip((newest_first[-1], newest_first[0]), run.pauses(_SWAP_AFTER_SECONDS)):
         save_model(spark, model, job.model, overwrite=True)
-        replay.deliver_next()
-        job.run()
+        replace(job, until_micros=pause).run()
     return read_scores(spark, job.scores).select(*POSITION, "model_id", "probability", "prediction")
 
 
@@ -113,30 +110,21 @@ def shared_log_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def continuous_retrain_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the log into running archive and scoring jobs, with a refit every 20 seconds of it.
+    """Archive and score the log 20 seconds at a time, each time while a new model is being fitted.
 
     Returns one row per scored record, with the id of the model that was in service. Each fit sees
     the stored documents and all that has been archived until then.
     """
     run = Run(spark, data_dir, "continuous")
-    replay = run.replay(*_RETRAIN_AFTER_SECONDS)
     service = ContinuousService(
         spark,
         model=run.table("saved_models"),
         documents=run.table("rsvp_documents"),
         output=run.folder("output"),
-        poll_seconds=0.1,
-        **run.whole_log(log=replay.path, drain=False),
+        **run.whole_log(),
     )
-    replay.deliver_next()
-    with service.consuming() as queries:
-        while True:
-            for query in queries.values():
-                query.processAllAvailable()
-            if replay.is_finished:
-                break
-            service.retrain()
-            replay.deliver_next()
+    for pause in run.pauses(*_RETRAIN_AFTER_SECONDS):
+        replace(service, until_micros=pause).run()
     scores = service.scorer().table.read()
     return scores.select(*POSITION, "model_id", *FEATURES, "response", "probability", "prediction")
 

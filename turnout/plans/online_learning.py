@@ -51,11 +51,9 @@ def online_scaled_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the weights after each batch, which are those of an unbroken run.
     """
     run = Run(spark, data_dir, "online-restart")
-    replay = run.replay(_RESTART_AFTER_SECONDS)
-    job = replace(_learner(spark, run, scaled=True), log=replay.path)
-    while not replay.is_finished:
-        replay.deliver_next()
-        replace(job, leave_open=not replay.is_finished).run()
+    job = _learner(spark, run, scaled=True)
+    for pause in run.pauses(_RESTART_AFTER_SECONDS):
+        replace(job, until_micros=pause).run()
     return _last_steps(job).select("batch_ms", "n_points", "n_steps", "w_lat", "w_lon")
 
 
@@ -94,13 +92,12 @@ def labeled_point_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _learner(spark: SparkSession, run: Run, **settings) -> OnlineLearningJob:
-    # A stored table's files need not be in time order, so they are all taken in at once.
     return OnlineLearningJob(
         spark,
         predictions=run.folder("predictions"),
         weights=run.folder("weights"),
         quarantine=run.folder("quarantine"),
-        **run.whole_log(batch_limit=None),
+        **run.whole_log(),
         **settings,
     )
 

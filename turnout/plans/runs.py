@@ -1,11 +1,10 @@
 """Settings for running a job once over the whole of a dataset."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from turnout.session import new_work_folder
-from turnout.sources.dataset import records_to_parse, table_path
-from turnout.sources.logs import FileLog
+from turnout.sources.dataset import read_table, table_path
 
 # Jobs with several outputs cache each batch, at about ten times the size of its files.
 _BATCH_BYTES_PER_CORE = 64 * 2**20
@@ -40,33 +39,8 @@ class Run:
             **overrides,
         }
 
-    def replay(self, *cuts_in_seconds: int) -> "LogReplay":
-        records = records_to_parse(self._spark, self._data_dir)
-        return LogReplay(records, self.folder("log"), cuts_in_seconds)
-
-
-class LogReplay:
-    """Delivers a recorded log to a new one in parts, to rehearse what happens in between.
-
-    The parts are cut at the given times after the earliest record.
-    """
-
-    def __init__(self, records: DataFrame, path: str, cuts_in_seconds: tuple[int, ...]):
-        self.path = path
-        self._log = FileLog(records.sparkSession, path)
-        start = records.agg(F.min(F.unix_micros("logged_at"))).first()[0] or 0
-        self._parts = []
-        for seconds in cuts_in_seconds:
-            is_earlier = F.col("logged_at") < F.timestamp_micros(F.lit(start + seconds * 10**6))
-            self._parts.append(records.where(is_earlier))
-            records = records.where(~is_earlier)
-        self._parts.append(records)
-        self._n_delivered = 0
-
-    @property
-    def is_finished(self) -> bool:
-        return self._n_delivered == len(self._parts)
-
-    def deliver_next(self) -> None:
-        self._log.append(self._parts[self._n_delivered], f"delivery-{self._n_delivered}")
-        self._n_delivered += 1
+    def pauses(self, *seconds: int) -> list[int | None]:
+        """``until_micros`` for runs that end so long after the first record, and for the last."""
+        log = read_table(self._spark, self._data_dir, "rsvp_log")
+        start = log.agg(F.unix_micros(F.min("logged_at"))).first()[0] or 0
+        return [*(start + pause * 10**6 for pause in seconds), None]

@@ -59,7 +59,11 @@ class Location:
         qualified = self._path().makeQualified(default.getUri(), default.getWorkingDirectory())
         return qualified.toString() + "/"
 
-    def last_names(self, pattern: str, count: int) -> list[str]:
+    def names(self, pattern: str) -> list[str]:
+        """All names in this folder that match a glob pattern, in rising order."""
+        return self.last_names(pattern, None)[::-1]
+
+    def last_names(self, pattern: str, count: int | None) -> list[str]:
         """The last ``count`` names in this folder that match a glob pattern, in falling order."""
         file_system, path = (self / pattern)._resolve()
         matches = file_system.globStatus(path) or []
@@ -89,13 +93,16 @@ class Location:
     @contextmanager
     def publishing(self, name: str) -> Iterator["Location"]:
         """Yield a hidden path to write to, and give it its name if the block succeeds."""
-        hidden, target = self / f"_unfinished-{uuid.uuid4().hex}", self / name
+        hidden = self / f"_unfinished-{uuid.uuid4().hex}"
         yield hidden
+        hidden.rename(self / name)
+
+    def rename(self, target: "Location") -> None:
         if target.exists():
             raise FileExistsError(f"another writer has created {target.path}")
-        file_system, source = hidden._resolve()
+        file_system, source = self._resolve()
         if not file_system.rename(source, target._resolve()[1]):
-            raise OSError(f"could not rename {hidden.path} to {target.path}")
+            raise OSError(f"could not rename {self.path} to {target.path}")
 
     def read_bytes(self) -> bytes:
         file_system, path = self._resolve()
@@ -137,7 +144,7 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Location(spark, path)
 
-    def newest_numbers(self, count: int) -> list[int]:
+    def newest_numbers(self, count: int | None) -> list[int]:
         """The numbers of up to ``count`` published versions, newest first."""
         names = self.folder.last_names("v" + "[0-9]" * self._DIGITS, count)
         return [int(name.removeprefix("v")) for name in names]
@@ -161,13 +168,24 @@ class Versions:
         with self.folder.publishing(self._name(number)) as hidden:
             yield hidden
 
+    def hide_superseded(self) -> None:
+        """Give all versions but the current one names that Spark's readers pass over."""
+        for number in self.newest_numbers(None)[1:]:
+            self[number].rename(self.folder / f"_superseded-{self._name(number)}")
+
     def _name(self, number: int) -> str:
         return f"v{number:0{self._DIGITS}d}"
 
 
-def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a Parquet file, or all Parquet files beneath a folder."""
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+def current_path(spark: SparkSession, path: str) -> str:
+    """The version in use if a table has versions, and otherwise the table itself."""
+    version = Versions(spark, path).current()
+    return path if version is None else version.path
+
+
+def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read a Parquet file, or all Parquet files beneath a folder or its current version."""
+    return spark.read.load(current_path(spark, path), "parquet", schema, recursiveFileLookup=True)
 
 
 def stream_parquet(

@@ -4,10 +4,12 @@ Both give records with the columns of ``schemas.LOG_RECORDS``. Kafka needs Spark
 on the class path.
 """
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -19,6 +21,12 @@ StartPosition = Literal["newest", "earliest"]
 
 _KAFKA_SCHEME = "kafka://"
 _SEND_TIMEOUT_MS = 10_000
+_KAFKA_NEWEST = -1
+
+
+def file_micros() -> Column:
+    """When a record's file was written. A filter on it skips files without opening them."""
+    return F.unix_micros("_metadata.file_modification_time")
 
 
 @dataclass(frozen=True)
@@ -35,10 +43,7 @@ class FileLog:
         """Stream the records, in batches of at most ``batch_limit`` bytes of files."""
         records = stream_parquet(self.spark, self.path, schemas.LOG_RECORDS, batch_limit)
         skip_until = self._pinned_start(start_at, Location(self.spark, progress))
-        if skip_until is None:
-            return records
-        # A filter on file metadata skips the old files without opening them.
-        return records.where(F.unix_micros("_metadata.file_modification_time") > skip_until)
+        return records if skip_until is None else records.where(file_micros() > skip_until)
 
     def for_parsing(self, records: DataFrame) -> DataFrame:
         """Lay out records of the log as it is now, so that all cores can parse them."""
@@ -49,11 +54,11 @@ class FileLog:
         pin = progress / "start.json"
         if not pin.exists():
             with progress.publishing("start.json") as hidden:
-                newest = self._newest_file_time() if start_at == "newest" else None
+                newest = self.newest_file_time() if start_at == "newest" else None
                 hidden.write_json({"skip_until_micros": newest})
         return pin.read_json()["skip_until_micros"]
 
-    def _newest_file_time(self) -> int | None:
+    def newest_file_time(self) -> int | None:
         files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
         return files.agg(F.max(F.unix_micros("modificationTime"))).first()[0]
 
@@ -84,7 +89,14 @@ class KafkaLog:
         The connector itself keeps the start position in the progress folder. Readers share no
         consumer group, so none takes records from another.
         """
-        offsets = "latest" if start_at == "newest" else "earliest"
+        return self._stream("latest" if start_at == "newest" else "earliest", batch_limit)
+
+    def stream_from(self, next_offsets: Sequence[int | None], batch_limit: int | None) -> DataFrame:
+        """Stream from an offset in each of the topic's partitions. None is the newest position."""
+        offsets = (_KAFKA_NEWEST if offset is None else offset for offset in next_offsets)
+        return self._stream(json.dumps({self.topic: dict(enumerate(offsets))}), batch_limit)
+
+    def _stream(self, offsets: str, batch_limit: int | None) -> DataFrame:
         limit = {} if batch_limit is None else {"maxOffsetsPerTrigger": batch_limit}
         return self._records(self.spark.readStream, startingOffsets=offsets, **limit)
 

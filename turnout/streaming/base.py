@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, fields
+from threading import Event
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -11,9 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from turnout.settings import Job, setting
 from turnout.sources.files import Location
 from turnout.sources.logs import StartPosition, open_log
+from turnout.streaming.legs import Leg, Legs
 
 logger = logging.getLogger(__name__)
 
+_STOP_CHECK_SECONDS = 0.2
+
 
 @dataclass
 class StreamJob(Job):
@@ -28,31 +32,33 @@ class StreamJob(Job):
         """The query from source to sink, without trigger and checkpoint."""
         raise NotImplementedError
 
+    def checkpoint(self) -> str:
+        return self.progress
+
     def start(self) -> StreamingQuery:
         """Start the query in the background."""
         self._check_progress_is_apart()
-        writer = self.writer().option("checkpointLocation", self.progress)
+        writer = self.writer().option("checkpointLocation", self.checkpoint())
         if self.drain:
             return writer.trigger(availableNow=True).start()
         seconds = self.interval_seconds if self.poll_seconds is None else self.poll_seconds
         return writer.trigger(processingTime=f"{seconds:.3f} seconds").start()
 
-    def wait(self, query: StreamingQuery) -> None:
+    def wait(self, query: StreamingQuery, stop: Event | None = None) -> None:
         """Wait until the query has drained, is stopped or fails. A failure is logged and raised."""
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(_STOP_CHECK_SECONDS):
+                if stop and stop.is_set():
+                    break
         except StreamingQueryException as error:
             logger.error("%s failed: %s", type(self).__name__, error)
             raise
         finally:
             query.stop()
 
-    def finish(self) -> None:
-        """Do what is left to do once a drain has reached the end of its input."""
-
-    def run(self) -> None:
-        self.wait(self.start())
-        self.finish()
+    def run(self, stop: Event | None = None) -> None:
+        """Run until the input is drained, or until another thread sets ``stop``."""
+        self.wait(self.start(), stop)
 
     @property
     def interval_ms(self) -> int:
@@ -73,14 +79,36 @@ class LogSettings:
     log: str = setting("the message log: a path or kafka://host:port/topic")
     start_at: StartPosition = setting("where the first run starts; later runs resume", "newest")
     batch_limit: int | None = setting("most bytes of files, or Kafka records, per batch", None)
+    until_micros: int | None = setting("drain only what was logged before this epoch time", None)
 
 
 @dataclass
 class LogJob(LogSettings, StreamJob):
     """A streaming job that consumes the message log."""
 
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if self.until_micros is not None and not self.drain:
+            raise ValueError("only a draining job can read up to a time")
+
+    @property
+    def _legs(self) -> Legs:
+        return Legs(open_log(self.spark, self.log), self.progress)
+
+    def leg(self) -> Leg:
+        return self._legs.ending_at(self.until_micros)
+
+    def checkpoint(self) -> str:
+        return self.leg().folder_in(self.progress)
+
+    def run(self, stop: Event | None = None) -> None:
+        super().run(stop)
+        if not (stop and stop.is_set()):
+            self._legs.finish(self.leg())
+
     def stream_log(self) -> DataFrame:
-        return open_log(self.spark, self.log).stream(self.start_at, self.progress, self.batch_limit)
+        log = open_log(self.spark, self.log)
+        return self.leg().select(log.stream(self.start_at, self.progress, self.batch_limit))
 
     def records(self) -> DataFrame:
         """The stream of records for a job that parses them."""
@@ -98,16 +126,6 @@ def for_each_commit(rows: DataFrame, write: Callable[[DataFrame, str], None]) ->
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(batch, _commit_name(batch_id, query_id))
+        write(batch, f"{batch_id:010d}-{query_id}")
 
     return rows.writeStream.foreachBatch(write_batch)
-
-
-def next_commit(commit: str) -> str:
-    """The name that ``for_each_commit`` gives to the following micro-batch."""
-    batch_id, _, query_id = commit.partition("-")
-    return _commit_name(int(batch_id) + 1, query_id)
-
-
-def _commit_name(batch_id: int, query_id: str) -> str:
-    return f"{batch_id:010d}-{query_id}"

@@ -8,14 +8,13 @@ which is all that a fit needs, and adds only the documents archived since the la
 """
 
 import logging
-from collections.abc import Iterator
-from concurrent.futures import FIRST_EXCEPTION, Future, wait
-from contextlib import contextmanager
+from concurrent.futures import FIRST_EXCEPTION, wait
 from dataclasses import dataclass, replace
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from turnout.functions.splits import drawn_for_training
 from turnout.jobs.training import fit_and_evaluate
@@ -54,7 +53,8 @@ class _CountExamplesJob(StreamJob):
 
     def writer(self) -> DataStreamWriter:
         if self.documents is not None and not self.table.exists():
-            self._count(open_store(self.spark, self.documents).read(), "documents")
+            store = open_store(self.spark, self.documents)
+            self._count(store.for_parsing(store.read()), "documents")
         return for_each_commit(stream_parquet(self.spark, self.archive, DOCUMENTS), self._count)
 
     def _count(self, documents: DataFrame, commit: str) -> None:
@@ -85,26 +85,26 @@ class ContinuousService(LogService):
             **self.consumer_settings("scorer"),
         )
 
-    def run(self) -> None:
-        with self.consuming() as queries:
-            unfinished = set(queries)
+    def run(self, stop: Event | None = None) -> None:
+        """Fit at once and then after every pause, while the two consumers go on.
+
+        A run that has drained the whole log ends with one more fit.
+        """
+        stop = stop or Event()
+        if Versions(self.spark, self.models).current() is None:
+            save_model(self.spark, load_model(self.spark, self.model), self.models)
+        Location(self.spark, self.archiver().archive).make_folder()
+        with running([self.archiver(), self.scorer()], stop) as unfinished:
             while unfinished:
+                self.retrain()
                 finished, unfinished = wait(unfinished, self.retrain_seconds, FIRST_EXCEPTION)
                 for job in finished:
                     job.result()
+            if self.until_micros is None and not stop.is_set():
                 self.retrain()
 
-    @contextmanager
-    def consuming(self) -> Iterator[dict[Future, StreamingQuery]]:
-        """Archive and score in the background for the length of a block."""
-        if Versions(self.spark, self.models).current() is None:
-            save_model(self.spark, load_model(self.spark, self.model), self.models)
-        Location(self.spark, self.archiver().archive).make_folder()
-        with running([self.archiver(), self.scorer()]) as queries:
-            yield queries
-
     def retrain(self) -> None:
-        """If the archive has grown, fit a model and put it into service."""
+        """If there are new examples, fit a model and put it into service."""
         counting = _CountExamplesJob(
             self.spark,
             archive=self.archiver().archive,
@@ -114,13 +114,14 @@ class ContinuousService(LogService):
             progress=f"{self.progress}/trainer",
             drain=True,
         )
+        has_new_documents = self.documents is not None and not counting.table.exists()
         query = counting.start()
         counting.wait(query)
-        if not any(batch.numInputRows for batch in query.recentProgress):
+        if not (has_new_documents or any(batch.numInputRows for batch in query.recentProgress)):
             return
         fit, _ = fit_and_evaluate(materialize(counting.table.read()))
         if fit.model is not None:
             model_id = load_model(self.spark, self.models).model_id + 1
             model = replace(fit.model, model_id=model_id)
-            save_model(self.spark, model, self.models, overwrite=True)
+            save_model(self.spark, model, self.models, overwrite=True, pipeline=fit.pipeline)
             logger.info("now serving %s, fitted to %d examples", model, fit.n_examples)

@@ -1,18 +1,26 @@
 """Learning a model from the log, one batch after another.
 
 A *batch* here is the points logged within one interval, not whatever a trigger happened to pick
-up. A micro-batch can hold many of them, as when the job catches up, and can end in the middle of
-one. The newest batch therefore stays open until a later point shows that it is complete. That
-makes the weights independent of triggers, stops and restarts. A point whose batch is already
-closed joins the next one.
+up. The job alternates between two kinds of work:
 
-Each micro-batch stores its weights first, derives its predictions from what was stored, and saves
-the learner's state last. A replay finds the stored weights and does not train again.
+1. It streams all that the log holds so far, in micro-batches of any size, into a table of narrow
+   rows with a folder per batch.
+2. It closes the batches that are complete: all of them when draining, and otherwise those whose
+   interval has passed, whether or not more records follow. Then it trains on them in order.
+
+So the weights do not depend on files, limits, stops and restarts. A point whose batch is already
+closed joins the next one. A closed batch's input never changes, and its weights, predictions and
+offsets are written in this order, each only once.
 """
 
-from dataclasses import dataclass
+import itertools
+import math
+import time
+from collections import defaultdict
+from dataclasses import asdict, dataclass, field, replace
+from threading import Event
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -20,7 +28,6 @@ from turnout.functions.labels import format_prediction, parse_prediction
 from turnout.functions.times import window_start_ms
 from turnout.operators import descent, lines
 from turnout.operators.descent import STEPS, Learner, Step, StepRule, Weights
-from turnout.operators.examples import has_finite_location, location_counts
 from turnout.operators.messages import with_point
 from turnout.operators.previews import BATCH_POINT_COLUMNS, BATCH_POINTS
 from turnout.schemas import DEGREE_LIMITS
@@ -30,12 +37,14 @@ from turnout.sources.files import Location, Versions
 from turnout.sources.models import load_model
 from turnout.sources.outputs import AppendTable
 from turnout.streaming.bad_records import CheckingJob
-from turnout.streaming.base import for_each_commit, next_commit
+from turnout.streaming.base import for_each_commit
 from turnout.streaming.preview import print_previews
 from turnout.streaming.progress import OffsetLog
 
-# A longer backlog is worked off in several commits, which bounds the steps held in memory.
-_MAX_BATCHES_PER_COMMIT = 2000
+# Batches that are ready together share their writes, this many at a time.
+_BATCHES_PER_COMMIT = 100
+_STAGED_BYTES_PER_TASK = 8 * 2**20
+_STAGED_RECORDS = f"{BATCH_POINTS}, logged_at timestamp, is_point boolean"
 
 
 @dataclass
@@ -51,26 +60,37 @@ class OnlineLearningJob(CheckingJob):
     step_size: float = setting("size of a batch's first step", StepRule.step_size)
     max_steps: int = setting("most steps per batch", StepRule.max_steps)
     tolerance: float = setting("relative move that ends a batch early", StepRule.tolerance)
+    grace_seconds: float = setting("how long after its interval a live batch stays open", 0.5)
     leave_open: bool = setting("after draining, wait for the rest of the newest batch", False)
-    task_locations: int = setting("most locations for one task", descent.MAX_TASK_LOCATIONS)
+    min_tasks: int = setting("fewest tasks per step; a large batch gets more", 2)
+
+    def run(self, stop: Event | None = None) -> None:
+        stop = stop or Event()
+        stepping = descent.stepping_session(self.spark)
+        self._check_progress_is_apart()
+        _DurableTraining(self).train_closed_batches(stepping, stop)
+        while not stop.is_set():
+            looked_at = time.time()
+            CheckingJob.run(replace(self, drain=True), stop)
+            if stop.is_set():
+                return
+            training = _DurableTraining(self)
+            training.close(self._complete(training.open_batches(), looked_at))
+            training.train_closed_batches(stepping, stop)
+            if self.drain:
+                return
+            stop.wait(self._next_look(looked_at) - time.time())
 
     def writer(self) -> DataStreamWriter:
-        # The first drain without a limit is a single micro-batch, so nothing needs to stay open.
-        is_first_run = not Location(self.spark, self.progress).exists()
-        sees_whole_log = self._closes_at_end and is_first_run and self.batch_limit is None
-        training, offset_log = _DurableTraining(self), OffsetLog(self)
+        """The query only takes in records. It is ``run`` that trains on them."""
+        training = _DurableTraining(self)
 
-        def learn(batch: DataFrame, commit: str) -> None:
+        def stage(batch: DataFrame, commit: str) -> None:
             with cached(batch):
-                points = self.usable(batch, commit).select(*BATCH_POINT_COLUMNS)
-                training.learn(points, commit, close_all=sees_whole_log)
-                offset_log.record(batch, commit)
-
-        return for_each_commit(self._checked_points(), learn)
+                self.usable(batch, commit)
+                training.stage(batch, commit)
 
-    def finish(self) -> None:
-        if self._closes_at_end:
-            _DurableTraining(self).close_open_batches()
+        return for_each_commit(self._checked_points(), stage)
 
     @property
     def steps(self) -> AppendTable:
@@ -98,134 +118,171 @@ class OnlineLearningJob(CheckingJob):
     def _units(self) -> dict[str, int]:
         return {name: limit if self.scaled else 1 for name, limit in DEGREE_LIMITS.items()}
 
-    @property
-    def _closes_at_end(self) -> bool:
-        return self.drain and not self.leave_open
+    def _complete(self, batches: list[int], looked_at: float) -> list[int]:
+        """Those of the open batches that need not wait, given all that the log held at a time."""
+        if self.until_micros is not None:
+            read_up_to_ms = self.until_micros // 1000
+        elif self.drain:
+            return batches[:-1] if self.leave_open else batches
+        else:
+            read_up_to_ms = (looked_at - self.grace_seconds) * 1000
+        return [start for start in batches if start + self.interval_ms <= read_up_to_ms]
+
+    def _next_look(self, looked_at: float) -> float:
+        if self.poll_seconds is not None:
+            return looked_at + self.poll_seconds
+        n_complete = (looked_at - self.grace_seconds) // self.interval_seconds
+        return (n_complete + 1) * self.interval_seconds + self.grace_seconds
 
     def _checked_points(self) -> DataFrame:
-        # A number such as 1e999 reads as infinity, and one step on it would ruin the weights.
-        reason = F.coalesce("reason", F.when(~has_finite_location(), "infinite_coordinates"))
         return with_point(self.records().drop("msg_key")).withColumns(
             {
-                "reason": reason,
-                "msg_value": F.when(reason.isNotNull(), F.col("msg_value")),
+                "is_point": F.col("reason").isNull(),
+                "msg_value": F.when(F.col("reason").isNotNull(), F.col("msg_value")),
                 "batch_ms": window_start_ms(F.col("logged_at"), self.interval_ms),
                 **{name: F.col(name) / unit for name, unit in self._units.items()},
             }
         )
 
 
+@dataclass
+class _State:
+    """``staged`` names the micro-batches with untrained records, each with its last batch."""
+
+    start_weights: Weights
+    weights: Weights
+    total_points: int = 0
+    total_wrong: int = 0
+    first_untrained_ms: int = -(2**63)
+    first_open_ms: int = -(2**63)
+    staged: dict[str, int] = field(default_factory=dict)
+
+
 class _DurableTraining:
-    """Carries the learner and its open batch from one commit to the next, and across restarts."""
+    """Keeps the learner and the records that it has yet to train on in the progress folder."""
 
     def __init__(self, job: OnlineLearningJob):
         self._job = job
-        self._open_points = AppendTable(job.spark, f"{job.progress}/open_points", BATCH_POINTS)
+        self._staged_path = f"{job.progress}/staged"
+        self._staged = AppendTable(
+            job.spark, self._staged_path, _STAGED_RECORDS, partition_by=["batch_ms"]
+        )
         self._states = Versions(job.spark, f"{job.progress}/learner")
         self._state_no = self._states.current_number()
-        rule = StepRule(job.step_size, job.max_steps, job.tolerance)
         if self._state_no:
-            self._load(rule)
+            self._state = _State(**self._states[self._state_no].read_json())
         else:
             start = job.start_weights()
-            self._learner = Learner(rule, job.predict_first, start_weights=start, weights=start)
-            self._commit, self._first_open_ms, self._has_open_points = "", -(2**63), False
-            self._save()
-        # If an earlier run was stopped while closing, its batches are trained and must stay so.
-        if self._has_open_points and job.steps.has(self._closing_commit()):
-            self.close_open_batches()
-
-    def learn(self, new_points: DataFrame, commit: str, close_all: bool) -> None:
-        """Take in ``BATCH_POINTS``, and train on and predict the batches that are complete."""
-        if commit == self._last_micro_batch:
-            return
-        not_closed = F.greatest("batch_ms", F.lit(self._first_open_ms))
-        points = new_points.withColumn("batch_ms", not_closed)
-        if self._has_open_points:
-            points = points.unionByName(self._open_points.read(self._commit))
-
-        with cached(location_counts(points, "batch_ms")) as counts:
-            batches = descent.first_batch_sizes(counts, _MAX_BATCHES_PER_COMMIT + 1)
-            complete = batches[:_MAX_BATCHES_PER_COMMIT] if close_all else batches[:-1]
-            last_steps = self._train_once(counts, complete, commit)
-        if last_steps:
-            self._first_open_ms = last_steps[-1].batch_ms + self._job.interval_ms
-            print_previews(points.where(F.col("batch_ms") < self._first_open_ms))
-            self._job.prediction_lines.append(self._predict(points, last_steps), commit)
-            self._learner = self._learner.after(last_steps[-1])
-
-        self._commit, self._has_open_points = commit, len(batches) > len(last_steps)
-        if self._has_open_points:
-            self._open_points.append(points.where(F.col("batch_ms") >= self._first_open_ms), commit)
-        self._save()
-
-    def close_open_batches(self) -> None:
-        """Train on the open points, unless a micro-batch that was stopped halfway already has."""
-        steps = self._job.steps
-        while self._has_open_points and not steps.has(next_commit(self._last_micro_batch)):
-            no_points = literal_table(self._job.spark, [], BATCH_POINTS)
-            self.learn(no_points, self._closing_commit(), close_all=True)
+            self._state = _State(start, start)
+
+    def stage(self, records: DataFrame, commit: str) -> None:
+        not_closed = F.greatest("batch_ms", F.lit(self._state.first_open_ms))
+        narrow = records.withColumn("batch_ms", not_closed).select(
+            *BATCH_POINT_COLUMNS, "logged_at", "is_point"
+        )
+        self._staged.append(narrow.hint("rebalance", "batch_ms"), commit)
+        if folders := self._folders_of(commit):
+            self._save(staged=self._state.staged | {commit: max(folders)})
+
+    def open_batches(self) -> list[int]:
+        return [start for start in self._untrained() if start >= self._state.first_open_ms]
+
+    def close(self, batches: list[int]) -> None:
+        if batches:
+            self._save(first_open_ms=batches[-1] + self._job.interval_ms)
+
+    def train_closed_batches(self, stepping: SparkSession, stop: Event) -> None:
+        closed = (item for item in self._untrained().items() if item[0] < self._state.first_open_ms)
+        for batches in itertools.batched(closed, _BATCHES_PER_COMMIT):
+            if not stop.is_set():
+                self._commit(stepping, dict(batches))
+
+    def _folders_of(self, commit: str) -> dict[int, Location]:
+        folder = self._staged.location(commit)
+        return {int(name.partition("=")[2]): folder / name for name in folder.names("batch_ms=*")}
+
+    def _untrained(self) -> dict[int, list[Location]]:
+        """The folders of each batch that is not trained on yet, in order."""
+        folders = defaultdict(list)
+        for commit in self._state.staged:
+            for start, folder in self._folders_of(commit).items():
+                if start >= self._state.first_untrained_ms:
+                    folders[start].append(folder)
+        return {start: folders[start] for start in sorted(folders)}
+
+    def _read(self, spark: SparkSession, folders: list[Location]) -> DataFrame:
+        reader = spark.read.schema(_STAGED_RECORDS).option("basePath", self._staged_path)
+        return reader.parquet(*(folder.path for folder in folders))
 
     @property
-    def _last_micro_batch(self) -> str:
-        return self._commit.partition(".")[0]
+    def _learner(self) -> Learner:
+        job, state = self._job, self._state
+        return Learner(
+            StepRule(job.step_size, job.max_steps, job.tolerance),
+            job.predict_first,
+            Weights(*state.start_weights),
+            Weights(*state.weights),
+            state.total_points,
+            state.total_wrong,
+        )
 
-    def _closing_commit(self) -> str:
-        return f"{self._last_micro_batch}.{self._state_no}"
+    def _commit(self, stepping: SparkSession, batches: dict[int, list[Location]]) -> None:
+        job, learner, commit = self._job, self._learner, f"from-{min(batches)}"
+        records = self._read(job.spark, list(itertools.chain(*batches.values())))
+        if last_steps := self._train_once(stepping, batches, commit):
+            points = records.where("is_point")
+            print_previews(points)
+            job.prediction_lines.append(self._predict(points, last_steps), commit)
+            learner = learner.after(last_steps[-1])
+        OffsetLog(job).record(records, commit)
+        end = max(batches) + 1
+        self._save(
+            weights=learner.weights,
+            total_points=learner.total_points,
+            total_wrong=learner.total_wrong,
+            first_untrained_ms=end,
+            staged={name: last for name, last in self._state.staged.items() if last >= end},
+        )
 
     def _train_once(
-        self, counts: DataFrame, batches: list[descent.BatchSize], commit: str
+        self, stepping: SparkSession, batches: dict[int, list[Location]], commit: str
     ) -> list[Step]:
-        """Store the batches' steps, unless a replay finds them stored. Return each one's last."""
-        job = self._job
+        """Store the batches' steps, unless an earlier run has. Return each batch's last step."""
+        job, learner, steps = self._job, self._learner, []
         if job.steps.has(commit):
             steps = sorted(Step(*row) for row in job.steps.read(commit).collect())
         else:
-            steps = descent.train_in_order(counts, batches, self._learner, job.task_locations)
+            for start, folders in batches.items():
+                n_bytes = sum(folder.usage()[0] for folder in folders)
+                n_tasks = max(job.min_tasks, math.ceil(n_bytes / _STAGED_BYTES_PER_TASK))
+                points = self._read(stepping, folders).where("is_point")
+                with descent.counted(points, n_tasks) as batch:
+                    if batch.n_points:
+                        steps += learner.steps_on(start, batch)
+                        learner = learner.after(steps[-1])
             job.steps.append(literal_table(job.spark, steps, STEPS).coalesce(1), commit)
         return [step for step in steps if step.step == step.n_steps]
 
     def _predict(self, points: DataFrame, last_steps: list[Step]) -> DataFrame:
         start = self._learner.weights
         in_use = [start, *last_steps[:-1]] if self._job.predict_first else last_steps
-        # One row per batch of this commit, so no more than _MAX_BATCHES_PER_COMMIT.
+        # One row per batch of this commit, so no more than _BATCHES_PER_COMMIT.
         weights = literal_table(
             self._job.spark,
-            [(step.batch_ms, w.w_lat, w.w_lon) for step, w in zip(last_steps, in_use, strict=True)],
-            "batch_ms bigint, w_lat double, w_lon double",
+            [
+                (step.batch_ms, used.w_lat, used.w_lon, start.intercept)
+                for step, used in zip(last_steps, in_use, strict=True)
+            ],
+            "batch_ms bigint, w_lat double, w_lon double, intercept double",
         )
-        margin = start.intercept + F.expr("w_lat * group_lat") + F.expr("w_lon * group_lon")
-        text = format_prediction(F.col("label"), (margin > 0).cast("double"))
+        text = format_prediction(F.col("label"), F.expr(descent.PREDICTS_YES).cast("double"))
         line = lines.as_line(text, self._job.positions)
         predicted = points.join(F.broadcast(weights), "batch_ms").select(line, "batch_ms")
         # Or else every task would write a file for every batch. A large batch is still split.
         return predicted.hint("rebalance", "batch_ms")
 
-    def _save(self) -> None:
+    def _save(self, **changes: object) -> None:
+        self._state = replace(self._state, **changes)
         with self._states.publishing(self._state_no + 1) as hidden:
-            hidden.write_json(
-                {
-                    "commit": self._commit,
-                    "first_open_ms": self._first_open_ms,
-                    "has_open_points": self._has_open_points,
-                    "start_weights": self._learner.start_weights,
-                    "weights": self._learner.weights,
-                    "total_points": self._learner.total_points,
-                    "total_wrong": self._learner.total_wrong,
-                }
-            )
+            hidden.write_json(asdict(self._state))
         self._state_no += 1
-
-    def _load(self, rule: StepRule) -> None:
-        saved = self._states[self._state_no].read_json()
-        self._commit = saved["commit"]
-        self._first_open_ms = saved["first_open_ms"]
-        self._has_open_points = saved["has_open_points"]
-        self._learner = Learner(
-            rule,
-            self._job.predict_first,
-            Weights(*saved["start_weights"]),
-            Weights(*saved["weights"]),
-            saved["total_points"],
-            saved["total_wrong"],
-        )

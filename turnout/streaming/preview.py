@@ -16,15 +16,12 @@ from turnout.settings import output
 from turnout.sources.outputs import MergeTable
 from turnout.streaming.base import LogJob, for_each_commit
 
-# Catching up on a long backlog should not flood the console.
-_MAX_PRINTED_POINTS = 1000
-
 
 def print_previews(points: DataFrame) -> None:
     """Print the first of each batch's ``BATCH_POINTS``."""
     line = format_point(F.col("label"), F.col("group_lat"), F.col("group_lon"))
     preview = previews.preview_batches(points).withColumn("line", line)
-    rows = preview.orderBy("batch_ms", "row_no").take(_MAX_PRINTED_POINTS)
+    rows = preview.orderBy("batch_ms", "row_no").toLocalIterator()
     for (batch_ms, has_more), batch in itertools.groupby(rows, lambda r: (r.batch_ms, r.has_more)):
         lines = [row.line for row in batch] + (["..."] if has_more else [])
         print(f"Batch at {batch_ms} ms", *lines, sep="\n  ", flush=True)

@@ -4,6 +4,7 @@ Jobs resume from Spark's own checkpoint. For a log of files that names files, so
 each batch covered are kept in a table beside it.
 """
 
+import itertools
 import logging
 import threading
 from collections.abc import Iterator
@@ -40,17 +41,17 @@ class OffsetLog:
         ranges = combine_ranges(single_record_ranges(records, self._batch_width_ms))
         self._table.append(ranges, commit)
         if logger.isEnabledFor(logging.INFO):
-            logger.info("%s committed %s up to %s", self._job_name, commit, self._ends(commit))
+            for ends in itertools.batched(self._ends(commit), _RANGES_PER_LOG_LINE):
+                logger.info("%s committed %s up to %s", self._job_name, commit, " ".join(ends))
 
     def read(self) -> DataFrame:
         """One row of ``OFFSET_RANGES`` per batch interval and partition."""
         return combine_ranges(self._table.read())
 
-    def _ends(self, commit: str) -> str:
+    def _ends(self, commit: str) -> Iterator[str]:
         ends = self._table.read(commit).groupBy("log_partition").agg(F.max("until_offset"))
-        rows = ends.orderBy("log_partition").take(_RANGES_PER_LOG_LINE + 1)
-        shown = [f"{partition}:{offset}" for partition, offset in rows[:_RANGES_PER_LOG_LINE]]
-        return " ".join(shown) + (" ..." if len(rows) > len(shown) else "")
+        rows = ends.orderBy("log_partition").toLocalIterator()
+        return (f"{partition}:{offset}" for partition, offset in rows)
 
 
 @dataclass
@@ -86,7 +87,7 @@ class ProgressListener(StreamingQueryListener):
     def onQueryTerminated(self, event) -> None:
         logger.info("query %s ended %s", event.id, "in error" if event.exception else "normally")
         if event.runId in self._has_ended:
-            self._has_ended[event.runId].set()
+            self._has_ended.pop(event.runId).set()
 
     def wait_for_last_events(self) -> None:
         """Events arrive in the background, and would be cut off if Python ended first."""

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from turnout.model import ResponseModel
 from turnout.operators.scoring import disagreements, score, scoring_inputs
 from turnout.schemas import DECLARED_MESSAGE, FEATURES, MESSAGE, POSITION
 from turnout.settings import output, setting
+from turnout.sources.files import Location
 from turnout.sources.models import load_model, load_newest_models
 from turnout.sources.outputs import AppendTable
 from turnout.streaming.base import LogJob, for_each_commit
@@ -46,8 +48,9 @@ def as_scores(features: DataFrame, model: ResponseModel) -> DataFrame:
 
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
-    """Read a ``ScoringJob``'s output. Spark follows the sink's own log of committed files."""
-    return spark.read.json(path, SCORES)
+    """Read a ``ScoringJob``'s output. Spark follows each leg's own log of committed files."""
+    folders = [f"{path}/{leg}" for leg in Location(spark, path).names("leg=*")] or [path]
+    return reduce(DataFrame.union, (spark.read.json(folder, SCORES) for folder in folders))
 
 
 @dataclass
@@ -82,7 +85,7 @@ class ScoringJob(_ScoringBase):
             print(schema.treeString())
         if self.scores is None:
             return scores.writeStream.format("console").option("truncate", False)
-        return scores.writeStream.format("json").option("path", self.scores)
+        return scores.writeStream.format("json").option("path", self.leg().folder_in(self.scores))
 
 
 @dataclass
@@ -114,7 +117,11 @@ class ShadowScoringJob(LogJob):
     def writer(self) -> DataStreamWriter:
         models = load_newest_models(self.spark, self.models, 2)
         differing = disagreements(self.records(), old=models[-1], new=models[0])
-        return differing.writeStream.format("parquet").option("path", self.disagreements)
+        return for_each_commit(differing, self._table.append)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(DISAGREEMENTS).parquet(self.disagreements)
+        return self._table.read()
+
+    @property
+    def _table(self) -> AppendTable:
+        return AppendTable(self.spark, self.disagreements, DISAGREEMENTS)

@@ -6,13 +6,13 @@ its own.
 
 from collections.abc import Iterator, Sequence
 from concurrent.futures import FIRST_EXCEPTION, Future, ThreadPoolExecutor, wait
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from turnout.jobs.training import TrainJob
 from turnout.operators.scoring import with_model
@@ -30,18 +30,17 @@ from turnout.streaming.scoring import SCORES, ScoringJob, read_scores
 
 
 @contextmanager
-def running(jobs: Sequence[StreamJob]) -> Iterator[dict[Future, StreamingQuery]]:
-    """Start jobs side by side, and stop all of them when the block ends.
+def running(jobs: Sequence[StreamJob], stop: Event | None = None) -> Iterator[set[Future]]:
+    """Run jobs side by side until ``stop`` is set, at the latest when the block ends.
 
-    Each query is yielded under a future that finishes, or fails, when its job does.
+    Yields a future for each job, which finishes or fails when the job does.
     """
-    with ThreadPoolExecutor(len(jobs)) as pool, ExitStack() as on_exit:
-        queries = {}
-        for job in jobs:
-            query = job.start()
-            on_exit.callback(query.stop)
-            queries[pool.submit(job.wait, query)] = query
-        yield queries
+    stop = stop or Event()
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        try:
+            yield {pool.submit(job.run, stop) for job in jobs}
+        finally:
+            stop.set()
 
 
 @dataclass
@@ -64,6 +63,7 @@ class LogService(LogSettings, Service):
             "log": self.log,
             "start_at": self.start_at,
             "batch_limit": self.batch_limit,
+            "until_micros": self.until_micros,
             "poll_seconds": self.poll_seconds,
             "drain": self.drain,
             "progress": f"{self.progress}/{name}",
@@ -102,14 +102,11 @@ class AllConsumersService(LogService):
             **self.consumer_settings("learner"),
         )
 
-    def run(self) -> None:
+    def run(self, stop: Event | None = None) -> None:
         """Run until all have drained. If one job fails, stop the others and raise its error."""
-        jobs = [self.learner(), self.archiver(), self.scorer()]
-        with running(jobs) as queries:
-            for ended in wait(queries, return_when=FIRST_EXCEPTION).done:
+        with running([self.learner(), self.archiver(), self.scorer()], stop) as jobs:
+            for ended in wait(jobs, return_when=FIRST_EXCEPTION).done:
                 ended.result()
-        for job in jobs:
-            job.finish()
 
     def account(self) -> DataFrame:
         """Count per partition the log's records and what each job has written for them."""
