@@ -24,10 +24,17 @@ def spark():
     session.stop()
 
 
+class _Datasets(dict):
+    def __missing__(self, name: str):
+        pytest.skip("TEST_DATA_DIR does not name the recorded tables")
+
+
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory) -> dict[str, str]:
     """Folders of tables by name: a recorded one, and small ones that the tests make up."""
-    folders = {"recorded": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")}
+    folders = _Datasets()
+    if "TEST_DATA_DIR" in os.environ:
+        folders["recorded"] = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     for name, build in made_up.DATASETS.items():
         folders[name] = made_up.write_dataset(tmp_path_factory.mktemp(name), build())
     return folders

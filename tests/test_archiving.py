@@ -92,6 +92,33 @@ def test_the_archive_job_runs_until_it_is_stopped(archiver, caplog):
     assert "up to 0:5" in caplog.text
 
 
+def test_the_offsets_of_every_partition_are_logged(archiver, caplog):
+    caplog.set_level(logging.INFO, "turnout")
+    deliver(archiver.log, [log_rows([reply()], partition=number)[0] for number in range(50)])
+    archiver.run()
+    assert {f"{number}:1" for number in range(50)} <= set(caplog.text.split())
+
+
+def test_a_job_that_pauses_at_a_time_loses_no_late_file(archiver):
+    deliver(archiver.log, EARLY[1:] + LATE)
+    paused = replace(archiver, until_micros=(START_MS + 7000) * 1000)
+    with failing_once("/archive/"), pytest.raises(StreamingQueryException):
+        paused.run()
+    with pytest.raises(ValueError, match="finish reading"):
+        archiver.run()
+    paused.run()
+    assert archived_ids(archiver) == [2]
+    with pytest.raises(ValueError, match="already read up to"):
+        replace(archiver, until_micros=0).run()
+
+    deliver(archiver.log, EARLY[:1])
+    paused.run()
+    archiver.run()
+    assert_all_dealt_with_once(archiver)
+    with pytest.raises(ValueError, match="without a bound"):
+        paused.run()
+
+
 def test_the_listener_logs_each_batch_and_the_end(spark, archiver, caplog):
     caplog.set_level(logging.INFO, "turnout")
     deliver(archiver.log, EARLY)

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import functions as F
 
 from tests.checks import assert_same_rows, failing_once
 from tests.made_up import (
@@ -29,6 +30,7 @@ from turnout.jobs.exports import (
 from turnout.jobs.repair import BackfillJob, CompactJob, RepublishJob
 from turnout.jobs.training import FitArchiveJob, PromoteJob, TrainJob
 from turnout.model import ResponseModel
+from turnout.operators.examples import archive_examples, message_examples
 from turnout.operators.reconcile import with_unused_ids
 from turnout.schemas import FEATURES, MESSAGE
 from turnout.session import literal_table
@@ -116,6 +118,24 @@ def test_the_typed_table_has_the_whole_layout_and_a_folder_per_day(spark, folder
     assert days == {"2024-03-04", "1970-01-01", "__HIVE_DEFAULT_PARTITION__"}
 
 
+def test_the_converted_table_is_whole_for_any_reader_and_can_be_fitted_to(spark, folder):
+    store = deliver(folder("store"), list(enumerate(typical_replies(80))), "rsvp_documents")
+    job = DocumentsToTableJob(spark, documents=store, table=folder("table"))
+    job.run()
+    job.run()
+    assert spark.read.parquet(job.table).count() == 80
+    assert spark.read.parquet(job.table, recursiveFileLookup=True).count() == 80
+
+    fit = FitArchiveJob(spark, typed_archive=job.table, model=folder("model"))
+    from_documents = message_examples(FileStore(spark, store).read(), F.col("body"))
+    expected = from_documents.select("doc_id", *FEATURES, "label").collect()
+    found = archive_examples(fit.archive()).select("archive_id", *FEATURES, "label")
+    assert_same_rows(found, expected)
+    assert fit.run().first().n_examples == 80
+    with pytest.raises(ValueError, match="no table of typed replies"):
+        replace(fit, typed_archive=store, overwrite=True).run()
+
+
 def test_exported_lines_are_plain_labelled_points(spark, folder):
     log = deliver(folder("log"), log_rows([reply(1.5, -2), "ping", reply(1e-7, 0.1, None)]))
     ExportPointsJob(spark, log=log, lines=folder("lines")).run()
@@ -165,6 +185,7 @@ def test_spark_ml_scores_and_judges_the_trained_model_alike(spark, folder, caplo
     assert load_model(spark, job.model) == replace(from_pipeline, model_id=1)
 
     assert "tags: array" in caplog.text
+    assert (["tags", None, "id"], "integer", 1) in job.fields.read().collect()
     assert "metric: areaUnderROC, larger is better: True, value: 0." in caplog.text
     table_rows = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
     assert len(table_rows) == (1 + 10) + (1 + 20) + (1 + 20)

@@ -5,13 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.checks import plan_of
+from tests.checks import assert_same_rows, plan_of
 from turnout.model import ResponseModel
-from turnout.operators import messages, previews, reconcile, scoring, versions
+from turnout.operators import messages, offsets, previews, reconcile, scoring, versions
 from turnout.operators.examples import archive_examples, location_counts
 from turnout.operators.shapes import document_shapes
 from turnout.plans import evaluation, ingestion, inspection
 from turnout.sources.dataset import read_table
+from turnout.streaming.legs import Bound, Leg
 
 
 @pytest.fixture
@@ -44,6 +45,7 @@ def test_scoring_neither_shuffles_nor_leaves_the_jvm_and_parses_in_one_operator(
     [
         ("rsvp_archive", lambda rows: location_counts(archive_examples(rows))),
         ("rsvp_log", lambda rows: versions.newest_versions(versions.logged_versions(rows))),
+        ("rsvp_log", lambda rows: versions.first_deliveries(rows, ["msg_key"])),
         ("rsvp_documents", reconcile.distinct_documents),
         ("rsvp_documents", lambda rows: document_shapes(rows, F.col("body"))),
     ],
@@ -52,6 +54,20 @@ def test_copies_are_reduced_before_the_shuffle(table, name, reduce):
     assert "partial_" in before_first_shuffle(plan_of(reduce(table(name))))
 
 
+def test_a_resumed_reader_pushes_its_offsets_into_the_scan(table):
+    positions = offsets.committed_positions(table("offset_commits").where("consumer = 'archiver'"))
+    inline, joined = (offsets.unread_records(table("rsvp_log"), positions, n) for n in (100, 1))
+    for unread in (inline, joined):
+        assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(log_offset,", plan_of(unread))
+    assert "Join" not in plan_of(inline)
+    assert_same_rows(inline, joined.collect())
+
+
+def test_a_leg_pushes_both_of_its_times_into_the_scan(table):
+    plan = plan_of(Leg(2, Bound(1, 5), Bound(9, 5)).select(table("rsvp_log")))
+    assert re.search(r"PushedFilters: .*LessThan\(logged_at.*GreaterThanOrEqual\(logged_at", plan)
+
+
 def test_previews_are_cut_before_the_shuffle(table):
     points = messages.labelled_points(table("rsvp_log"))
     batches = points.withColumn("batch_ms", F.unix_seconds("logged_at"))

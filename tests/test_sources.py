@@ -1,5 +1,6 @@
 """Output tables, model folders, the shared folder, and the options given to connectors."""
 
+import json
 from pathlib import Path
 from unittest import mock
 
@@ -11,16 +12,19 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tests.checks import assert_same_rows, failing_once
-from tests.made_up import at, deliver, log_rows
+from tests.checks import assert_same_rows, failing_once, plan_of
+from tests.made_up import at, deliver, log_rows, reply
 from turnout import schemas
 from turnout.model import ResponseModel
+from turnout.operators.examples import message_examples
+from turnout.operators.messages import as_documents
 from turnout.session import default_settings, literal_table, materialize, shared_folder
-from turnout.sources import files
+from turnout.sources import files, outputs
 from turnout.sources.logs import FileLog, open_log
 from turnout.sources.models import load_model, save_model
 from turnout.sources.outputs import AppendTable, MergeTable, ReplaceTable
 from turnout.sources.stores import open_store
+from turnout.streaming.archive import ResumedArchiveJob
 
 COUNTS = "key string, n bigint"
 
@@ -73,6 +77,28 @@ def test_changes_do_not_pile_up_beside_a_large_base(spark, folder):
     assert table.read().where("key = 'small'").collect() == [("small", 3)]
 
 
+def test_reading_a_keyed_table_shuffles_only_what_has_changed(spark, folder, monkeypatch):
+    combined = []
+
+    def counting(rows: DataFrame) -> DataFrame:
+        combined.append(rows.count())
+        return add_up(rows)
+
+    table = MergeTable(spark, folder("table"), COUNTS, counting, "key")
+    table.merge(spark.range(5000).selectExpr("string(id) AS key", "1L AS n"), "large")
+    table.merge(counts(spark, new=5, **{"7": 2}), "small")
+    read = table.read()
+    assert combined[-1] == 3
+    assert "BroadcastHashJoin LeftAnti" in plan_of(read)
+    assert_same_rows(read.groupBy("n").count(), [(1, 4999), (3, 1), (5, 1)])
+
+    monkeypatch.setattr(outputs, "MAX_BROADCAST_ROWS", 1)
+    assert_same_rows(table.read(), read.collect())
+    table.settle()
+    assert_same_rows(table.read(), read.collect())
+    assert combined[-1] == 0
+
+
 @pytest.mark.parametrize(
     ("other", "overlaps"),
     [
@@ -200,22 +226,48 @@ def test_only_the_values_are_sent_to_a_topic(spark, folder):
         open_log(spark, "kafka://a.example:9092")
 
 
-def test_a_collection_of_plain_messages_is_read_as_documents(spark):
-    collection = literal_table(spark, [("65e5", "yes")], "_id string, response string")
+def test_a_resumed_archive_starts_each_partition_of_a_topic_at_its_own_offset(spark, folder):
+    commits = [(1, "archiver", 0, 70, at(1), None), (2, "archiver", 2, 9, at(1), None)]
+    job = ResumedArchiveJob(
+        spark,
+        log="kafka://a.example:9092/replies",
+        commits=deliver(folder("commits"), commits, "offset_commits"),
+        n_partitions=4,
+        **{name: folder(name) for name in ("archive", "quarantine", "progress")},
+    )
+    with mock.patch.object(DataStreamReader, "load") as load:
+        job.stream_log()
+    starts = json.loads(load.call_args.kwargs["startingOffsets"])
+    assert starts == {"replies": {"0": 70, "1": -1, "2": 9, "3": -1}}
+
+
+def test_a_collection_with_mixed_types_is_read_value_by_value(spark):
+    rows = [("a", None, None, reply(lat=1.5)), ("b", None, "own field", reply(lat="north"))]
+    rows.append(("0:7", "7", reply(lat=2.5), "{}"))
     # The user and password are made up for the test.
     store = open_store(spark, "mongodb://reader:secret@db.example/events.replies")
-    with mock.patch.object(DataFrameReader, "load", return_value=collection) as load:
+    with mock.patch.object(DataFrameReader, "load") as load:
+        load.side_effect = lambda schema, **options: literal_table(spark, rows, schema)
         documents = store.read()
-    assert load.call_args.kwargs == {"format": "mongodb", "connection.uri": store.uri}
+    options = load.call_args.kwargs
+    assert (options["format"], options["connection.uri"]) == ("mongodb", store.uri)
+    assert json.loads(options["aggregation.pipeline"])[0]["$project"]["whole"] == "$$ROOT"
     assert documents.dtypes == [("doc_id", "bigint"), ("body", "string")]
-    assert documents.first().body == '{"response":"yes"}'
+    examples = message_examples(documents, F.col("body")).selectExpr("group_lat", "doc_id = 7")
+    assert_same_rows(examples, [(1.5, False), (2.5, True)])
     assert "secret" not in repr(store)
 
 
-def test_documents_are_saved_to_a_collection_under_their_ids(spark):
-    store = open_store(spark, "mongodb://db.example/events.replies")
+def test_documents_are_saved_to_a_collection_with_fields_and_distinct_keys(spark, folder):
+    positions = [(0, 2**47), (1, 0), (2**17, 0), (0, 0), (0, -1), (1, 11), (11, 1)]
+    records = [(*position, at(0), None, reply(lat=1.5, fee=3).encode()) for position in positions]
+    log = FileLog(spark, deliver(folder("log"), records)).read().withColumn("rsvp_id", F.lit(1))
     with mock.patch.object(DataFrameWriter, "save", autospec=True) as save:
-        store.append(literal_table(spark, [(7, "{}")], schemas.DOCUMENTS), "first")
+        open_store(spark, "mongodb://db.example/events.replies").append(as_documents(log), "first")
     [writer], options = save.call_args
-    assert writer._df.first().asDict() == {"_id": 7, "doc_id": 7, "body": "{}"}
+    saved = writer._df.collect()
+    assert len({row["_id"] for row in saved}) == len({row.doc_id for row in saved}) == 7
+    assert {(row.group.group_lat, row.response, row.body) for row in saved} == {
+        (1.5, "yes", reply(lat=1.5, fee=3))
+    }
     assert options["operationType"] == "replace"

@@ -4,16 +4,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from turnout.schemas import TYPED_ARCHIVE
 from turnout.settings import Job, setting
-from turnout.sources.files import read_parquet
+from turnout.sources.typed import read_typed_archive
 
 
 @dataclass
 class TypedArchiveJob(Job):
     """A batch job that reads the typed archive."""
 
-    typed_archive: str = setting("Parquet table of typed replies")
+    typed_archive: str = setting("Parquet table of typed replies, such as to-table writes")
 
     def archive(self) -> DataFrame:
-        return read_parquet(self.spark, self.typed_archive, TYPED_ARCHIVE)
+        return read_typed_archive(self.spark, self.typed_archive)

@@ -28,7 +28,7 @@ _FLAT_NAMES = {
     "venue.lon": "venue_lon",
 }
 
-_OFFSET_BITS = 47
+_PARTITION_BITS, _OFFSET_BITS = 16, 47
 
 
 def record_text() -> Column:
@@ -126,10 +126,13 @@ def as_records(frames: DataFrame, partition: Column, logged_at: Column) -> DataF
 def as_documents(records: DataFrame, *more_columns: str) -> DataFrame:
     """Turn well-formed records with an ``rsvp_id`` column into ``schemas.ARCHIVED_DOCUMENTS``.
 
-    The id packs the position, so a replay gives a record the same id. Ids are unique for up to
-    65,536 partitions of 2**47 offsets each.
+    A document's key is its position. ``doc_id`` is a number for it that a replay gives again: the
+    packed position, or a negative hash of one that does not fit into 63 bits.
     """
-    doc_id = F.shiftleft("log_partition", _OFFSET_BITS).bitwiseXOR(F.col("log_offset"))
+    partition, offset = map(F.col, POSITION)
+    fits = partition.between(0, 2**_PARTITION_BITS - 1) & offset.between(0, 2**_OFFSET_BITS - 1)
+    packed = F.shiftleft(partition, _OFFSET_BITS) + offset
+    doc_id = F.when(fits, packed).otherwise(F.xxhash64(*POSITION).bitwiseOR(-(2**63)))
     body = F.col("msg_value").cast("string").alias("body")
     return records.select(doc_id.alias("doc_id"), body, *POSITION, "rsvp_id", *more_columns)
 

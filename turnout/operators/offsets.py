@@ -1,10 +1,13 @@
 """Where consumers stand in the log."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.times import window_start_ms
-from turnout.operators.joins import lookup_side, pair_with_each
+from turnout.operators.joins import MAX_INLINE_ROWS, lookup_side, pair_with_each
 from turnout.session import materialize
 
 POSITIONS = """
@@ -37,18 +40,30 @@ def with_next_offset(rows: DataFrame, positions: DataFrame) -> DataFrame:
     return rows.join(offsets, "log_partition", "left")
 
 
-def unread_records(records: DataFrame, positions: DataFrame) -> DataFrame:
+def unread_records(
+    records: DataFrame, positions: DataFrame, max_inline_rows: int = MAX_INLINE_ROWS
+) -> DataFrame:
     """The records that one consumer would read after a restart. Works on streams.
 
     In a partition without a committed offset it starts at the newest position, taken to be the
     moment of its last commit attempt anywhere.
+
+    The positions are written into the filter, so that the scan skips what was read. For more than
+    ``max_inline_rows`` partitions the filter has only the lowest offset, and a join does the rest.
     """
-    restart_micros = positions.agg(F.max(F.unix_micros("last_attempt_at"))).first()[0]
-    is_unread = F.coalesce(
-        F.col("log_offset") >= F.col("next_offset"),
-        F.unix_micros("logged_at") > F.lit(restart_micros),
-    )
-    return with_next_offset(records, positions).where(is_unread).select(*records.columns)
+    restart_micros, lowest_offset = positions.agg(
+        F.max(F.unix_micros("last_attempt_at")), F.min("next_offset")
+    ).first()
+    partition, offset = F.col("log_partition"), F.col("log_offset")
+    is_new = F.col("logged_at") > F.timestamp_micros(F.lit(restart_micros).cast("bigint"))
+    committed = positions.select("log_partition", "next_offset").dropna()
+    starts = dict(committed.take(max_inline_rows + 1))
+    if len(starts) <= max_inline_rows:
+        resumed = ((partition == number) & (offset >= start) for number, start in starts.items())
+        return records.where(reduce(operator.or_, resumed, ~partition.isin(list(starts)) & is_new))
+    candidates = with_next_offset(records.where((offset >= lowest_offset) | is_new), positions)
+    is_unread = F.coalesce(offset >= F.col("next_offset"), is_new)
+    return candidates.where(is_unread).select(*records.columns)
 
 
 def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:

@@ -18,8 +18,6 @@ REPLY_VERSIONS = """
 """
 _CONTENT = ("response", "guests", "member_id", "group_id")
 
-_N_SALTS = 4096
-
 
 def archived_versions(archive: DataFrame) -> DataFrame:
     """The typed archive's rows as ``REPLY_VERSIONS``."""
@@ -68,11 +66,9 @@ def count_changed_replies(versions: DataFrame) -> DataFrame:
 
 
 def first_deliveries(records: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one record per key of a stream, however far apart its repeats arrive.
+    """Of the records with each key, the one at the first position, with its message.
 
-    A stream's ``dropDuplicates`` sends every copy of a key to the task that holds the key's state.
-    A first, salted pass spreads the copies of a much repeated message over all tasks, and only one
-    copy per salt ever goes on to that one task.
+    Each task reduces its own records before the shuffle, so a much repeated message leaves it once.
     """
-    salted = records.withColumn("salt", F.pmod(F.hash(*POSITION), _N_SALTS))
-    return salted.dropDuplicates([*keys, "salt"]).drop("salt").dropDuplicates(list(keys))
+    first = F.min(F.struct(*POSITION, "msg_value")).alias("first")
+    return records.groupBy(*keys).agg(first).select(*keys, "first.*")

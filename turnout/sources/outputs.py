@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from turnout.operators.joins import MAX_BROADCAST_ROWS
 from turnout.session import literal_table
 from turnout.sources.files import Location, Versions
 
@@ -47,6 +48,12 @@ class AppendTable:
             return literal_table(self._spark, [], self._schema)
         return self._spark.read.load(source.path, self._format, self._schema).drop("commit")
 
+    def read_without(self, commit: str) -> DataFrame:
+        """Read all commits of an existing table but one."""
+        schema = f"{self._schema}, commit string"
+        rows = self._spark.read.load(self._folder.path, self._format, schema)
+        return rows.where(rows["commit"] != commit).drop("commit")
+
 
 class ReplaceTable:
     """A table that is replaced as a whole. Readers get the last version that was finished."""
@@ -62,6 +69,7 @@ class ReplaceTable:
             rows.write.save(hidden.path, self._format, partitionBy=list(partition_by))
             # Folder names do not keep the types of partition columns, nor does an empty table.
             (hidden / "_schema.json").write_json({"columns": rows.schema.toNullable().toDDL()})
+        self._versions.hide_superseded()
         return self.read()
 
     def read(self) -> DataFrame:
@@ -82,6 +90,10 @@ class MergeTable:
     and reading combines them with the base. Once the changes outweigh the base, they are folded
     into the base of a new version, which keeps the total written proportional to the input.
     Beside a very large base they are folded sooner, before their folders get too many to list.
+
+    If the rows have a non-null ``key``, reading combines only the part of the base that has
+    changes, and leaves the rest unshuffled. That needs the changed keys to be few enough to
+    broadcast.
     """
 
     _BASE = "base"
@@ -92,6 +104,7 @@ class MergeTable:
         path: str,
         schema: str,
         combine: Callable[[DataFrame], DataFrame],
+        key: str | None = None,
         min_commits_per_version: int = 32,
         max_commits_per_version: int = 2048,
     ):
@@ -99,6 +112,7 @@ class MergeTable:
         self._versions = Versions(spark, path)
         self._schema = schema
         self._combine = combine
+        self._key = key
         self._min_commits = min_commits_per_version
         self._max_commits = max_commits_per_version
 
@@ -120,10 +134,30 @@ class MergeTable:
             commits.append(self._combine(rows), commit)
 
     def read(self) -> DataFrame:
+        version = self._versions.current()
+        if version is None or self._key is None or self._has_many_changes(version):
+            return self._combine(self.read_uncombined())
+        commits = self._commits(version)
+        base, changes = commits.read(self._BASE), commits.read_without(self._BASE)
+        changed_keys = changes.select(self._key).hint("broadcast")
+        merged = self._combine(base.join(changed_keys, self._key, "left_semi").unionByName(changes))
+        return base.join(changed_keys, self._key, "left_anti").unionByName(merged)
+
+    def read_uncombined(self) -> DataFrame:
+        """The rows of the base and of all changes, as they are stored."""
         version = self._versions.current()
         if version is None:
             return literal_table(self._spark, [], self._schema)
-        return self._combine(self._commits(version).read())
+        return self._commits(version).read()
+
+    def settle(self) -> None:
+        """Fold the changes in if they are too many for a cheap read. No batch may be under way."""
+        version = self._versions.current()
+        if version is not None and self._has_many_changes(version):
+            self._start_version(self.read_uncombined(), "settled")
+
+    def _has_many_changes(self, version: Location) -> bool:
+        return self._commits(version).read_without(self._BASE).count() > MAX_BROADCAST_ROWS
 
     def _commits(self, version: Location) -> AppendTable:
         return AppendTable(self._spark, version.path, self._schema)

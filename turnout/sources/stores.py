@@ -4,17 +4,22 @@ Both give documents with the columns of ``schemas.DOCUMENTS``. MongoDB needs its
 on the class path.
 """
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout import schemas
-from turnout.session import literal_table
-from turnout.sources.files import Versions, read_parquet, spread_if_small
+from turnout.operators.messages import with_message
+from turnout.sources.files import current_path, read_parquet, spread_if_small
 from turnout.sources.outputs import AppendTable
 
 _MONGO_SCHEMES = ("mongodb://", "mongodb+srv://")
+_AS_WHOLE_DOCUMENTS = [
+    {"$project": {"doc_id": 1, "body": 1, "whole": "$$ROOT"}},
+    {"$unset": "whole._id"},
+]
 
 
 @dataclass(frozen=True)
@@ -26,11 +31,10 @@ class FileStore:
 
     def _current_path(self) -> str:
         """Compaction writes a store in versions, of which only the newest is in use."""
-        version = Versions(self.spark, self.path).current()
-        return self.path if version is None else version.path
+        return current_path(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        return read_parquet(self.spark, self._current_path(), schemas.DOCUMENTS)
+        return read_parquet(self.spark, self.path, schemas.DOCUMENTS)
 
     def for_parsing(self, documents: DataFrame) -> DataFrame:
         """Lay out the store's documents so that all cores can parse them."""
@@ -54,22 +58,35 @@ class MongoStore:
     uri: str = field(repr=False)
 
     def read(self) -> DataFrame:
-        """Read what ``append`` wrote, or a collection whose documents are the messages."""
-        stored = self.spark.read.load(**self._connection)
-        if not stored.columns:
-            return literal_table(self.spark, [], schemas.DOCUMENTS)
-        if {"doc_id", "body"} <= set(stored.columns):
-            return stored.select(F.col("doc_id").cast("bigint"), "body")
-        body = F.to_json(F.struct("*").dropFields("_id"))
-        return stored.select(F.xxhash64("_id").alias("doc_id"), body.alias("body"))
+        """Read what ``append`` wrote, or a collection whose documents are the messages.
+
+        Each document is fetched whole as JSON text, in which every value keeps its own kind. Left
+        to infer columns, the connector would make all latitudes text because of a single word.
+        """
+        stored = self.spark.read.load(
+            schema="_id string, doc_id string, body string, whole string",
+            **{"aggregation.pipeline": json.dumps(_AS_WHOLE_DOCUMENTS), **self._connection},
+        )
+        own_id = F.when(F.col("body").isNotNull(), F.col("doc_id").try_cast("bigint"))
+        body = F.when(own_id.isNotNull(), F.col("body")).otherwise(F.col("whole"))
+        doc_id = F.coalesce(own_id, F.xxhash64("_id"))
+        return stored.select(doc_id.alias("doc_id"), body.alias("body"))
 
     def for_parsing(self, documents: DataFrame) -> DataFrame:
         """The connector's partitioner has already cut the collection into tasks."""
         return documents
 
     def append(self, documents: DataFrame, commit: str) -> None:
-        """Save documents under their ids, so that a replayed batch adds no copies."""
-        keyed = documents.withColumn("_id", F.col("doc_id"))
+        """Save documents under their log positions, so that a replayed batch adds no copies.
+
+        The message's declared fields are stored typed and nested, so that any reader can query
+        them. ``body`` keeps its exact text, with all other fields.
+        """
+        keyed = with_message(documents, F.col("body")).select(
+            F.concat_ws(":", *schemas.POSITION).alias("_id"),
+            "message.*",
+            *documents.drop(*schemas.MESSAGE.names).columns,
+        )
         keyed.write.save(mode="append", operationType="replace", **self._connection)
 
     @property

@@ -1,40 +1,33 @@
 """From the message log to the document store."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from turnout import schemas
+from turnout.functions.times import day_no
 from turnout.operators import offsets
+from turnout.operators.joins import MAX_BROADCAST_ROWS
 from turnout.operators.messages import as_documents, has_fields, malformed_reason, parse_records
 from turnout.operators.versions import first_deliveries
-from turnout.session import cached, default_settings
+from turnout.session import cached
 from turnout.settings import output, setting
 from turnout.sources.files import read_parquet
-from turnout.sources.logs import StartPosition
-from turnout.sources.outputs import AppendTable
+from turnout.sources.logs import KafkaLog, StartPosition, open_log
+from turnout.sources.outputs import AppendTable, MergeTable
 from turnout.sources.stores import open_store
 from turnout.streaming.bad_records import CheckingJob
 from turnout.streaming.base import for_each_commit
 from turnout.streaming.progress import OffsetLog
 
-logger = logging.getLogger(__name__)
-
 VERSION_KEY = ("rsvp_id", "m_time", "response")
 ARCHIVED_VERSIONS = f"{schemas.ARCHIVED_DOCUMENTS}, m_time bigint, response string"
 
-# The versions seen are never forgotten, so they are kept on disk instead of on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_SEEN_VERSIONS = "day_no bigint, version struct<rsvp_id bigint, m_time bigint, response string>"
+_MAX_LISTED_DAYS = 1000
 
 
 def _checked(records: DataFrame, fields: Sequence[str], reason: Column) -> DataFrame:
@@ -65,6 +58,7 @@ class ResumedArchiveJob(ArchiveJob):
 
     commits: str = setting("Parquet table of the consumers' commit attempts")
     consumer: str = setting("the consumer to take over from", "archiver")
+    n_partitions: int = setting("partitions of a Kafka topic, if more than the commits name", 1)
     start_at: StartPosition = field(default="earliest", init=False)
 
     def start_positions(self) -> DataFrame:
@@ -75,8 +69,13 @@ class ResumedArchiveJob(ArchiveJob):
         pinned.append(offsets.committed_positions(own_commits), "first")
         return pinned.read()
 
-    def records(self) -> DataFrame:
-        return offsets.unread_records(super().records(), self.start_positions())
+    def stream_log(self) -> DataFrame:
+        log, positions = open_log(self.spark, self.log), self.start_positions()
+        if not isinstance(log, KafkaLog):
+            return offsets.unread_records(super().stream_log(), positions)
+        committed = dict(positions.select("log_partition", "next_offset").collect())
+        n_partitions = max(self.n_partitions, max(committed, default=0) + 1)
+        return log.stream_from(list(map(committed.get, range(n_partitions))), self.batch_limit)
 
 
 @dataclass
@@ -89,22 +88,35 @@ class DedupJob(CheckingJob):
         reason = F.coalesce(
             malformed_reason(), F.when(~has_fields(["rsvp_id", "m_time"]), "no_version")
         )
-        checked = _checked(self.records(), VERSION_KEY, reason)
-        # Bad records get a key of their own, so all of them pass and the log is read only once.
-        bad_position = F.when(F.col("reason").isNotNull(), F.concat_ws(":", *schemas.POSITION))
-        firsts = first_deliveries(
-            checked.withColumn("bad_position", bad_position), [*VERSION_KEY, "bad_position"]
-        )
         store = open_store(self.spark, self.archive)
+        seen = MergeTable(
+            self.spark,
+            f"{self.progress}/seen_versions",
+            _SEEN_VERSIONS,
+            lambda versions: versions.sortWithinPartitions("day_no"),
+        )
+        keys = {"day_no": day_no(F.col("m_time")), "version": F.struct(*VERSION_KEY)}
 
         def save(batch: DataFrame, commit: str) -> None:
             with cached(batch):
-                # Reading a batch is what updates the state, even in a replay with nothing to write.
-                logger.info("%s has %d new versions and bad records", commit, batch.count())
-                store.append(as_documents(self.usable(batch, commit), "m_time", "response"), commit)
-
-        return for_each_commit(firsts, save)
-
-    def start(self) -> StreamingQuery:
-        with default_settings(self.spark, _STATE_ON_DISK):
-            return super().start()
+                usable = self.usable(batch, commit).withColumns(keys)
+                with cached(first_deliveries(usable, list(keys))) as firsts:
+                    new = _unseen(firsts, seen.read_uncombined()) if seen.exists() else firsts
+                    documents = as_documents(new.select("*", "version.*"), "m_time", "response")
+                    store.append(documents, commit)
+                    seen.merge(new.select(*keys), commit)
+
+        return for_each_commit(_checked(self.records(), VERSION_KEY, reason), save)
+
+
+def _unseen(firsts: DataFrame, seen: DataFrame) -> DataFrame:
+    """A cached batch's versions that are not among those seen.
+
+    A repeat has the same ``m_time``, so only the batch's own days are scanned. Unless the batch is
+    very large, what was seen is not shuffled either.
+    """
+    days = dict(firsts.groupBy("day_no").count().take(_MAX_LISTED_DAYS + 1))
+    seen = seen.where(F.col("day_no").isin(list(days))) if len(days) <= _MAX_LISTED_DAYS else seen
+    if len(days) <= _MAX_LISTED_DAYS and sum(days.values()) <= MAX_BROADCAST_ROWS:
+        seen = F.broadcast(seen.join(F.broadcast(firsts.select("version")), "version", "left_semi"))
+    return firsts.join(seen, ["day_no", "version"], "left_anti")

@@ -4,20 +4,20 @@ The table itself is their only state. There is no watermark, so no record is eve
 """
 
 from dataclasses import dataclass
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from turnout import schemas
 from turnout.functions.labels import batch_label
 from turnout.functions.times import window_start_ms
 from turnout.operators import versions
 from turnout.operators.scoring import score, scoring_inputs
 from turnout.settings import output, setting
-from turnout.sources.files import read_parquet
 from turnout.sources.models import load_model
 from turnout.sources.outputs import MergeTable
+from turnout.sources.typed import read_typed_archive
 from turnout.streaming.base import LogJob, for_each_commit
 
 _WINDOW_TOTALS = """
@@ -38,12 +38,19 @@ class CurrentRepliesJob(LogJob):
     table: str = output("folder of the table")
 
     def _table(self) -> MergeTable:
-        return MergeTable(self.spark, self.table, versions.REPLY_VERSIONS, versions.newest_versions)
+        return MergeTable(
+            self.spark, self.table, versions.REPLY_VERSIONS, versions.newest_versions, "rsvp_id"
+        )
+
+    def run(self, stop: Event | None = None) -> None:
+        super().run(stop)
+        if self.drain and not (stop and stop.is_set()):
+            self._table().settle()
 
     def writer(self) -> DataStreamWriter:
         table = self._table()
         if not table.exists():
-            archive = read_parquet(self.spark, self.typed_archive, schemas.TYPED_ARCHIVE)
+            archive = read_typed_archive(self.spark, self.typed_archive)
             table.merge(versions.archived_versions(archive), "archive")
         return for_each_commit(versions.logged_versions(self.records()), table.merge)
 
