@@ -14,10 +14,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.functions.numeric import sigmoid, total_log_loss
 from turnout.operators.examples import has_finite_location, location_counts
 from turnout.schemas import FEATURES
 from turnout.session import cached
@@ -26,6 +25,13 @@ _MARGIN = "intercept + w_lat * group_lat + w_lon * group_lon"
 PREDICTS_YES = f"nanvl({_MARGIN}, 0D) > 0"
 
 _SUM_BITS = 61
+_SLICES_PER_TASK = 8
+_SHORT_JOBS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 STEPS = """
     batch_ms bigint, step int, w_lat double, w_lon double, n_steps int, n_points bigint,
@@ -80,28 +86,36 @@ class Assessment(NamedTuple):
 
 
 def stepping_session(spark: SparkSession) -> SparkSession:
-    """A session for many short jobs, in which re-planning would cost more than it saves."""
+    """A copy of a session for many short jobs, in which planning costs more than it saves."""
     session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.constraintPropagation.enabled", "false")
-    session.conf.set("spark.sql.ui.explainMode", "simple")
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in (inherited | _SHORT_JOBS).items():
+        session.conf.set(key, value)
     return session
 
 
 @contextmanager
 def counted(points: DataFrame, n_tasks: int) -> Iterator["Batch"]:
     """Prepare a batch from points that were read in a ``stepping_session``."""
+    slice_no = F.pmod(F.hash(*FEATURES), _SLICES_PER_TASK * n_tasks)
+    counts = location_counts(points).withColumns(
+        {"is_finite": has_finite_location(), "slice_no": slice_no}
+    )
     points.sparkSession.conf.set("spark.sql.shuffle.partitions", n_tasks)
-    with cached(location_counts(points).withColumn("is_finite", has_finite_location())) as counts:
-        yield Batch(counts)
+    with cached(counts.repartition(n_tasks, "slice_no")) as sliced:
+        yield Batch(sliced)
 
 
 class Batch:
-    """The cached location counts of one batch."""
+    """The cached location counts of one batch.
+
+    They are partitioned by slice, so summing them per slice is a single stage without a shuffle.
+    """
 
     def __init__(self, counts: DataFrame):
-        self._counts, self._finite_counts = counts, counts.where("is_finite")
-        self.n_points, self.n_yes, n_finite, *largest = counts.selectExpr(
+        self._spark = counts.sparkSession
+        counts.createOrReplaceTempView("batch_counts")
+        self.n_points, self.n_yes, self._n_finite, *largest = counts.selectExpr(
             "sum(n_pos + n_neg)",
             "sum(n_pos)",
             "greatest(sum(n_pos + n_neg) FILTER (WHERE is_finite), 1)",
@@ -109,39 +123,39 @@ class Batch:
         ).collect()[0]
         # A term is split into whole units and a fraction, scaled so that neither sum overflows.
         self._units = [math.ldexp(1, _SUM_BITS - math.frexp(value)[1]) for value in largest]
-        self._fractions = 2 ** (_SUM_BITS - n_finite.bit_length())
-        self._constants = {"n_finite": n_finite, "fractions": self._fractions}
-        self._constants |= {f"{name}_units": units for name, units in zip(FEATURES, self._units)}
-
-        error = F.expr("n_pos + n_neg") * sigmoid(F.expr(_MARGIN)) - F.col("n_pos")
-        self._sums = []
-        for name in FEATURES:
-            term = error / F.col("n_finite") * F.expr(f"{name} * {name}_units")
-            parts = term, term % 1.0 * F.col("fractions")
-            self._sums += [F.sum(part.try_cast("long")).alias("sum") for part in parts]
+        self._fractions = 2 ** (_SUM_BITS - self._n_finite.bit_length())
 
     def gradient(self, weights: Weights) -> list[float]:
-        sums = self._aggregate(self._finite_counts, weights, self._sums)
+        error = f"((n_pos + n_neg) / (1 + exp(-({_MARGIN}))) - n_pos) / n_finite"
+        terms = [
+            f"try_cast({error} * ({name} * {name}_units) {part} AS bigint)"
+            for name in FEATURES
+            for part in ("", "% 1 * fractions")
+        ]
+        sums = self._sums(weights, terms, "is_finite")
         return [
-            ((whole or 0) * self._fractions + (fraction or 0)) / self._fractions / units
+            (whole * self._fractions + fraction) / self._fractions / units
             for whole, fraction, units in zip(sums[::2], sums[1::2], self._units)
         ]
 
     def assess(self, weights: Weights) -> Assessment:
-        loss = total_log_loss(F.expr(_MARGIN), F.col("n_pos"), F.col("n_neg")) / F.col("n_finite")
-        figures = [
-            *(F.expr(f"sum(if({PREDICTS_YES}, {name}, 0))") for name in ("n_pos", "n_neg")),
-            F.sum(F.when(F.col("is_finite"), loss)),
-        ]
-        found = self._aggregate(self._counts, weights, figures)
-        return Assessment(self.n_points, self.n_yes, *found)
-
-    def _aggregate(self, counts: DataFrame, weights: Weights, aggregates: list[Column]) -> Row:
+        softplus = f"greatest({_MARGIN}, 0D) + log1p(exp(-abs({_MARGIN})))"
+        loss = f"((n_pos + n_neg) * ({softplus}) - n_pos * ({_MARGIN})) / n_finite"
+        positives = (f"if({PREDICTS_YES}, {name}, 0)" for name in ("n_pos", "n_neg"))
+        sums = self._sums(weights, [*positives, f"if(is_finite, {loss}, 0D)"], "true")
+        return Assessment(self.n_points, self.n_yes, *sums)
+
+    def _sums(self, weights: Weights, terms: list[str], condition: str) -> list:
+        values = weights._asdict() | {"n_finite": self._n_finite, "fractions": self._fractions}
+        values |= {f"{name}_units": units for name, units in zip(FEATURES, self._units)}
         # Plain literals are compiled into the generated code, which would be new at every step.
-        values = weights._asdict() | self._constants
-        fields = ", ".join(f"'{name}', double('{value!r}')" for name, value in values.items())
-        row = f"inline(array(named_struct({fields})))"
-        return counts.selectExpr("*", row).select(aggregates).collect()[0]
+        row = ", ".join(f"double('{value!r}')" for value in values.values())
+        slices = self._spark.sql(
+            f"""SELECT {", ".join(f"sum({term}) AS total" for term in terms)}
+            FROM batch_counts LATERAL VIEW inline(array(struct({row}))) AS {", ".join(values)}
+            WHERE {condition} GROUP BY slice_no"""
+        ).collect()
+        return [sum(sums[place] or 0 for sums in slices) for place in range(len(terms))]
 
 
 @dataclass(frozen=True)
