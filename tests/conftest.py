@@ -1,9 +1,21 @@
+import functools
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up
+from turnout.plans import live_scoring, online_learning
+
+LEARNING_PLANS = (
+    online_learning.online_train_predict,
+    online_learning.online_predict_then_train,
+    online_learning.online_scaled_restart,
+    online_learning.online_record_predictions,
+    online_learning.online_warm_start,
+    live_scoring.shared_log_consumers,
+)
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +57,21 @@ def data_dir(request, datasets) -> str:
     return datasets[request.param]
 
 
+@pytest.fixture(scope="session")
+def run_plan(spark):
+    """Runs a plan. Those that learn mostly wait for short jobs, so they are run side by side."""
+
+    @functools.cache
+    def learned(data_dir: str) -> dict:
+        with ThreadPoolExecutor(len(LEARNING_PLANS)) as pool:
+            return {plan: pool.submit(plan, spark, data_dir) for plan in LEARNING_PLANS}
+
+    def run(plan, data_dir: str):
+        return learned(data_dir)[plan].result() if plan in LEARNING_PLANS else plan(spark, data_dir)
+
+    return run
+
+
 @pytest.fixture
 def folder(tmp_path):
     """Names a path in the test's own temporary folder."""

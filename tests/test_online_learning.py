@@ -63,16 +63,16 @@ def verified_batches(rows: list, data_dir: str):
         yield steps, points, before, weights
 
 
-def test_training_then_predicting_step_by_step(spark, data_dir):
-    rows = online_learning.online_train_predict(spark, data_dir).collect()
+def test_training_then_predicting_step_by_step(run_plan, data_dir):
+    rows = run_plan(online_learning.online_train_predict, data_dir).collect()
     for steps, points, _, after in verified_batches(rows, data_dir):
         positive = points[checks.margins(points, *after, 0) > 0, 2]
         expected = (len(points), points[:, 2].sum(), positive.sum(), (1 - positive).sum())
         assert {row[4:] for row in steps} == {expected}
 
 
-def test_predicting_then_training_step_by_step(spark, data_dir):
-    rows = online_learning.online_predict_then_train(spark, data_dir).collect()
+def test_predicting_then_training_step_by_step(run_plan, data_dir):
+    rows = run_plan(online_learning.online_predict_then_train, data_dir).collect()
     total_points = total_wrong = 0
     for steps, points, before, _ in verified_batches(rows, data_dir):
         n_wrong = ((checks.margins(points, *before, 0) > 0) != points[:, 2]).sum()

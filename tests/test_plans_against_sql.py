@@ -71,8 +71,8 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
-def test_plan_equals_its_statement(spark, data_dir, plan):
+def test_plan_equals_its_statement(run_plan, data_dir, plan):
     columns, expected = query(data_dir, STATEMENTS[plan])
-    result = plan(spark, data_dir)
+    result = run_plan(plan, data_dir)
     assert result.columns == columns
     assert_same_rows(result, expected)
