@@ -5,6 +5,7 @@ training loaders map into memory. ``unpacked`` turns them into an array.
 """
 
 import functools
+import string
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,9 +24,18 @@ from turnout.sources.files import Location
 # Splits a text into the pieces that are encoded separately, as the GPT-2 vocabularies expect.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The first bytes of all characters that count as white space.
-_MAY_START_WHITE_SPACE = np.isin(np.arange(256), [*range(0x09, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_CHUNK_BYTES = 6 * 2**20
+# What a byte tells about its character. Signs and letters are ASCII; wide characters are not.
+_MAYBE_WHITE, _SPACE, _SIGN, _LETTER, _WIDE = range(5)
+_KIND_OF_BYTE = {
+    **dict.fromkeys([*range(0x20), 0xC2, 0xE1, 0xE2, 0xE3], _MAYBE_WHITE),
+    **dict.fromkeys(b" ", _SPACE),
+    **dict.fromkeys(range(0x21, 0x80), _SIGN),
+    **dict.fromkeys(string.ascii_letters.encode(), _LETTER),
+}
+_BYTE_KINDS = bytes(_KIND_OF_BYTE.get(byte, _WIDE) for byte in range(256))
+
+_CHUNK_BYTES = 7 * 2**20
+_REMEMBERED_BYTES = 20 * 2**20
 _TOKENS_PER_FEED = 256
 
 
@@ -77,28 +87,37 @@ class _Tokenizer:
     def __init__(self, ranks: dict[bytes, int]):
         self._transducer = BpeTransducer(ranks)
         self._split = regex.compile(SPLIT_PATTERN).findall
+        self._segments, self._segment_ids = pa.array([], pa.string()), pa.array([], pa.binary())
         by_id = {rank: token for token, rank in ranks.items()}
         unknown = "�".encode()
         self._tokens = pa.array([by_id.get(rank, unknown) for rank in range(max(by_id) + 2)])
 
     def encode(self, texts: pa.Array) -> list[pa.Array]:
-        """A space before a visible character always starts a piece. So the texts are first cut
-        there, and each distinct segment is split and encoded once."""
+        """A piece always starts at a space before a visible character, and ends with the last
+        letter of a word. So the texts are first cut at such places, into segments that recur."""
         data, text_starts = bytes_of(texts)
-        values = np.frombuffer(data, np.uint8)
-        spaces = np.flatnonzero(values[:-1] == ord(" "))
+        kinds = np.frombuffer(data.translate(_BYTE_KINDS), np.uint8)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces] = ~_MAY_START_WHITE_SPACE[values[spaces + 1]]
+        is_cut[:-2] = (kinds[:-1] == _SPACE) & (kinds[1:] >= _SIGN)
+        is_cut[1:-1] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _SIGN)
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
-        segments = binary_array(data, cuts).view(pa.string()).dictionary_encode()
+        ids, starts = bytes_of(self._encode_segments(binary_array(data, cuts).view(pa.string())))
+        return [binary_array(ids, starts[np.searchsorted(cuts, text_starts)])]
+
+    def _encode_segments(self, segments: pa.Array) -> pa.Array:
+        """Only new segments go through the transducer. The earliest ones are remembered."""
+        n_known = len(self._segments)
+        numbered = pa.concat_arrays([self._segments, segments]).dictionary_encode()
         encode, split = self._transducer.encode, self._split
-        distinct_ids = [
+        new_ids = [
             b"".join([encode(piece.encode()) for piece in split(segment)])
-            for segment in segments.dictionary.to_numpy(zero_copy_only=False)
+            for segment in numbered.dictionary[n_known:].to_numpy(zero_copy_only=False)
         ]
-        ids, segment_starts = bytes_of(pa.array(distinct_ids, pa.binary()).take(segments.indices))
-        return [binary_array(ids, segment_starts[np.searchsorted(cuts, text_starts)])]
+        ids = pa.concat_arrays([self._segment_ids, pa.array(new_ids, pa.binary())])
+        if numbered.dictionary.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._segments, self._segment_ids = numbered.dictionary, ids
+        return ids.take(numbered.indices[n_known:])
 
     def count(self, texts: pa.Array) -> list[pa.Array]:
         return [pa.array(np.diff(bytes_of(*self.encode(texts))[1]) // 4)]
