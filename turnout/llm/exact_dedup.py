@@ -5,7 +5,7 @@
    A text that fills a third of the corpus thus leaves a task once per spill.
 2. The terminals are partitioned by length and content hash, and merged in a second trie. They
    arrive subtree by subtree, so only one subtree of a partition is in memory.
-3. The verdict on each terminal goes back to the documents that it stood for, without the text.
+3. The decision on each terminal goes back to the documents that it stood for, without the text.
 
 Hashes only decide where a text goes. Whether two texts are equal is decided on all their bytes.
 """
@@ -74,11 +74,11 @@ def find_copies(
         .sortWithinPartitions(F.pmod("route", 256))
         .mapInArrow(partial(_merge, sign), from_arrow_schema(_MERGED))
     )
-    is_verdict = F.col("group_size").isNotNull()
-    verdict = F.when(is_verdict, F.struct("row_no", "doc_id", "group_size", "text_sha256"))
+    is_decision = F.col("group_size").isNotNull()
+    decision = F.when(is_decision, F.struct("row_no", "doc_id", "group_size", "text_sha256"))
     return (
-        merged.withColumn("owner", F.max(verdict).over(Window.partitionBy("terminal_no")))
-        .where(~is_verdict)
+        merged.withColumn("owner", F.max(decision).over(Window.partitionBy("terminal_no")))
+        .where(~is_decision)
         .select(
             "doc_id",
             F.col("owner.doc_id").alias("keep_id"),
@@ -167,7 +167,7 @@ def _merge(sign: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _merge_subtrees(sign: int, rows: Iterator[dict]) -> Iterator[dict]:
-    """Pass on the rows of documents, and turn those of terminals into verdicts."""
+    """Pass on the rows of documents, and turn those of terminals into decisions."""
     trie = PatriciaTrie()
     for subtree, subtree_rows in itertools.groupby(rows, lambda row: row["route"] % 256):
         for row in subtree_rows:
