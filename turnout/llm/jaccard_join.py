@@ -143,7 +143,7 @@ def _link_texts(
             break
         # Compare each crowded text within one block of its largest bucket, drawn anew each time.
         drawn = crowded.withColumn("draw", F.xxhash64(F.lit(len(links)), "node"))
-        blocks = store(with_block(drawn, weight, block_shingles, "home", "draw"))
+        blocks = store(with_block(drawn, weight, block_shingles, ["home", "draw"], store))
         links.append(store(compare(_tiles(postings, blocks, across_blocks=False))))
         merged = connected_components(links[-1], store).withColumnRenamed("member", "component")
         postings = store(
@@ -153,7 +153,7 @@ def _link_texts(
         )
         crowd_before = crowd
 
-    blocks = store(with_block(homes, weight, block_shingles, "home", "component", "node"))
+    blocks = store(with_block(homes, weight, block_shingles, ["home", "component", "node"], store))
     return [*links, compare(_tiles(postings, blocks, across_blocks=True))]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnout.operators.joins import MAX_BROADCAST_ROWS
-from turnout.session import default_settings, new_work_folder
+from turnout.session import default_settings, literal_table, new_work_folder
 from turnout.sources.files import temporary_folder
 
 Store = Callable[[DataFrame], DataFrame]
@@ -91,12 +91,24 @@ def with_sorted_range(rows: DataFrame, *order: Column | str) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
 
 
-def with_block(rows: DataFrame, weight: Column, block_weight: int, *order: str) -> DataFrame:
-    """Add ``block``, shared by neighbours in an order until they weigh ``block_weight``."""
-    earlier = Window.partitionBy("range_no").orderBy(*order)
-    before = F.sum(weight).over(earlier.rowsBetween(Window.unboundedPreceding, 0)) - weight
-    block = F.shiftleft(F.col("range_no").cast("long"), 32) + F.floor(before / block_weight)
-    return with_sorted_range(rows, *order).withColumn("block", block).drop("range_no")
+def with_block(
+    rows: DataFrame, weight: Column, block_weight: int, order: list[str], store: Store
+) -> DataFrame:
+    """Add ``block``, shared by neighbours in an order until they weigh ``block_weight``.
+
+    The running total is taken within ranges of the order. One number per range is collected.
+    """
+    ranged = store(with_sorted_range(rows, *order))
+    totals = dict(sorted(ranged.groupBy("range_no").agg(F.sum(weight)).collect()))
+    starts = list(zip(totals, itertools.accumulate(totals.values(), initial=0)))
+    ranges = literal_table(rows.sparkSession, starts, "range_no int, range_start long")
+    so_far = Window.partitionBy("range_no").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    before = F.col("range_start") + F.sum(weight).over(so_far) - weight
+    return (
+        ranged.join(broadcast_if_small(ranges, len(starts)), "range_no")
+        .withColumn("block", F.floor(before / block_weight))
+        .drop("range_no", "range_start")
+    )
 
 
 def bounded_sample(rows: DataFrame, by: str, size: int) -> DataFrame:
