@@ -16,13 +16,11 @@ from pyspark.sql import functions as F
 
 from turnout.llm.arrays import binary_array, bytes_of, chunks_of, mix, runs_of
 
-# A numbered part of a document: how many keys it has, how many of them it can spare, and how many
-# are known to be shared.
-_OWNER = np.dtype(
-    [("doc_id", "<i8"), *((name, "<i4") for name in ("part", "n_keys", "n_spare", "n_shared"))]
-)
+# A numbered part of a document, with the number of its keys. What is tallied is how often it was
+# given, how many keys it can spare, and how many are shared.
+_TALLIES = ("n_rows", "n_spare", "n_shared")
+_OWNER = np.dtype([("doc_id", "<i8"), *((name, "<i4") for name in ("part", "n_keys", *_TALLIES))])
 _KEY_FIELDS = ("keys", "doc_ids", "parts", "repeated", "owners")
-_TALLIES = "doc_id long, part int, n_rows int, n_spare int, n_shared int"
 
 KeysOf = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
@@ -74,7 +72,7 @@ def key_owners(
 ) -> np.ndarray:
     owners = np.zeros(len(doc_ids), _OWNER)
     owners["doc_id"], owners["part"] = doc_ids, parts
-    owners["n_keys"], owners["n_spare"] = n_keys, n_spare
+    owners["n_keys"], owners["n_spare"], owners["n_rows"] = n_keys, n_spare, 1
     return owners
 
 
@@ -84,8 +82,8 @@ def count_shared_keys(
     """Count, for parts of documents, how many of their keys occur more than once in the corpus.
 
     ``keys_of`` turns a chunk of ``docs`` into ``key_owners`` and their 64-bit keys, owner by owner.
-    Returns ``doc_id, part, n_shared`` for the owners that share a key. With ``list_all`` it
-    returns all owners, with ``n_spare`` and with ``n_rows``, the number of times each was given.
+    Returns ``doc_id, part, n_shared`` for the owners that share a key. With ``list_all`` it returns
+    all owners, with ``n_spare`` and with ``n_rows``, the number of times each was given.
 
     Only 32 bits of a key are compared within its bucket, so ``n_shared`` may be a little too high,
     but never too low. A key that repeats within a chunk is sent once, so no bucket is hot.
@@ -94,12 +92,10 @@ def count_shared_keys(
     n_buckets = bucket_count(docs.sparkSession, n_bytes, text_bytes_per_bucket)
     deal = partial(_deal_keys, keys_of, n_buckets, list_all)
     packed = docs.mapInArrow(deal, packed_schema(*_KEY_FIELDS))
-    totals = ("n_rows", "n_spare", "n_shared") if list_all else ("n_shared",)
-    return (
-        map_buckets(packed, n_buckets, _tally_bucket, _TALLIES)
-        .groupBy("doc_id", "part")
-        .agg(*(F.sum(name).alias(name) for name in totals))
-    )
+    reports = map_buckets(packed, n_buckets, partial(_report, n_buckets), packed_schema("owners"))
+    schema = ", ".join(["doc_id long", *(f"{name} int" for name in ("part", *_TALLIES))])
+    tallies = map_buckets(reports, n_buckets, _tally, schema)
+    return tallies if list_all else tallies.drop("n_rows", "n_spare")
 
 
 def _deal_keys(
@@ -126,25 +122,32 @@ def _deal_keys(
         )
 
 
-def _tally_bucket(rows: pa.Table) -> pa.RecordBatch:
+def _report(n_buckets: int, rows: pa.Table) -> pa.RecordBatch:
+    """Find a bucket's shared keys, and send their number to the buckets of their owners."""
     keys = unpack(rows, "keys", np.uint32)
     is_shared = _repeats(np.append(keys, unpack(rows, "repeated", np.uint32)))[: len(keys)]
     doc_ids = unpack(rows, "doc_ids", np.int64)[is_shared]
     parts = unpack(rows, "parts", np.int32)[is_shared]
     starts, n_shared = runs_of(doc_ids, parts)
     found = key_owners(doc_ids[starts], parts[starts], 0)
-    found["n_shared"] = n_shared
-    listed = unpack(rows, "owners", _OWNER)
-    tallies = np.append(listed, found)
-    return pa.record_batch(
-        {
-            "doc_id": tallies["doc_id"].copy(),
-            "part": tallies["part"].copy(),
-            "n_rows": (np.arange(len(tallies)) < len(listed)).astype(np.int32),
-            "n_spare": tallies["n_spare"].copy(),
-            "n_shared": tallies["n_shared"].copy(),
-        }
-    )
+    found["n_rows"], found["n_shared"] = 0, n_shared
+    owners = _summed(np.append(unpack(rows, "owners", _OWNER), found))
+    homes = mix(mix(owners["doc_id"]) + mix(owners["part"]))
+    return pack((bucket_of(homes, n_buckets), {"owners": owners}))
+
+
+def _tally(rows: pa.Table) -> pa.RecordBatch:
+    owners = _summed(unpack(rows, "owners", _OWNER))
+    return pa.record_batch({name: owners[name].copy() for name in ("doc_id", "part", *_TALLIES)})
+
+
+def _summed(owners: np.ndarray) -> np.ndarray:
+    owners = owners[np.lexsort((owners["part"], owners["doc_id"]))]
+    starts, _ = runs_of(owners["doc_id"], owners["part"])
+    sums = owners[starts]
+    for name in _TALLIES:
+        sums[name] = np.add.reduceat(owners[name], starts)
+    return sums
 
 
 def _repeats(keys: np.ndarray) -> np.ndarray:
