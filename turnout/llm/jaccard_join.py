@@ -194,14 +194,24 @@ def _signature_rows(
 
 
 def _in_open_buckets(postings: DataFrame, store: Store) -> DataFrame:
-    """The postings of buckets that hold several components, with each bucket's ``volume``."""
+    """The postings of buckets that hold several components, with each bucket's ``volume``.
+
+    Near copies meet in many buckets. Of those with the same members, one is enough.
+    """
     postings = postings.select("signature", "node", "component", "size")
     buckets = postings.groupBy("signature").agg(
         F.count("*").alias("n_rows"),
         F.sum(F.col("size") + _SHINGLES_PER_TEXT).alias("volume"),
         (F.min("component") < F.max("component")).alias("is_open"),
+        F.min("node").alias("first_member"),
+        F.bit_xor(F.xxhash64("node")).alias("members"),
+    )
+    open_buckets = store(
+        buckets.where("is_open")
+        .groupBy("first_member", "members", "n_rows", "volume")
+        .agg(F.min("signature").alias("signature"))
+        .drop("first_member", "members")
     )
-    open_buckets = store(buckets.where("is_open").drop("is_open"))
     return salted_join(postings, open_buckets, ["signature"], "node").drop("n_rows")
 
 
