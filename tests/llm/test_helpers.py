@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import smallest_reachable
+from turnout.llm.buckets import map_buckets
 from turnout.llm.components import LINKS, connected_components
 from turnout.llm.tables import bounded_sample, salted_join, scratch_tables
 from turnout.llm.words import Words
@@ -42,6 +43,13 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark):
     assert len({row.task for row in tasks if row.key == 0}) > 4
 
 
+def test_each_bucket_is_seen_whole_and_alone_when_tasks_get_several(spark):
+    n_buckets = 40 * spark.sparkContext.defaultParallelism
+    rows = spark.range(3 * n_buckets).select((F.col("id") % n_buckets).cast("int").alias("bucket"))
+    sizes = map_buckets(rows, n_buckets, lambda rows: pa.record_batch({"n": [len(rows)]}), "n long")
+    assert sizes.collect() == [(3,)] * n_buckets
+
+
 @pytest.mark.parametrize("links_per_task", [40, 10_000])
 def test_components_of_a_path_a_star_and_scattered_links(spark, links_per_task):
     draw = random.Random(1)

@@ -4,6 +4,7 @@ A row each would cost several times their size. So the entries that a chunk of d
 one bucket travel as a single row, with a binary column for each of their fields.
 """
 
+import itertools
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -21,6 +22,7 @@ from turnout.llm.arrays import binary_array, bytes_of, chunks_of, mix, runs_of
 _TALLIES = ("n_rows", "n_spare", "n_shared")
 _OWNER = np.dtype([("doc_id", "<i8"), *((name, "<i4") for name in ("part", "n_keys", *_TALLIES))])
 _KEY_FIELDS = ("keys", "doc_ids", "parts", "repeated", "owners")
+_MAX_TASKS_PER_CORE = 32
 
 KeysOf = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
@@ -58,13 +60,24 @@ def unpack(rows: pa.Table, field: str, dtype: DTypeLike) -> np.ndarray:
 def map_buckets(
     packed: DataFrame, n_buckets: int, function: Callable[[pa.Table], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Apply a function to the rows of each bucket, in a task of its own."""
+    """Apply a function to the rows of each bucket.
+
+    A large corpus has more buckets than a shuffle can have partitions. A task then gets several,
+    and still holds only one at a time.
+    """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            yield function(pa.Table.from_batches(batches))
+        parts = (
+            batch.slice(start, length)
+            for batch in batches
+            for start, length in zip(*runs_of(batch["bucket"].to_numpy()))
+        )
+        for _, rows in itertools.groupby(parts, lambda part: part["bucket"][0].as_py()):
+            yield function(pa.Table.from_batches(rows))
 
-    return packed.repartitionById(n_buckets, "bucket").mapInArrow(apply, schema)
+    n_cores = packed.sparkSession.sparkContext.defaultParallelism
+    dealt = packed.repartitionById(min(n_buckets, _MAX_TASKS_PER_CORE * n_cores), "bucket")
+    return dealt.sortWithinPartitions("bucket").mapInArrow(apply, schema)
 
 
 def key_owners(
