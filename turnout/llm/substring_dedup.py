@@ -54,16 +54,17 @@ SHARD_BYTES = 3 * 2**20
 AUTOMATON_WORDS = 400_000
 
 _TEXT_BYTES_PER_ANCHOR_BUCKET = 64 * 2**20
+_SHARDS_PER_WINDOW_BUCKET = 4
 _MAX_PASSAGE_WINDOWS = 2_000
 _SPANS = "array<struct<first_word: long, n_words: long, start_byte: long, end_byte: long>>"
-# A shard's report on a window: where it first has it, the last document that has it, and a lane.
+# A shard's report on a window: where it first has it, whether a later document has it, and a lane.
 # Windows at consecutive positions of a lane always follow each other in that shard.
 _REPORT = {
     "hash": np.uint64,
     "doc_id": np.int64,
     "node": np.int64,
     "position": np.int32,
-    "last_doc_id": np.int64,
+    "has_later": bool,
     "lane": np.int32,
     "shard": np.int32,
 }
@@ -175,15 +176,16 @@ def _recurring_passages(
     suspects: DataFrame, window_words: int, n_shards: int, store: Store
 ) -> DataFrame:
     """Per shard and first document, an excerpt and the ranges of its words that are passages."""
+    n_buckets = bucket_count(suspects.sparkSession, n_shards, _SHARDS_PER_WINDOW_BUCKET)
     reports = (
         suspects.select("shard", "doc_id", "node", "text", "starts")
         .groupBy("shard")
         .applyInArrow(
-            lambda texts: _report_windows(window_words, n_shards, texts),
+            lambda texts: _report_windows(window_words, n_buckets, texts),
             packed_schema(*_REPORT),
         )
     )
-    answers = map_buckets(reports, n_shards, _confirm, packed_schema(*_ANSWER))
+    answers = map_buckets(reports, n_buckets, _confirm, packed_schema(*_ANSWER))
     ranges = "shard int, starts array<long>, lengths array<long>"
     chain = partial(_chain, window_words)
     wanted = store(map_buckets(answers, n_shards, chain, f"{ranges}, node long"))
@@ -220,7 +222,7 @@ def _report_windows(window_words: int, n_buckets: int, texts: pa.Table) -> pa.Ta
         "doc_id": doc_ids[rows],
         "node": texts["node"].to_numpy()[rows],
         "position": windows - words.first[rows],
-        "last_doc_id": doc_ids[last_rows],
+        "has_later": doc_ids[last_rows] > doc_ids[rows],
         "lane": np.cumsum(ends_lane) - ends_lane,
         "shard": np.full(len(hashes), texts["shard"][0].as_py()),
     }
@@ -237,7 +239,7 @@ def _confirm(rows: pa.Table) -> pa.RecordBatch:
     numbers = pc.dictionary_encode(report["hash"][by_id]).indices.to_numpy()
     first, _ = runs_of(np.maximum.accumulate(numbers))
     origins = by_id[first][numbers]
-    recurs = report["last_doc_id"][by_id] > report["doc_id"][origins]
+    recurs = report["has_later"][by_id] | (report["doc_id"][by_id] > report["doc_id"][origins])
     askers, origins = by_id[recurs], origins[recurs]
     answer = {
         "source": report["node"][origins],
