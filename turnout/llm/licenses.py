@@ -99,6 +99,7 @@ class Scanner:
             compressor, data = _compressor(words), _joined(words)
             full_saving = len(self._alone.compress(data)) - len(compressor.compress(data))
             self._templates.append((license_id, words, compressor, _MIN_SAVING * full_saving))
+        self._vocabulary = {word for _, words, _, _ in self._templates for word in words}
 
     def scan(self, text: str) -> list[Finding]:
         """The findings in order. Of overlapping ones, the best agreeing with its template stays."""
@@ -112,8 +113,11 @@ class Scanner:
         return sorted(findings, key=lambda finding: finding.start)
 
     def rank(self, words: list[str]) -> list[tuple[int, str, list[str]]]:
-        """The templates that help to compress some words, with the bytes saved, best first."""
-        data = _joined(words)
+        """The templates that help to compress some words, with the bytes saved, best first.
+
+        Words that no template has are left out, or they would drown what a short template saves.
+        """
+        data = _joined([word for word in words if word in self._vocabulary])
         size = len(self._alone.compress(data))
         helpful = [
             (saved, license_id, template)
@@ -151,14 +155,16 @@ def _words(text: str, start: int, end: int) -> tuple[list[str], list[tuple[int,
 
 
 def _joined(words: list[str]) -> bytes:
-    return f" {' '.join(words)} ".encode()
+    """Padded, as zstandard looks for no match in the last bytes of its input."""
+    return f" {' '.join(words)} ".encode() + bytes(32)
 
 
 def _compressor(template: list[str]) -> zstandard.ZstdCompressor:
     content = zstandard.ZstdCompressionDict(
-        _joined(template).rjust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT
+        _joined(template), dict_type=zstandard.DICT_TYPE_RAWCONTENT
     )
-    return zstandard.ZstdCompressor(level=5, dict_data=content)
+    # The quicker levels overlook some matches in a short dictionary.
+    return zstandard.ZstdCompressor(level=19, dict_data=content)
 
 
 def _occurrences(template: list[str], words: list[str]) -> Iterator[tuple[int, int, list, list]]:
