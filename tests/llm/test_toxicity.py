@@ -2,9 +2,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.checks import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, documents, prose
+from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 from turnout.llm import plans
-from turnout.llm.chains import Terms, Training, fit_chain
+from turnout.llm.chains import Terms, Training, fit_chain, predict_chain
 from turnout.llm.toxicity import drop_toxic, fit_from_flags, fit_toxicity, score_toxicity
 from turnout.session import literal_table
 
@@ -39,6 +39,31 @@ def test_a_later_link_trusts_an_earlier_one_only_as_far_as_it_generalises():
     assert fit_chain(telling, labels, training)[1].earlier_weights[0] > 3
 
 
+def test_a_link_weighs_as_many_terms_as_its_examples_need():
+    rows = np.arange(30_000)
+    # Each term is in five documents, and 1,500 terms are the only sign of their positives.
+    terms, is_positive = Terms(rows, rows // 5, 30_000, 6_000), rows < 7_500
+    links = fit_chain(terms, is_positive[:, None].astype(float), Training())
+    assert np.array_equal(np.flatnonzero(links[0].term_weights), np.arange(1_500))
+    assert np.array_equal(predict_chain(links, terms)[:, 0] > 0.5, is_positive)
+
+
+def test_near_copies_of_a_long_toxic_document_lower_recall_in_no_language(spark):
+    # Abuse of a large language and two small ones, made up for the test.
+    n_examples = {"grzxblat": 40, "vlumpork": 8, "snyrkwit": 6}
+    distinct = [(prose(20, n), 0) for n in range(400)]
+    for abuse, count in n_examples.items():
+        distinct += [(f"{prose(20, (abuse, n))} {abuse}", 1) for n in range(count)]
+    near_copies = [(f"{edited(prose(1_000, 'long'), 5, n)} grzxblat", 1) for n in range(200)]
+    new = [f"{prose(20, ('new', n))} {abuse}" for abuse in [*n_examples, ""] for n in range(10)]
+    held_out = documents(spark, enumerate(new))
+
+    for examples in (distinct, distinct + near_copies):
+        model = fit_toxicity(literal_table(spark, examples, "text string, toxic int"), ["toxic"])
+        rejected = score_toxicity(held_out, model).where("rejected").select("doc_id")
+        assert_same_rows(rejected, [(n,) for n in range(30)])
+
+
 def test_without_examples_nothing_is_rejected(spark):
     model = fit_toxicity(literal_table(spark, [], "text string, a int, b int"), ["a", "b"])
     scores = score_toxicity(documents(spark, [(1, "text")]), model)

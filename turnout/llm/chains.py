@@ -20,10 +20,9 @@ class Terms(NamedTuple):
 
 @dataclass(frozen=True)
 class Training:
-    """``n_folds`` for out-of-fold predictions, the terms per model, and the elastic-net penalty."""
+    """``n_folds`` for out-of-fold predictions, and the elastic-net penalty."""
 
     n_folds: int = 3
-    terms_per_link: int = 400
     l1_penalty: float = 0.02
     l2_penalty: float = 0.02
 
@@ -71,9 +70,9 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def _telling_terms(terms: Terms, is_positive: np.ndarray, is_used: np.ndarray) -> np.ndarray:
-    """The terms that speak for the category, best first.
+    """The terms that speak for the category, in the order of their columns.
 
-    They are ranked by a cautious estimate of the share of positives among their documents. Terms
+    They are judged by a cautious estimate of the share of positives among their documents. Terms
     that speak against it are left out, or enough harmless text would excuse any insult.
     """
     n_with, n_positive = (
@@ -83,8 +82,7 @@ def _telling_terms(terms: Terms, is_positive: np.ndarray, is_used: np.ndarray) -
     base_rate = is_positive[is_used].sum() / max(is_used.sum(), 1)
     precision = (n_positive + 2 * base_rate) / (n_with + 2)
     lower_bound = precision - np.sqrt(precision * (1 - precision) / (n_with + 3))
-    telling = np.flatnonzero((lower_bound > min(2 * base_rate, 0.6)) & (n_positive > 1))
-    return telling[np.argsort(-lower_bound[telling], kind="stable")]
+    return np.flatnonzero((lower_bound > min(2 * base_rate, 0.6)) & (n_positive > 1))
 
 
 def _fit_link(
@@ -94,11 +92,16 @@ def _fit_link(
     is_used: np.ndarray,
     training: Training,
 ) -> Link:
-    """Coordinate descent with Newton steps. All weights but the intercept stay at or above 0."""
-    chosen = np.sort(_telling_terms(terms, is_positive, is_used)[: training.terms_per_link])
+    """Coordinate descent with Newton steps. All weights but the intercept stay at or above 0.
+
+    The L1 penalty chooses among all telling terms. Each sweep takes all their slopes at once, and
+    steps only along those that have a weight or whose slope outweighs the penalty.
+    """
+    chosen = _telling_terms(terms, is_positive, is_used)
     entries = np.flatnonzero(np.isin(terms.columns, chosen) & is_used[terms.rows])
     entries = entries[np.argsort(terms.columns[entries], kind="stable")]
-    holders = np.split(terms.rows[entries], np.searchsorted(terms.columns[entries], chosen))[1:]
+    entry_rows, entry_columns = terms.rows[entries], terms.columns[entries]
+    holders = np.split(entry_rows, np.searchsorted(entry_columns, chosen))[1:]
     used = np.flatnonzero(is_used)
     features = [
         (used, 1.0),
@@ -106,10 +109,15 @@ def _fit_link(
         *((rows, 1.0) for rows in holders),
     ]
 
+    first_term = 1 + earlier.shape[1]
     weights, margins = np.zeros(len(features)), np.zeros(terms.n_rows)
     for _ in range(_MAX_SWEEPS):
         before = weights.copy()
-        for at, (rows, values) in enumerate(features):
+        errors = _sigmoid(margins) - is_positive
+        slopes = np.bincount(entry_columns, errors[entry_rows], terms.n_columns)[chosen]
+        can_move = (weights[first_term:] > 0) | (slopes < -training.l1_penalty)
+        for at in [*range(first_term), *(first_term + np.flatnonzero(can_move))]:
+            rows, values = features[at]
             fitted = _sigmoid(margins[rows])
             errors = fitted - is_positive[rows]
             slope = np.sum(errors * values) + training.l2_penalty * weights[at]
